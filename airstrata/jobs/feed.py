@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airstrata.jobs.common import table
 from airstrata.plans import collect
 from airstrata.session import new_work_dir
-from airstrata.sources import feed
+from airstrata.sources import api, feed
 
 
 def _replies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,5 +55,14 @@ def landing_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collect.read_back(spark, root)
 
 
-def feed_source(spark, tables_dir):
-    raise NotImplementedError
+def feed_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request the readings API for every active region and page of the stored targets.
+
+    The endpoint and key come from the session settings ``airstrata.feed.endpoint``
+    and ``airstrata.feed.serviceKey``; without an endpoint each request reports
+    the error instead of being sent.
+    """
+    targets = table(spark, tables_dir, "feed_targets")
+    endpoint = spark.conf.get("airstrata.feed.endpoint", "") or ""
+    key = spark.conf.get("airstrata.feed.serviceKey", "") or ""
+    return api.read_feed(spark, targets, endpoint, key)

@@ -61,14 +61,16 @@ def new_landing_files(objects: DataFrame, raw: DataFrame, date: str, replay: boo
     return keyed.join(loaded, LINEAGE, "left_anti").select(*objects.columns)
 
 
-def raw_rows(lines: DataFrame, after_id: int, run_time: dt.datetime) -> DataFrame:
+def raw_rows(
+    lines: DataFrame, after_id: int, run_time: dt.datetime, order: list[str] | None = None
+) -> DataFrame:
     """Raw rows for typed landing lines: new ids in arrival order, payload, load time.
 
     The typed line columns are carried along so one materialisation serves
     both the append and the caller.
     """
     measures = {f: F.col(FIELD_TO_COLUMN[f]) for f in MEASURE_FIELDS}
-    with_ids = assign_ids(lines, after_id, ARRIVAL_ORDER)
+    with_ids = assign_ids(lines, after_id, order or ARRIVAL_ORDER)
     payload = pack_payload(F.col("station_name"), F.col("sido_name"), F.col("data_time"), measures)
     return with_ids.select(
         "id",

@@ -109,18 +109,23 @@ class LayerStore:
 
     # ------------------------------------------------------------ reads
 
+    def _read(self, name: str) -> DataFrame:
+        # Writes from a streaming micro-batch run in a cloned session; refresh
+        # so this session lists the files they committed.
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
     def read_raw(self) -> DataFrame:
-        return self.spark.table(self.raw)
+        return self._read(self.raw)
 
     def read_staging(self) -> DataFrame:
-        return self.spark.table(self.staging)
+        return self._read(self.staging)
 
     def read_mart(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.mart)
-        return self.spark.table(self.mart)
+        return self._read(self.mart)
 
     def read_run_log(self) -> DataFrame:
-        return self.spark.table(self.run_log)
+        return self._read(self.run_log)
 
     # ------------------------------------------------------------ writes
 

@@ -46,3 +46,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(tables_dir, name))
     schema = SCHEMAS.get(name)
     return conform(df, schema) if schema is not None else df
+
+
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stored table read as a stream of its files, in file order."""
+    schema = SCHEMAS.get(name) or spark.read.parquet(table_path(tables_dir, name)).schema
+    file_schema = spark.read.parquet(table_path(tables_dir, name)).schema
+    reader = spark.readStream.schema(file_schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return conform(reader.parquet(tables_dir), schema)
