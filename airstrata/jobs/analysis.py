@@ -61,3 +61,97 @@ def approx_pm10_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.approx_distinct_stations(staged(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over the stored tables as views of the same names.
+# Averages divide an exact decimal sum by the non-NULL count, as the jobs do.
+
+REGION_SUMMARY_SQL = """
+SELECT sido_name,
+       CAST(SUM(pm10_value) AS DOUBLE) / NULLIF(COUNT(pm10_value), 0) AS avg_pm10,
+       CAST(SUM(pm25_value) AS DOUBLE) / NULLIF(COUNT(pm25_value), 0) AS avg_pm25,
+       CAST(SUM(o3_value) AS DOUBLE) / NULLIF(COUNT(o3_value), 0) AS avg_o3,
+       CAST(SUM(no2_value) AS DOUBLE) / NULLIF(COUNT(no2_value), 0) AS avg_no2,
+       CAST(SUM(co_value) AS DOUBLE) / NULLIF(COUNT(co_value), 0) AS avg_co,
+       CAST(SUM(so2_value) AS DOUBLE) / NULLIF(COUNT(so2_value), 0) AS avg_so2,
+       COUNT(*) AS record_count
+FROM staged_readings
+GROUP BY sido_name
+"""
+
+REGION_PARTICULATES_SQL = """
+SELECT sido_name,
+       CAST(SUM(pm10_value) AS DOUBLE) / NULLIF(COUNT(pm10_value), 0) AS avg_pm10,
+       CAST(SUM(pm25_value) AS DOUBLE) / NULLIF(COUNT(pm25_value), 0) AS avg_pm25,
+       COUNT(*) AS record_count
+FROM staged_readings
+GROUP BY sido_name
+ORDER BY avg_pm10 DESC NULLS FIRST, sido_name
+"""
+
+STATION_PM10_SQL = """
+SELECT station_name, sido_name,
+       CAST(SUM(pm10_value) AS DOUBLE) / NULLIF(COUNT(pm10_value), 0) AS avg_pm10
+FROM staged_readings
+GROUP BY station_name, sido_name
+ORDER BY avg_pm10 DESC NULLS FIRST, station_name, sido_name
+"""
+
+REGION_GASES_SQL = """
+SELECT sido_name,
+       CAST(SUM(o3_value) AS DOUBLE) / NULLIF(COUNT(o3_value), 0) AS avg_o3,
+       CAST(SUM(no2_value) AS DOUBLE) / NULLIF(COUNT(no2_value), 0) AS avg_no2,
+       CAST(SUM(co_value) AS DOUBLE) / NULLIF(COUNT(co_value), 0) AS avg_co,
+       CAST(SUM(so2_value) AS DOUBLE) / NULLIF(COUNT(so2_value), 0) AS avg_so2
+FROM staged_readings
+GROUP BY sido_name
+ORDER BY avg_o3 DESC NULLS FIRST, sido_name
+"""
+
+REGION_PM10_SQL = """
+SELECT sido_name,
+       CAST(SUM(pm10_value) AS DOUBLE) / NULLIF(COUNT(pm10_value), 0) AS avg_pm10
+FROM staged_readings
+GROUP BY sido_name
+"""
+
+STATION_SUMMARY_SQL = """
+SELECT station_name, sido_name,
+       CAST(SUM(pm10_value) AS DOUBLE) / NULLIF(COUNT(pm10_value), 0) AS avg_pm10,
+       CAST(SUM(pm25_value) AS DOUBLE) / NULLIF(COUNT(pm25_value), 0) AS avg_pm25,
+       CAST(SUM(o3_value) AS DOUBLE) / NULLIF(COUNT(o3_value), 0) AS avg_o3,
+       CAST(SUM(no2_value) AS DOUBLE) / NULLIF(COUNT(no2_value), 0) AS avg_no2,
+       CAST(SUM(co_value) AS DOUBLE) / NULLIF(COUNT(co_value), 0) AS avg_co,
+       CAST(SUM(so2_value) AS DOUBLE) / NULLIF(COUNT(so2_value), 0) AS avg_so2,
+       COUNT(*) AS record_count
+FROM staged_readings
+GROUP BY station_name, sido_name
+"""
+
+TOP_REGIONS_SQL = """
+SELECT * FROM region_mart
+ORDER BY avg_pm10 DESC NULLS FIRST, sido_name ASC NULLS FIRST
+LIMIT 3
+"""
+
+REGION_RANKING_SQL = """
+SELECT * FROM region_mart
+ORDER BY avg_pm10 DESC NULLS FIRST, sido_name ASC NULLS FIRST
+"""
+
+READINGS_NEWEST_FIRST_SQL = """
+SELECT id, station_name, sido_name, data_time, pm10_value, pm25_value, o3_value,
+       no2_value, co_value, so2_value, created_at
+FROM staged_readings
+ORDER BY data_time DESC NULLS FIRST, id
+"""
+
+RUN_HISTORY_SQL = """
+SELECT * FROM run_log ORDER BY id DESC
+"""
+
+STAGING_SCAN_SQL = """
+SELECT id, station_name, sido_name, data_time, pm10_value, pm25_value, o3_value,
+       no2_value, co_value, so2_value, created_at
+FROM staged_readings
+"""

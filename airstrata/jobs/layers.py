@@ -233,3 +233,109 @@ def view_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(store.top3_view)
 
 
+
+
+# Reference SQL (DuckDB) over the stored tables as views of the same names.
+
+PAYLOAD_EXTRACT_SQL = """
+SELECT id AS raw_id,
+       json_extract_string(data, '$.stationName') AS station_name,
+       json_extract_string(data, '$.sidoName') AS sido_name,
+       CAST(json_extract_string(data, '$.dataTime') AS TIMESTAMP) AS data_time,
+       CAST(NULLIF(trim(json_extract_string(data, '$.pm10Value')), '') AS DECIMAL(18,6)) AS pm10_value,
+       CAST(NULLIF(trim(json_extract_string(data, '$.pm25Value')), '') AS DECIMAL(18,6)) AS pm25_value,
+       CAST(NULLIF(trim(json_extract_string(data, '$.o3Value')), '') AS DECIMAL(18,6)) AS o3_value,
+       CAST(NULLIF(trim(json_extract_string(data, '$.no2Value')), '') AS DECIMAL(18,6)) AS no2_value,
+       CAST(NULLIF(trim(json_extract_string(data, '$.coValue')), '') AS DECIMAL(18,6)) AS co_value,
+       CAST(NULLIF(trim(json_extract_string(data, '$.so2Value')), '') AS DECIMAL(18,6)) AS so2_value
+FROM raw_records
+"""
+
+_ACCEPTED = """
+WITH c AS ({extract}),
+w AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY station_name, sido_name, data_time ORDER BY raw_id) AS rn
+    FROM c
+    WHERE station_name IS NOT NULL AND sido_name IS NOT NULL AND data_time IS NOT NULL
+)
+SELECT raw_id, station_name, sido_name, data_time, pm10_value, pm25_value, o3_value,
+       no2_value, co_value, so2_value
+FROM w
+WHERE rn = 1 {stored}
+UNION ALL
+SELECT * FROM c
+WHERE station_name IS NULL OR sido_name IS NULL OR data_time IS NULL
+"""
+
+_NOT_STORED = """AND NOT EXISTS (
+    SELECT 1 FROM staged_readings s
+    WHERE s.station_name = w.station_name AND s.sido_name = w.sido_name
+      AND s.data_time = w.data_time)"""
+
+INSERT_IF_ABSENT_SQL = _ACCEPTED.format(extract=PAYLOAD_EXTRACT_SQL, stored=_NOT_STORED)
+
+RAW_TO_STAGING_SQL = INSERT_IF_ABSENT_SQL
+
+REBUILD_STAGING_FROM_RAW_SQL = _ACCEPTED.format(extract=PAYLOAD_EXTRACT_SQL, stored="")
+
+TOP_REGIONS_FROM_RAW_SQL = f"""
+WITH r AS ({REBUILD_STAGING_FROM_RAW_SQL})
+SELECT sido_name,
+       CAST(SUM(pm10_value) AS DOUBLE) / NULLIF(COUNT(pm10_value), 0) AS avg_pm10,
+       CAST(SUM(pm25_value) AS DOUBLE) / NULLIF(COUNT(pm25_value), 0) AS avg_pm25,
+       CAST(SUM(o3_value) AS DOUBLE) / NULLIF(COUNT(o3_value), 0) AS avg_o3,
+       CAST(SUM(no2_value) AS DOUBLE) / NULLIF(COUNT(no2_value), 0) AS avg_no2,
+       CAST(SUM(co_value) AS DOUBLE) / NULLIF(COUNT(co_value), 0) AS avg_co,
+       CAST(SUM(so2_value) AS DOUBLE) / NULLIF(COUNT(so2_value), 0) AS avg_so2,
+       COUNT(*) AS record_count
+FROM r
+GROUP BY sido_name
+ORDER BY avg_pm10 DESC NULLS FIRST, sido_name ASC NULLS FIRST
+LIMIT 3
+"""
+
+_SUMMARY_NOT_NULL = """
+SELECT sido_name,
+       CAST(SUM(pm10_value) AS DOUBLE) / NULLIF(COUNT(pm10_value), 0) AS avg_pm10,
+       CAST(SUM(pm25_value) AS DOUBLE) / NULLIF(COUNT(pm25_value), 0) AS avg_pm25,
+       CAST(SUM(o3_value) AS DOUBLE) / NULLIF(COUNT(o3_value), 0) AS avg_o3,
+       CAST(SUM(no2_value) AS DOUBLE) / NULLIF(COUNT(no2_value), 0) AS avg_no2,
+       CAST(SUM(co_value) AS DOUBLE) / NULLIF(COUNT(co_value), 0) AS avg_co,
+       CAST(SUM(so2_value) AS DOUBLE) / NULLIF(COUNT(so2_value), 0) AS avg_so2,
+       COUNT(*) AS record_count,
+       TIMESTAMP '2026-01-01 00:00:00' AS last_updated
+FROM staged_readings
+WHERE sido_name IS NOT NULL
+GROUP BY sido_name
+"""
+
+MART_UPSERT_SQL = f"""
+WITH s AS ({_SUMMARY_NOT_NULL})
+SELECT * FROM s
+UNION ALL
+SELECT m.* FROM region_mart m
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.sido_name = m.sido_name)
+"""
+
+AUDIT_COLUMNS_SQL = f"""
+WITH s AS ({_SUMMARY_NOT_NULL})
+SELECT sido_name, last_updated, TRUE AS stamped FROM s
+UNION ALL
+SELECT m.sido_name, m.last_updated, FALSE FROM region_mart m
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.sido_name = m.sido_name)
+"""
+
+VIEW_SUMMARY_SQL = "SELECT * FROM region_mart"
+
+VIEW_TOP3_SQL = """
+SELECT * FROM region_mart
+ORDER BY avg_pm10 DESC NULLS FIRST, sido_name ASC NULLS FIRST
+LIMIT 3
+"""
+
+RUN_LOG_APPEND_SQL = """
+SELECT MAX(id) + 1 AS id, 'airquality_layered_load' AS pipeline_name, 'SUCCESS' AS status,
+       TIMESTAMP '2026-01-01 00:00:00' AS start_time, TIMESTAMP '2026-01-01 00:05:00' AS end_time,
+       'appended by run_log_append' AS message
+FROM run_log
+"""
