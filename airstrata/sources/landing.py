@@ -12,6 +12,7 @@ the task that reads it and nothing is shuffled.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,7 +216,14 @@ def read_landing_root(spark: SparkSession, root: str, date: str | None = None) -
     Each file is read whole as one row. Only names ending in '.csv' are read;
     with ``date``, only that ``date=`` folder is listed (partition pruning).
     """
-    files = spark.read.option("pathGlobFilter", "*" + CSV_SUFFIX).text(root, wholetext=True)
+    try:
+        files = spark.read.option("pathGlobFilter", "*" + CSV_SUFFIX).text(root, wholetext=True)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], "object_key string, last_modified timestamp_ntz, content string")
+    if "date" not in files.columns:
+        files = files.withColumn("date", F.lit(None).cast("date"))
     if date is not None:
         files = files.where(F.col("date") == F.lit(date).cast("date"))
     path = F.col("_metadata.file_path")
