@@ -55,6 +55,11 @@ def staging_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged(spark, tables_dir).select(*STAGING_COLUMNS)
 
 
+def daily_region_pm10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and reading day, average PM10 and reading count."""
+    return analysis.daily_region_pm10(staged(spark, tables_dir))
+
+
 def approx_pm10_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.approx_pm10_percentiles(staged(spark, tables_dir))
 
@@ -155,3 +160,12 @@ SELECT id, station_name, sido_name, data_time, pm10_value, pm25_value, o3_value,
        no2_value, co_value, so2_value, created_at
 FROM staged_readings
 """
+
+DAILY_REGION_PM10_SQL = """
+SELECT sido_name, CAST(data_time AS DATE) AS reading_date,
+       CAST(SUM(pm10_value) AS DOUBLE) / NULLIF(COUNT(pm10_value), 0) AS avg_pm10,
+       COUNT(*) AS readings
+FROM staged_readings
+WHERE data_time IS NOT NULL
+GROUP BY sido_name, CAST(data_time AS DATE)
+"""

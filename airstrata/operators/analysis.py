@@ -87,6 +87,15 @@ def run_history(log: DataFrame) -> DataFrame:
     return log.orderBy(F.desc("id"))
 
 
+def daily_region_pm10(staged: DataFrame) -> DataFrame:
+    """Per region and reading day: average PM10 and the reading count (NULL times left out)."""
+    return (
+        staged.where(F.col("data_time").isNotNull())
+        .groupBy(REGION, F.to_date("data_time").alias("reading_date"))
+        .agg(exact_avg("pm10_value").alias("avg_pm10"), F.count(F.lit(1)).alias("readings"))
+    )
+
+
 def approx_pm10_percentiles(staged: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of PM10 per region.
 
@@ -112,6 +121,7 @@ def approx_distinct_stations(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 __all__ = [
     "MART_COLUMNS",
+    "daily_region_pm10",
     "approx_distinct_stations",
     "approx_pm10_percentiles",
     "readings_newest_first",
