@@ -50,20 +50,37 @@ def insert_if_absent(candidates: DataFrame, staged: DataFrame) -> DataFrame:
 
     A candidate with a complete key enters only if no staged row has the key
     and no candidate with a lower ``raw_id`` has it. A candidate whose key has
-    a NULL part always enters. Rows with a NULL key part bypass the shuffle
-    entirely; the rest are deduplicated by a per-key window (the planner keeps
-    only the first row of each key on both sides of the exchange) and checked
-    against the stored keys with an anti join on the same partitioning.
+    a NULL part always enters.
+
+    One pass, one shuffle of the candidates: the per-key window also carries
+    a salt that is the candidate's own ``raw_id`` when a key part is NULL, so
+    such rows are groups of one (kept, and spread evenly instead of piling
+    into one NULL-key task). The planner keeps only the first row of each key
+    on both sides of the exchange. The anti join on plain equality never
+    matches a NULL part, so it only removes complete keys already stored.
     """
-    complete = candidates.where(complete_key())
-    open_keys = candidates.where(~complete_key())
-    first = Window.partitionBy(*KEY).orderBy("raw_id")
+    salt = F.when(~complete_key(), F.col("raw_id"))
+    first = Window.partitionBy(*KEY, salt).orderBy("raw_id")
     winners = (
-        complete.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
+        candidates.withColumn("_rn", F.row_number().over(first))
+        .where(F.col("_rn") == 1)
+        .drop("_rn")
     )
     stored = staged.where(complete_key()).select(*KEY)
-    fresh = winners.join(stored, list(KEY), "left_anti")
-    return fresh.select(*CANDIDATE_COLUMNS).unionByName(open_keys.select(*CANDIDATE_COLUMNS))
+    return winners.join(stored, list(KEY), "left_anti").select(*CANDIDATE_COLUMNS)
+
+
+def stored_keys_near(staged: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Staged rows whose reading time lies within the candidates' time range.
+
+    Only these can conflict with the candidates; the range filter reaches the
+    Parquet scan, so row groups of other periods are skipped. One scalar pair
+    goes to the driver.
+    """
+    b = candidates.agg(F.min("data_time").alias("lo"), F.max("data_time").alias("hi")).first()
+    if b is None or b["lo"] is None:
+        return staged.limit(0)
+    return staged.where(F.col("data_time").between(F.lit(b["lo"]), F.lit(b["hi"])))
 
 
 def not_yet_staged(candidates: DataFrame, staged: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from airstrata.functions import pack_payload
 from airstrata.operators.ids import assign_ids, max_id
 from airstrata.operators.mart import MartKeyError, mart_key_violations, region_summary, upsert
-from airstrata.operators.staging import extract_payload, insert_if_absent, not_yet_staged
+from airstrata.operators.staging import extract_payload, insert_if_absent, stored_keys_near
 from airstrata.plans.store import LayerStore
 from airstrata.sources.landing import lines_with_lineage, select_date, with_lineage
 from airstrata.spec import FIELD_TO_COLUMN, MEASURE_FIELDS, REGION
@@ -56,9 +56,21 @@ def new_landing_files(objects: DataFrame, raw: DataFrame, date: str, replay: boo
     files = select_date(objects, date)
     if replay:
         return files
-    loaded = raw.select(*LINEAGE).distinct()
-    keyed = with_lineage(files)
-    return keyed.join(loaded, LINEAGE, "left_anti").select(*objects.columns)
+    keyed = with_lineage(files).checkpoint()
+    return keyed.join(loaded_files_near(raw, keyed), LINEAGE, "left_anti").select(*objects.columns)
+
+
+def loaded_files_near(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Lineage of raw files collected within the candidate files' collection-time range.
+
+    Raw is appended in collection order, so the range filter reaching the
+    Parquet scan skips the row groups of other periods.
+    """
+    b = files.agg(F.min("collected_at").alias("lo"), F.max("collected_at").alias("hi")).first()
+    if b is None or b["lo"] is None:
+        return raw.select(*LINEAGE).limit(0)
+    near = raw.where(F.col("collected_at").between(F.lit(b["lo"]), F.lit(b["hi"])))
+    return near.select(*LINEAGE).distinct()
 
 
 def raw_rows(
@@ -120,13 +132,13 @@ def raw_to_staging(
     raw = store.read_raw()
     staged = store.read_staging()
     if not replay:
+        # Raw ids grow in load order and every raw row up to the newest staged
+        # one has been considered, so only newer raw rows are candidates.
         last = staged.agg(F.max("raw_id").alias("m")).first()["m"]
         if last is not None:
             raw = raw.where(F.col("id") > F.lit(last))
-    candidates = extract_payload(raw)
-    if not replay:
-        candidates = not_yet_staged(candidates, staged)
-    accepted = insert_if_absent(candidates, staged).checkpoint()
+    candidates = extract_payload(raw).checkpoint()
+    accepted = insert_if_absent(candidates, stored_keys_near(staged, candidates)).checkpoint()
     rows = assign_ids(accepted, max_id(staged), ["raw_id"]).withColumn(
         "created_at", F.lit(run_time).cast("timestamp_ntz")
     )
