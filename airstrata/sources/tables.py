@@ -48,13 +48,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stored table read as a stream of its files, in file order."""
-    schema = SCHEMAS.get(name) or spark.read.parquet(table_path(tables_dir, name)).schema
-    file_schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(file_schema).option("pathGlobFilter", f"{name}.parquet")
+    """A stored table read as a stream of its files, in file order.
+
+    A table stored as a folder streams the folder (new files arrive as new
+    rows); a single-file table streams that one file.
+    """
+    path = table_path(tables_dir, name)
+    file_schema = spark.read.parquet(path).schema
+    schema = SCHEMAS.get(name) or file_schema
+    reader = spark.readStream.schema(file_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(tables_dir), schema)
+    if _is_directory(spark, path):
+        return conform(reader.parquet(path), schema)
+    return conform(reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir), schema)
