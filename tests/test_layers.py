@@ -184,3 +184,14 @@ def test_run_log_limits(spark, tmp_path):
     assert store.read_run_log().count() == 0
     row = runs.append_run_log(store, "job", "SUCCESS", R1, R2, "ok").collect()
     assert row[0].id == 1
+
+
+def test_store_definition_is_safe_to_repeat(spark, tmp_path):
+    store = _store(spark, tmp_path)
+    store.create()
+    store.create()
+    store.define_views()
+    store.define_views()
+    for name in ("raw", "staging", "mart"):
+        assert spark.catalog.databaseExists(f"{store.prefix}{name}")
+    assert store.counts() == {"raw": 0, "staging": 0, "mart": 0}
