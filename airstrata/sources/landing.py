@@ -16,9 +16,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.functions import lenient_time, strict_decimal
+from airstrata.functions import lenient_decimal, lenient_time, strict_decimal
 from airstrata.functions.paths import (
     STAMP_FORMAT,
+    STAMP_PATTERN,
     collected_at_from_name,
     date_of,
     file_name_of,
@@ -177,6 +178,57 @@ def lines_with_lineage(objects: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
+def file_report(objects: DataFrame) -> DataFrame:
+    """Per landing object: whether a load would take it, and the first reason it would not.
+
+    Reasons, in order: ``not_csv`` (name does not end in '.csv'), ``bad_stamp``
+    (no yyyyMMdd_HHmmss collection stamp), ``no_dataTime`` (header lacks the
+    column), ``bad_measure_text`` (a measure field is neither empty nor a
+    number). Also reports the data-line count. Lines are checked in the task
+    that reads each object; only per-object counts are shuffled.
+    """
+    key = F.col("object_key")
+    stamp = stamp_of_key(key)
+    stamp_ok = stamp.rlike(STAMP_PATTERN) & F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT)).isNotNull()
+    body = F.regexp_replace(F.col("content"), "^" + BOM, "")
+    header = _fields(F.element_at(F.split(body, r"\r?\n"), 1))
+    per_file = objects.select(
+        "object_key",
+        file_name_of(key).alias("file_name"),
+        region_of(key).alias("region"),
+        is_csv(key).alias("_csv"),
+        stamp_ok.alias("_stamp_ok"),
+        F.coalesce(F.array_contains(header, "dataTime"), F.lit(False)).alias("_has_time"),
+    )
+    lines = scan_csv(objects)
+    bad = F.lit(False)
+    for f in MEASURE_FIELDS:
+        c = F.col(f)
+        bad = bad | (c.isNotNull() & (c != "") & lenient_decimal(c).isNull())
+    counts = lines.groupBy("object_key").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count(F.when(bad, F.lit(1))).alias("bad_measure_lines"),
+    )
+    joined = per_file.join(counts, "object_key", "left").fillna(
+        0, ["data_lines", "bad_measure_lines"]
+    )
+    reason = (
+        F.when(~F.col("_csv"), F.lit("not_csv"))
+        .when(~F.col("_stamp_ok"), F.lit("bad_stamp"))
+        .when(~F.col("_has_time"), F.lit("no_dataTime"))
+        .when(F.col("bad_measure_lines") > 0, F.lit("bad_measure_text"))
+    )
+    return joined.select(
+        "object_key",
+        "file_name",
+        "region",
+        F.col("data_lines").cast("bigint").alias("data_lines"),
+        F.col("bad_measure_lines").cast("bigint").alias("bad_measure_lines"),
+        reason.isNull().alias("loadable"),
+        reason.alias("reason"),
+    )
+
+
 # ---------------------------------------------------------------- directory layout
 
 
@@ -255,6 +307,7 @@ __all__ = [
     "READING_COLUMNS",
     "collection_dates",
     "csv_objects",
+    "file_report",
     "landing_readings",
     "lineage",
     "lines_with_lineage",
