@@ -80,7 +80,12 @@ def stored_keys_near(staged: DataFrame, candidates: DataFrame) -> DataFrame:
     b = candidates.agg(F.min("data_time").alias("lo"), F.max("data_time").alias("hi")).first()
     if b is None or b["lo"] is None:
         return staged.limit(0)
-    return staged.where(F.col("data_time").between(F.lit(b["lo"]), F.lit(b["hi"])))
+    near = staged.where(F.col("data_time").between(F.lit(b["lo"]), F.lit(b["hi"])))
+    if "reading_month" in staged.columns:
+        lo = F.trunc(F.lit(b["lo"].date()), "month")
+        hi = F.trunc(F.lit(b["hi"].date()), "month")
+        near = near.where(F.col("reading_month").between(lo, hi))
+    return near
 
 
 def not_yet_staged(candidates: DataFrame, staged: DataFrame) -> DataFrame:

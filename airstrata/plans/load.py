@@ -23,10 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions import pack_payload
-from airstrata.operators.ids import assign_ids, max_id
+from airstrata.operators.ids import assign_ids
 from airstrata.operators.mart import MartKeyError, mart_key_violations, region_summary, upsert
-from airstrata.operators.staging import extract_payload, insert_if_absent, stored_keys_near
-from airstrata.plans.store import LayerStore
+from airstrata.operators.staging import (
+    extract_payload,
+    insert_if_absent,
+    not_yet_staged,
+    stored_keys_near,
+)
+from airstrata.plans.store import RAW_PARTITION, LayerStore, month_of
 from airstrata.sources.landing import lines_with_lineage, select_date, with_lineage
 from airstrata.spec import FIELD_TO_COLUMN, MEASURE_FIELDS, REGION
 
@@ -70,6 +75,9 @@ def loaded_files_near(raw: DataFrame, files: DataFrame) -> DataFrame:
     if b is None or b["lo"] is None:
         return raw.select(*LINEAGE).limit(0)
     near = raw.where(F.col("collected_at").between(F.lit(b["lo"]), F.lit(b["hi"])))
+    if RAW_PARTITION in raw.columns:
+        months = F.col(RAW_PARTITION).between(month_of(F.lit(b["lo"])), month_of(F.lit(b["hi"])))
+        near = near.where(months)
     return near.select(*LINEAGE).distinct()
 
 
@@ -109,7 +117,7 @@ def landing_to_raw(
     """
     raw = store.read_raw()
     files = new_landing_files(objects, raw, date, replay)
-    rows = raw_rows(lines_with_lineage(files), max_id(raw), run_time)
+    rows = raw_rows(lines_with_lineage(files), store.last_id(store.raw), run_time)
     if stop_at == "inside_raw":
         rows = rows.withColumn(
             "id",
@@ -131,15 +139,27 @@ def raw_to_staging(
     """
     raw = store.read_raw()
     staged = store.read_staging()
-    if not replay:
-        # Raw ids grow in load order and every raw row up to the newest staged
-        # one has been considered, so only newer raw rows are candidates.
-        last = staged.agg(F.max("raw_id").alias("m")).first()["m"]
-        if last is not None:
-            raw = raw.where(F.col("id") > F.lit(last))
-    candidates = extract_payload(raw).checkpoint()
-    accepted = insert_if_absent(candidates, stored_keys_near(staged, candidates)).checkpoint()
-    rows = assign_ids(accepted, max_id(staged), ["raw_id"]).withColumn(
+    through_key = f"{store.staging}:raw_through"
+    if replay:
+        typed = extract_payload(raw).checkpoint()
+        candidates = typed
+    else:
+        # Raw ids grow in load order and every raw row up to the recorded mark
+        # has been considered, so only newer raw rows are candidates. Rows
+        # staged after the mark (a run stopped before recording it) are
+        # recognised by raw id.
+        through = store.mark_value(through_key)
+        if through is None:
+            through = staged.agg(F.max("raw_id").alias("m")).first()["m"]
+        if through is not None:
+            raw = raw.where(F.col("id") > F.lit(through))
+            staged_since = staged.where(F.col("raw_id") > F.lit(through))
+        else:
+            staged_since = staged.where(F.col("raw_id").isNotNull())
+        typed = extract_payload(raw).checkpoint()
+        candidates = not_yet_staged(typed, staged_since)
+    accepted = insert_if_absent(candidates, stored_keys_near(staged, typed)).checkpoint()
+    rows = assign_ids(accepted, store.last_id(store.staging), ["raw_id"]).withColumn(
         "created_at", F.lit(run_time).cast("timestamp_ntz")
     )
     if stop_at == "inside_staging":
@@ -150,6 +170,10 @@ def raw_to_staging(
             ),
         )
     store.append_staging(rows)
+    if not replay:
+        considered = typed.agg(F.max("raw_id").alias("m")).first()["m"]
+        if considered is not None:
+            store.record_mark(through_key, considered)
     return accepted
 
 

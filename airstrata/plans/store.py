@@ -2,13 +2,30 @@
 
 Four tables in three namespaces, created if absent (safe to repeat):
 
-* ``raw.readings``: every landed line with its lineage; append only.
-* ``staging.readings``: typed readings, one per complete key; append only.
-  ``raw_id`` remembers the raw row each reading came from.
+* ``raw.readings``: every landed line with its lineage; append only,
+  partitioned by collection month (``collected_month``, its first day).
+* ``staging.readings``: typed readings, one per complete key; append only,
+  partitioned by reading month (``reading_month``; NULL times have their own
+  partition). ``raw_id`` remembers the raw row each reading came from.
 * ``mart.region_summary``: one row per region. Each refresh writes a complete
   new snapshot folder and then points the table at it, so readers see the
   old mart or the new one, never a partial write.
 * ``mart.run_log``: one row per run; name and status lengths are enforced.
+* ``mart.id_marks``: the highest id handed out per table, written before each
+  append, so the next load finds its starting id in a small table instead of
+  scanning the id column of all history.
+
+The month partitions let a load read only the stored keys and loaded files of
+the months it touches (partition pruning); inside them, the time-range filters
+skip row groups by their min/max statistics, since appends arrive in time
+order. Months keep the partition count small (a dozen a year) so listing and
+per-partition write costs stay low, while a load still reads one month of
+history at most, not all of it.
+
+A store can sit on top of existing history: :meth:`LayerStore.seed_from`
+takes a folder of stored raw and staging tables as a read-only base. Reads
+return base plus new rows; writes only ever add new rows to the store's own
+tables, so adopting years of history copies nothing.
 
 Appends go through Spark's file commit protocol: a failed write job commits
 no files, so a stopped load leaves no partial append behind.
@@ -20,13 +37,21 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airstrata import spec
 from airstrata.sources.tables import conform, read_table
 
+RAW_PARTITION = "collected_month"
+STAGING_PARTITION = "reading_month"
+
+
+def month_of(c) -> Column:
+    """First day of the timestamp's month, as a date."""
+    return F.trunc(F.to_date(c), "month")
+
 RUN_LOG_DDL = (
     "id BIGINT, pipeline_name VARCHAR({n}), status VARCHAR({s}), start_time TIMESTAMP_NTZ, "
     "end_time TIMESTAMP_NTZ, message STRING"
@@ -46,12 +71,14 @@ class LayerStore:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
+        self.base_dir: str | None = None
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.raw = f"{prefix}raw.readings"
         self.staging = f"{prefix}staging.readings"
         self.mart = f"{prefix}mart.region_summary"
         self.run_log = f"{prefix}mart.run_log"
+        self.id_marks = f"{prefix}mart.id_marks"
         self.summary_view = f"{prefix}mart.v_summary"
         self.top3_view = f"{prefix}mart.v_top3"
 
@@ -63,13 +90,18 @@ class LayerStore:
         for ns in ("raw", "staging", "mart"):
             sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{ns}")
         sql(
-            f"CREATE TABLE IF NOT EXISTS {self.raw} ({_ddl(spec.RAW)}) USING parquet "
-            f"LOCATION '{self.root}/raw'"
+            f"CREATE TABLE IF NOT EXISTS {self.raw} ({_ddl(spec.RAW)}, {RAW_PARTITION} DATE) "
+            f"USING parquet PARTITIONED BY ({RAW_PARTITION}) LOCATION '{self.root}/raw'"
         )
         sql(
-            f"CREATE TABLE IF NOT EXISTS {self.staging} ({_ddl(spec.STAGING)}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.staging} ({_ddl(spec.STAGING)}, "
+            f"{STAGING_PARTITION} DATE) USING parquet PARTITIONED BY ({STAGING_PARTITION}) "
             f"LOCATION '{self.root}/staging'"
         )
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {self.id_marks} (table_name STRING, last_id BIGINT) "
+            f"USING parquet LOCATION '{self.root}/id_marks'"
+        )
         if not self.spark.catalog.tableExists(self.mart):
             sql(
                 f"CREATE TABLE {self.mart} ({_ddl(spec.MART)}) USING parquet "
@@ -96,17 +128,28 @@ class LayerStore:
         )
 
     def seed_from(self, tables_dir: str) -> "LayerStore":
-        """Fill empty tables with the stored layer tables of a data folder."""
+        """Adopt a folder's stored tables as this store's starting state.
+
+        Raw and staging history stay where they are and are read as a base
+        (nothing is copied); their highest ids are recorded once. The mart
+        and the run log, a row per region and per run, are copied.
+        """
         spark = self.spark
-        self.append_raw(read_table(spark, tables_dir, "raw_records"))
-        staged = read_table(spark, tables_dir, "staged_readings").withColumn(
-            "raw_id", F.lit(None).cast("bigint")
-        )
-        self.append_staging(staged)
+        self.base_dir = tables_dir
+        self._mark(self.raw, self._base_raw())
+        self._mark(self.staging, self._base_staging())
         self.replace_mart(read_table(spark, tables_dir, "region_mart"))
         self.append_run_log(read_table(spark, tables_dir, "run_log"))
         return self
 
+    def _base_raw(self) -> DataFrame:
+        base = read_table(self.spark, self.base_dir, "raw_records")
+        return base.withColumn(RAW_PARTITION, month_of("collected_at"))
+
+    def _base_staging(self) -> DataFrame:
+        base = read_table(self.spark, self.base_dir, "staged_readings")
+        return conform(base, spec.STAGING).withColumn(STAGING_PARTITION, month_of("data_time"))
+
     # ------------------------------------------------------------ reads
 
     def _read(self, name: str) -> DataFrame:
@@ -116,10 +159,14 @@ class LayerStore:
         return self.spark.table(name)
 
     def read_raw(self) -> DataFrame:
-        return self._read(self.raw)
+        """All raw rows: the base history (if any) and the rows appended here."""
+        own = self._read(self.raw)
+        return own if self.base_dir is None else self._base_raw().unionByName(own)
 
     def read_staging(self) -> DataFrame:
-        return self._read(self.staging)
+        """All staged rows: the base history (if any) and the rows appended here."""
+        own = self._read(self.staging)
+        return own if self.base_dir is None else self._base_staging().unionByName(own)
 
     def read_mart(self) -> DataFrame:
         return self._read(self.mart)
@@ -129,14 +176,46 @@ class LayerStore:
 
     # ------------------------------------------------------------ writes
 
-    def _append(self, table: str, df: DataFrame, schema: T.StructType) -> None:
-        conform(df, schema).write.insertInto(table)
+    def mark_value(self, key: str) -> int | None:
+        """The highest value recorded under ``key``, or None."""
+        marks = self._read(self.id_marks).where(F.col("table_name") == key)
+        m = marks.agg(F.max("last_id").alias("m")).first()["m"]
+        return int(m) if m is not None else None
+
+    def record_mark(self, key: str, value: int) -> None:
+        self.spark.createDataFrame(
+            [(key, int(value))], "table_name string, last_id bigint"
+        ).write.insertInto(self.id_marks)
+
+    def last_id(self, table: str) -> int:
+        """Highest id handed out for a table (0 when none)."""
+        return self.mark_value(table) or 0
+
+    def _mark(self, table: str, df: DataFrame) -> None:
+        """Record the batch's highest id before the batch is appended (gaps allowed)."""
+        m = df.agg(F.max("id").alias("m")).first()["m"]
+        if m is not None and m > self.last_id(table):
+            self.record_mark(table, m)
+
+    def _append(
+        self, table: str, df: DataFrame, schema: T.StructType, partition: tuple | None = None
+    ) -> None:
+        out = conform(df, schema)
+        if partition is not None:
+            name, source = partition
+            # Group rows by partition before writing (few, full files per date);
+            # adaptive execution splits a large date into advisory-size pieces.
+            out = out.withColumn(name, month_of(F.col(source))).hint("rebalance", name)
+        self._mark(table, out)
+        out.write.insertInto(table)
 
     def append_raw(self, df: DataFrame) -> None:
-        self._append(self.raw, df, spec.RAW)
+        """Append raw rows (their ids must be above :meth:`last_id`)."""
+        self._append(self.raw, df, spec.RAW, (RAW_PARTITION, "collected_at"))
 
     def append_staging(self, df: DataFrame) -> None:
-        self._append(self.staging, df, spec.STAGING)
+        """Append staged rows (their ids must be above :meth:`last_id`)."""
+        self._append(self.staging, df, spec.STAGING, (STAGING_PARTITION, "data_time"))
 
     def append_run_log(self, df: DataFrame) -> None:
         self._append(self.run_log, df, spec.RUN_LOG)

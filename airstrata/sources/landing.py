@@ -81,22 +81,45 @@ def lineage(objects: DataFrame) -> DataFrame:
     )
 
 
-def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, _CSV_SCHEMA)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_COLUMNS)])
+def _csv_struct(line: Column) -> Column:
+    return F.from_csv(line, _CSV_SCHEMA)
 
 
-def _split_lines(objects: DataFrame, keep: list[str], extra: dict[str, Column] | None = None):
+def _as_array(parsed: str) -> Column:
+    """The fields of a parsed line (a struct column) as an array of text."""
+    return F.array(*[F.col(f"{parsed}.c{i}") for i in range(MAX_COLUMNS)])
+
+
+def _with_header(objects: DataFrame, keep: list[str]) -> DataFrame:
+    """Objects with ``_header`` (the header fields) and ``_lines`` (all lines of the file).
+
+    Each line is parsed once into a struct in one projection and turned into
+    an array in the next, so the parser runs once per line, not once per field.
+    """
     body = F.regexp_replace(F.col("content"), "^" + BOM, "")
     lines = F.split(body, r"\r?\n")
-    with_header = objects.select(
+    parsed = objects.select(
+        *keep, _csv_struct(F.element_at(lines, 1)).alias("_hs"), lines.alias("_lines")
+    )
+    return parsed.select(*keep, _as_array("_hs").alias("_header"), "_lines")
+
+
+def _split_lines(objects: DataFrame, keep: list[str], extra=None) -> DataFrame:
+    """One row per non-empty data line: ``_pos`` (1-based line number), ``_line``, ``_header``.
+
+    ``extra`` maps column names to functions of the header column, evaluated
+    once per file before the lines are exploded.
+    """
+    extra = extra or {}
+    headed = _with_header(objects, keep)
+    headed = headed.select(
         *keep,
-        *[c.alias(n) for n, c in (extra or {}).items()],
-        _fields(F.element_at(lines, 1)).alias("_header"),
-        lines.alias("_lines"),
+        "_header",
+        "_lines",
+        *[fn(F.col("_header")).alias(n) for n, fn in extra.items()],
     )
-    exploded = with_header.select(
-        *keep, *(extra or {}).keys(), "_header", F.posexplode("_lines").alias("_pos", "_line")
+    exploded = headed.select(
+        *keep, *extra.keys(), "_header", F.posexplode("_lines").alias("_pos", "_line")
     )
     return exploded.where((F.col("_pos") > 0) & (F.col("_line") != ""))
 
@@ -107,13 +130,14 @@ def _bind(header: Column, fields: Column, name: str) -> Column:
 
 
 def _bound_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
-    fields = _fields(F.col("_line"))
-    return lines.select(
+    parsed = lines.select(
         *keep,
         F.col("_pos").cast("int").alias("line_no"),
-        F.col("_header"),
-        fields.alias("_fields"),
-    ).select(
+        "_header",
+        _csv_struct(F.col("_line")).alias("_ls"),
+    )
+    arrays = parsed.select(*keep, "line_no", "_header", _as_array("_ls").alias("_fields"))
+    return arrays.select(
         *keep,
         "line_no",
         "_header",
@@ -143,19 +167,21 @@ def lines_with_lineage(objects: DataFrame, strict: bool = True) -> DataFrame:
     """
     key = F.col("object_key")
     name = file_name_of(key)
-    body = F.regexp_replace(F.col("content"), "^" + BOM, "")
-    header = _fields(F.element_at(F.split(body, r"\r?\n"), 1))
     stamp = collected_at_from_name(name, stamp_of_key(key))
-    if strict:
-        stamp = (
+
+    def checked_stamp(header: Column) -> Column:
+        if not strict:
+            return stamp
+        return (
             F.when(F.array_contains(header, "dataTime"), stamp)
             .otherwise(F.raise_error(F.concat(F.lit("no dataTime column in "), key)))
             .cast("timestamp_ntz")
         )
+
     extra = {
-        "file_name": name,
-        "region": region_of(key),
-        "collected_at": stamp,
+        "file_name": lambda _h: name,
+        "region": lambda _h: region_of(key),
+        "collected_at": checked_stamp,
     }
     keep = ["object_key"]
     lines = _split_lines(objects, keep, extra)
@@ -190,15 +216,13 @@ def file_report(objects: DataFrame) -> DataFrame:
     key = F.col("object_key")
     stamp = stamp_of_key(key)
     stamp_ok = stamp.rlike(STAMP_PATTERN) & F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT)).isNotNull()
-    body = F.regexp_replace(F.col("content"), "^" + BOM, "")
-    header = _fields(F.element_at(F.split(body, r"\r?\n"), 1))
-    per_file = objects.select(
+    per_file = _with_header(objects, ["object_key"]).select(
         "object_key",
         file_name_of(key).alias("file_name"),
         region_of(key).alias("region"),
         is_csv(key).alias("_csv"),
         stamp_ok.alias("_stamp_ok"),
-        F.coalesce(F.array_contains(header, "dataTime"), F.lit(False)).alias("_has_time"),
+        F.coalesce(F.array_contains("_header", "dataTime"), F.lit(False)).alias("_has_time"),
     )
     lines = scan_csv(objects)
     bad = F.lit(False)
