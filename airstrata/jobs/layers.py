@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstrata.functions.timestamps import ntz_literal
 from airstrata import spec
 from airstrata.jobs.common import (
     DEFAULT_REPLAYS,
@@ -64,7 +65,7 @@ def rebuild_staging_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = work_store(spark, tables_dir, "rebuild", seed=False)
     accepted = _rebuilt(spark, tables_dir).checkpoint()
     rows = assign_ids(accepted, 0, ["raw_id"]).withColumn(
-        "created_at", F.lit(DEFAULT_RUN_TIME).cast("timestamp_ntz")
+        "created_at", ntz_literal(DEFAULT_RUN_TIME)
     )
     store.append_staging(rows)
     return accepted
@@ -175,8 +176,8 @@ def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart refreshed from state kept up to a cut-off plus the readings staged after it."""
     s = staged(spark, tables_dir)
     created = F.col("created_at")
-    state = incremental.state_of(s.where(created <= F.lit(DEFAULT_CUTOFF)))
-    increment = s.where(created > F.lit(DEFAULT_CUTOFF))
+    state = incremental.state_of(s.where(created <= ntz_literal(DEFAULT_CUTOFF)))
+    increment = s.where(created > ntz_literal(DEFAULT_CUTOFF))
     _, new_mart = incremental.refresh(
         state, increment, table(spark, tables_dir, "region_mart"), DEFAULT_RUN_TIME
     )

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.functions.timestamps import ntz_literal
 from airstrata.functions import exact_avg
 from airstrata.spec import AVG_COLUMNS, MART, MEASURES, REGION
 
@@ -32,7 +33,7 @@ def region_summary(staged: DataFrame) -> DataFrame:
 
 
 def run_time_literal(run_time: dt.datetime) -> Column:
-    return F.lit(run_time).cast("timestamp_ntz")
+    return ntz_literal(run_time)
 
 
 def upsert(summary: DataFrame, old_mart: DataFrame, run_time: dt.datetime) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.functions.timestamps import ntz_literal
 from airstrata.functions import payload_fields, strict_decimal, strict_time
 from airstrata.spec import FIELD_TO_COLUMN, KEY, MEASURE_FIELDS, READING_COLUMNS
 
@@ -80,7 +81,7 @@ def stored_keys_near(staged: DataFrame, candidates: DataFrame) -> DataFrame:
     b = candidates.agg(F.min("data_time").alias("lo"), F.max("data_time").alias("hi")).first()
     if b is None or b["lo"] is None:
         return staged.limit(0)
-    near = staged.where(F.col("data_time").between(F.lit(b["lo"]), F.lit(b["hi"])))
+    near = staged.where(F.col("data_time").between(ntz_literal(b["lo"]), ntz_literal(b["hi"])))
     if "reading_month" in staged.columns:
         lo = F.trunc(F.lit(b["lo"].date()), "month")
         hi = F.trunc(F.lit(b["hi"].date()), "month")

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.functions.timestamps import ntz_literal
 from airstrata.functions import pack_payload
 from airstrata.operators.ids import assign_ids
 from airstrata.operators.mart import MartKeyError, mart_key_violations, region_summary, upsert
@@ -74,9 +75,9 @@ def loaded_files_near(raw: DataFrame, files: DataFrame) -> DataFrame:
     b = files.agg(F.min("collected_at").alias("lo"), F.max("collected_at").alias("hi")).first()
     if b is None or b["lo"] is None:
         return raw.select(*LINEAGE).limit(0)
-    near = raw.where(F.col("collected_at").between(F.lit(b["lo"]), F.lit(b["hi"])))
+    near = raw.where(F.col("collected_at").between(ntz_literal(b["lo"]), ntz_literal(b["hi"])))
     if RAW_PARTITION in raw.columns:
-        months = F.col(RAW_PARTITION).between(month_of(F.lit(b["lo"])), month_of(F.lit(b["hi"])))
+        months = F.col(RAW_PARTITION).between(month_of(ntz_literal(b["lo"])), month_of(ntz_literal(b["hi"])))
         near = near.where(months)
     return near.select(*LINEAGE).distinct()
 
@@ -96,7 +97,7 @@ def raw_rows(
         "id",
         *lines.columns,
         payload.alias("data"),
-        F.lit(run_time).cast("timestamp_ntz").alias("created_at"),
+        ntz_literal(run_time).alias("created_at"),
     )
 
 
@@ -160,7 +161,7 @@ def raw_to_staging(
         candidates = not_yet_staged(typed, staged_since)
     accepted = insert_if_absent(candidates, stored_keys_near(staged, typed)).checkpoint()
     rows = assign_ids(accepted, store.last_id(store.staging), ["raw_id"]).withColumn(
-        "created_at", F.lit(run_time).cast("timestamp_ntz")
+        "created_at", ntz_literal(run_time)
     )
     if stop_at == "inside_staging":
         rows = rows.withColumn(

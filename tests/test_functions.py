@@ -107,3 +107,16 @@ def test_malformed_stamp_fails(spark):
     df = spark.createDataFrame([("date=2025-12-02/region=x/aq_x_20251202T143000.csv",)], "k string")
     with pytest.raises(PySparkException):
         df.select(collected_at_from_name(file_name_of(F.col("k")))).collect()
+
+
+def test_run_time_stamps_do_not_depend_on_the_session_zone(spark):
+    from airstrata.functions.timestamps import ntz_literal
+
+    when = dt.datetime(2026, 1, 1, 0, 0, 0)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Seoul", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert spark.range(1).select(ntz_literal(when)).first()[0] == when
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -123,3 +123,28 @@ def test_strict_load_rules_fail_before_rows(spark):
     )
     with pytest.raises(PySparkException):
         landing.lines_with_lineage(no_time).collect()
+
+
+def test_payload_extract_undoes_pack_on_landing_lines(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from airstrata.jobs import landing as lj
+    from airstrata.operators.staging import extract_payload
+
+    packed = lj.payload_pack(spark, sf001).withColumn("id", F.monotonically_increasing_id())
+    back = extract_payload(packed.select("id", F.col("payload").alias("data")))
+    lines = landing.scan_csv(landing.csv_objects(read_table(spark, sf001, "landing_files")))
+    typed = lines.select(
+        "object_key",
+        "line_no",
+        F.col("stationName").alias("station_name"),
+        F.col("sidoName").alias("sido_name"),
+        landing.lenient_time(F.col("dataTime")).alias("data_time"),
+        *[F.col(f).try_cast("decimal(18,6)").alias(c) for f, c in zip(
+            MEASURES, ("pm10_value", "pm25_value", "o3_value", "no2_value", "co_value", "so2_value"))],
+    )
+    joined = packed.select("id", "object_key", "line_no").join(
+        back.withColumnRenamed("raw_id", "id"), "id"
+    ).drop("id")
+    assert joined.exceptAll(typed.select(*joined.columns)).count() == 0
+    assert typed.count() == joined.count()
