@@ -17,13 +17,12 @@ of raw, so readings whose key has a NULL part multiply.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.timestamps import ntz_literal
 from airstrata.functions import pack_payload
+from airstrata.functions.timestamps import ntz_literal
 from airstrata.operators.ids import assign_ids
 from airstrata.operators.mart import MartKeyError, mart_key_violations, region_summary, upsert
 from airstrata.operators.staging import (
@@ -44,14 +43,6 @@ class LoadStopped(RuntimeError):
     """Raised by a stop hook to simulate a load that stops partway."""
 
 
-@dataclass
-class LoadResult:
-    raw_lines: DataFrame
-    staged: DataFrame
-    mart: DataFrame | None
-    error: BaseException | None = None
-
-
 def _stop(stop_at: str | None, point: str) -> None:
     if stop_at == point:
         raise LoadStopped(f"load stopped {point}")
@@ -77,8 +68,8 @@ def loaded_files_near(raw: DataFrame, files: DataFrame) -> DataFrame:
         return raw.select(*LINEAGE).limit(0)
     near = raw.where(F.col("collected_at").between(ntz_literal(b["lo"]), ntz_literal(b["hi"])))
     if RAW_PARTITION in raw.columns:
-        months = F.col(RAW_PARTITION).between(month_of(ntz_literal(b["lo"])), month_of(ntz_literal(b["hi"])))
-        near = near.where(months)
+        lo, hi = month_of(ntz_literal(b["lo"])), month_of(ntz_literal(b["hi"]))
+        near = near.where(F.col(RAW_PARTITION).between(lo, hi))
     return near.select(*LINEAGE).distinct()
 
 
@@ -118,19 +109,18 @@ def landing_to_raw(
     """
     raw = store.read_raw()
     files = new_landing_files(objects, raw, date, replay)
-    rows = raw_rows(lines_with_lineage(files), store.last_id(store.raw), run_time)
-    if stop_at == "inside_raw":
-        rows = rows.withColumn(
-            "id",
-            F.when(F.col("line_no") < 2, F.col("id")).otherwise(
-                F.raise_error(F.lit("load stopped inside a file"))
-            ),
-        )
-    rows = rows.checkpoint()
-    store.append_raw(rows)
+    rows = raw_rows(lines_with_lineage(files), store.last_id(store.raw), run_time).checkpoint()
+    store.append_raw(_failing_after_first_line(rows, "data") if stop_at == "inside_raw" else rows)
     return rows
 
 
+def _failing_after_first_line(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with ``column`` raising after the first line: a stop inside the write."""
+    first = rows.agg(F.min("id").alias("m")).first()["m"]
+    stop = F.raise_error(F.lit("load stopped inside the write")).cast(rows.schema[column].dataType)
+    return rows.withColumn(column, F.when(F.col("id") == F.lit(first), F.col(column)).otherwise(stop))
+
+
 def raw_to_staging(
     store: LayerStore, run_time: dt.datetime, replay: bool = False, stop_at: str | None = None
 ) -> DataFrame:
@@ -162,15 +152,9 @@ def raw_to_staging(
     accepted = insert_if_absent(candidates, stored_keys_near(staged, typed)).checkpoint()
     rows = assign_ids(accepted, store.last_id(store.staging), ["raw_id"]).withColumn(
         "created_at", ntz_literal(run_time)
-    )
-    if stop_at == "inside_staging":
-        rows = rows.withColumn(
-            "id",
-            F.when(F.col("raw_id") < 0, F.col("id")).otherwise(
-                F.raise_error(F.lit("load stopped inside the staging write"))
-            ),
-        )
-    store.append_staging(rows)
+    ).checkpoint()
+    failing = stop_at == "inside_staging"
+    store.append_staging(_failing_after_first_line(rows, "created_at") if failing else rows)
     if not replay:
         considered = typed.agg(F.max("raw_id").alias("m")).first()["m"]
         if considered is not None:
