@@ -2,5 +2,6 @@
 
 ``tables_dir`` is a folder holding the stored tables as ``<table>.parquet``.
 Jobs that write tables work in a fresh store under the session's checkpoint
-folder, seeded with the folder's raw, staging, mart and run-log tables.
+folder whose starting state is the folder's tables: raw and staging history
+are read in place as a read-only base, the mart and the run log are copied.
 """

@@ -41,7 +41,7 @@ def default_date(spark: SparkSession, tables_dir: str) -> str:
 
 
 def work_store(spark: SparkSession, tables_dir: str, label: str, seed: bool = True) -> LayerStore:
-    """A fresh store for one job run, seeded with the folder's layer tables."""
+    """A fresh store for one job run, starting from the folder's layer tables."""
     checkpoint_root(spark)
     root = new_work_dir(spark, label)
     prefix = f"{label}_{uuid.uuid4().hex[:8]}_"
