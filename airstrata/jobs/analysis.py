@@ -68,7 +68,7 @@ def approx_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.approx_distinct_stations(staged(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over the stored tables as views of the same names.
+# Check SQL (DuckDB) over the stored tables as views of the same names.
 # Averages divide an exact decimal sum by the non-NULL count, as the jobs do.
 
 REGION_SUMMARY_SQL = """

@@ -68,7 +68,7 @@ def feed_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api.read_feed(spark, targets, endpoint, key)
 
 
-# Reference SQL (DuckDB) over the stored tables as views of the same names.
+# Check SQL (DuckDB) over the stored tables as views of the same names.
 
 _ITEMS = """
 WITH r AS (

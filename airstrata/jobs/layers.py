@@ -1,7 +1,7 @@
 """Jobs over the layer tables: typing raw payloads, staging, the mart and whole loads.
 
 Jobs that write work on a fresh store seeded with the folder's raw, staging,
-mart and run-log tables, and return what the contract of each job reports.
+mart and run-log tables, and return what each job reports.
 """
 
 from __future__ import annotations
@@ -236,7 +236,7 @@ def view_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) over the stored tables as views of the same names.
+# Check SQL (DuckDB) over the stored tables as views of the same names.
 
 PAYLOAD_EXTRACT_SQL = """
 SELECT id AS raw_id,

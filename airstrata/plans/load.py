@@ -9,9 +9,10 @@ fails, earlier writes stay. Every step is safe to rerun:
   rows newer than the last staged one;
 * the mart is recomputed from all of staging and replaced as one snapshot.
 
-``replay=True`` drops the first two guards and reproduces the original
-tool's rerun behaviour: every load appends all files again and restages all
-of raw, so readings whose key has a NULL part multiply.
+``replay=True`` drops the first two guards and reproduces an unguarded
+rerun: every load appends all files again and restages all of raw, so
+readings whose key has a NULL part multiply (useful to measure and repair
+tables written that way).
 """
 
 from __future__ import annotations
