@@ -81,8 +81,12 @@ def lineage(objects: DataFrame) -> DataFrame:
     )
 
 
+# Quotes inside a quoted field are written doubled ("" stands for ").
+CSV_OPTIONS = {"quote": '"', "escape": '"'}
+
+
 def _csv_struct(line: Column) -> Column:
-    return F.from_csv(line, _CSV_SCHEMA)
+    return F.from_csv(line, _CSV_SCHEMA, CSV_OPTIONS)
 
 
 def _as_array(parsed: str) -> Column:
@@ -278,6 +282,7 @@ def write_landing(readings: DataFrame, root: str) -> None:
         .partitionBy("date", "region", "collected")
         .option("header", True)
         .option("encoding", "UTF-8")
+        .options(**CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")

@@ -8,6 +8,8 @@ import re
 from decimal import Decimal, InvalidOperation
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from airstrata.jobs import landing as landing_jobs
@@ -148,3 +150,27 @@ def test_payload_extract_undoes_pack_on_landing_lines(spark, sf001):
     ).drop("id")
     assert joined.exceptAll(typed.select(*joined.columns)).count() == 0
     assert typed.count() == joined.count()
+
+
+
+def test_scan_matches_python_csv_on_generated_files(spark):
+    # Made-up CSV files: text with commas, quotes, backslashes and blanks; headers in any order.
+    field_text = st.text(alphabet=st.sampled_from(list('ab 가나,"\\.-0')), max_size=6)
+
+    @settings(max_examples=8, deadline=None)
+    @given(
+        st.permutations(list(FIELDS)),
+        st.lists(st.lists(field_text, min_size=9, max_size=9), min_size=1, max_size=6),
+        st.booleans(),
+    )
+    def check(header, rows, crlf):
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="\r\n" if crlf else "\n").writerows([header, *rows])
+        key = "date=2026-01-01/region=r/aq_r_20260101_000000.csv"
+        content = "\ufeff" + buf.getvalue()
+        objects = spark.createDataFrame([(key, content)], "object_key string, content string")
+        got = [tuple(r[f] for f in FIELDS) for r in landing.scan_csv(objects).orderBy("line_no").collect()]
+        expected = [v for _, _, v in _python_lines(key, content)]
+        assert got == expected
+
+    check()
