@@ -316,6 +316,27 @@ def read_landing_root(spark: SparkSession, root: str, date: str | None = None) -
     )
 
 
+def stream_landing_root(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """New CSV files under a landing root as a stream of objects (key, last_modified, content).
+
+    Spark's file source remembers the files it has handed out in the query's
+    checkpoint, so each file arrives once, whatever its date folder.
+    """
+    reader = spark.readStream.option("pathGlobFilter", "*" + CSV_SUFFIX)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.text(root, wholetext=True)
+    path = F.col("_metadata.file_path")
+    rel = F.regexp_extract(path, r"(date=.*)$", 1)
+    return files.select(
+        F.when(rel != "", rel).otherwise(path).alias("object_key"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("last_modified"),
+        F.col("value").alias("content"),
+    )
+
+
 def landing_readings(spark: SparkSession, root: str, date: str | None = None) -> DataFrame:
     """Typed readings read back from a landing root written by :func:`write_landing`."""
     objects = read_landing_root(spark, root, date)
@@ -344,5 +365,6 @@ __all__ = [
     "read_landing_root",
     "scan_csv",
     "select_date",
+    "stream_landing_root",
     "write_landing",
 ]
