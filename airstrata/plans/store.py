@@ -79,6 +79,7 @@ class LayerStore:
         self.mart = f"{prefix}mart.region_summary"
         self.run_log = f"{prefix}mart.run_log"
         self.id_marks = f"{prefix}mart.id_marks"
+        self.base_table = f"{prefix}mart.store_base"
         self.summary_view = f"{prefix}mart.v_summary"
         self.top3_view = f"{prefix}mart.v_top3"
 
@@ -111,6 +112,13 @@ class LayerStore:
             f"CREATE TABLE IF NOT EXISTS {self.run_log} ({RUN_LOG_DDL}) USING parquet "
             f"LOCATION '{self.root}/run_log'"
         )
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {self.base_table} (base_dir STRING) USING parquet "
+            f"LOCATION '{self.root}/store_base'"
+        )
+        recorded = self._read(self.base_table).first()
+        if recorded is not None:
+            self.base_dir = recorded["base_dir"]
         return self
 
     def define_views(self) -> None:
@@ -135,11 +143,17 @@ class LayerStore:
         and the run log, a row per region and per run, are copied.
         """
         spark = self.spark
+        if self.base_dir is not None:
+            if self.base_dir != tables_dir:
+                raise ValueError(f"store already adopted {self.base_dir}")
+            return self
         self.base_dir = tables_dir
         self._mark(self.raw, self._base_raw())
         self._mark(self.staging, self._base_staging())
         self.replace_mart(read_table(spark, tables_dir, "region_mart"))
         self.append_run_log(read_table(spark, tables_dir, "run_log"))
+        # Recorded last: a store that stopped while adopting is adopted again.
+        spark.createDataFrame([(tables_dir,)], "base_dir string").write.insertInto(self.base_table)
         return self
 
     def _base_raw(self) -> DataFrame:

@@ -195,3 +195,14 @@ def test_store_definition_is_safe_to_repeat(spark, tmp_path):
     for name in ("raw", "staging", "mart"):
         assert spark.catalog.databaseExists(f"{store.prefix}{name}")
     assert store.counts() == {"raw": 0, "staging": 0, "mart": 0}
+
+
+def test_reopened_store_keeps_its_adopted_history(spark, tmp_path, sf0001):
+    prefix = f"r{uuid.uuid4().hex[:8]}_"
+    root = str(tmp_path / "tables")
+    first = LayerStore(spark, root, prefix).create().seed_from(sf0001)
+    counts = first.counts()
+    runs_before = first.read_run_log().count()
+    again = LayerStore(spark, root, prefix).create().seed_from(sf0001)
+    assert again.counts() == counts
+    assert again.read_run_log().count() == runs_before
