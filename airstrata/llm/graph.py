@@ -1,13 +1,29 @@
-"""Connected components of an edge table, as rounds of joins and minimum aggregations."""
+"""Checkpointed steps, and connected components of an edge table as rounds of joins."""
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.session import checkpoint_root
 
 
+def finished(frame: DataFrame) -> DataFrame:
+    """The frame's rows, written to the shared checkpoint folder.
+
+    Spark deletes the shuffle files of the steps before once the driver has dropped its
+    references to them, so the driver collects its garbage here.
+    """
+    spark = frame.sparkSession
+    checkpoint_root(spark)
+    out = frame.checkpoint()
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return out
+
+
 def components(edges: DataFrame) -> DataFrame:
     """node, component: the smallest node reachable over `edges` (columns a and b, no nulls).
 

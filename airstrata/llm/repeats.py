@@ -25,10 +25,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.llm import text as tx
-from airstrata.session import checkpoint_root
+from airstrata.llm.graph import finished
 
 #: Bits of a run's rank that come from its surroundings; the others come from its seed.
 AROUND_BITS = 24
+#: A place holds, from its lowest bit, the number of windows (8 bits), the first window, and
+#: above these bits a tag of the text, which tells rows with the same doc_id apart.
+TAG_SHIFT = 46
+LAST = 2**63 - 1
 
 
 class Items(NamedTuple):
@@ -82,7 +86,8 @@ def _find_runs(cut: Callable[[tx.Piece], Items], length: int, seed: int):
             for piece in tx.pieces(b.column(2)):
                 row, first, many, rank = runs(cut(piece), length, seed)
                 own = pa.array(row + piece.first)
-                yield pa.RecordBatch.from_arrays([pa.array(rank.view(np.int64)), b.column(0).take(own), b.column(1).take(own), pa.array(first << 8 | many)], names=["rank", "row", "doc", "place"])
+                tag = b.column(1).to_numpy()[row + piece.first] << TAG_SHIFT
+                yield pa.RecordBatch.from_arrays([pa.array(rank.view(np.int64)), b.column(0).take(own), pa.array(tag | first << 8 | many)], names=["rank", "doc", "place"])
 
     return run
 
@@ -99,8 +104,10 @@ def _find_windows(cut: Callable[[tx.Piece], Items], length: int):
                 start, owner = tx.spans(first, first + (places & 255))
                 half = length // 2
                 rank = tx.mix(tx.range_hash(items.sums, start, start + half) * np.uint64(3) + tx.range_hash(items.sums, start + half, start + length))
-                own = pa.array(row[owner] + piece.first)
-                yield pa.RecordBatch.from_arrays([pa.array(rank.view(np.int64)), b.column(0).take(own), b.column(1).take(own), pa.array((start - items.bounds[row[owner]]) << 8 | 1)], names=["rank", "row", "doc", "place"])
+                row = row[owner]
+                tag = b.column(1).to_numpy()[row + piece.first] << TAG_SHIFT
+                own = pa.array(row + piece.first)
+                yield pa.RecordBatch.from_arrays([pa.array(rank.view(np.int64)), b.column(0).take(own), pa.array(tag | (start - items.bounds[row]) << 8 | 1)], names=["rank", "doc", "place"])
 
     return run
 
@@ -120,28 +127,28 @@ def with_repeats(documents: DataFrame, cut: Callable[[tx.Piece], Items], length:
     comes after all others. Otherwise any other start counts, in the same document too.
     A null text counts as empty; rows without a repeat have null places.
     """
-    checkpoint_root(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(
-        F.xxhash64("doc_id", text).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), text.alias("text"), "doc_id"
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), F.xxhash64(text).bitwiseAND(F.lit(0xFFFF)).alias("tag"), text.alias("text")
     )
-    found = rows.select("row", "doc", "text").mapInArrow(_find_runs(cut, length, seed), "rank long, row long, doc long, place long")
+    fields = "rank long, doc long, place long"
+    found = rows.mapInArrow(_find_runs(cut, length, seed), fields).withColumn("seed", F.shiftright("rank", AROUND_BITS))
     seeds = Window.partitionBy("seed")
     same = Window.partitionBy("seed", "rank")
-    found = found.withColumn("seed", F.shiftright("rank", AROUND_BITS)).withColumns({"low": F.min("rank").over(seeds), "high": F.max("rank").over(seeds)})
-    found = found.withColumns({"first": F.min(F.struct("doc", "row", "place")).over(same), "members": F.count("*").over(same)})
+    found = found.withColumns({"low": F.min("rank").over(seeds), "high": F.max("rank").over(seeds)})
+    found = found.withColumns({"first": F.min(F.struct("doc", "place")).over(same), "members": F.count("*").over(same)})
     settled = F.col("doc") > F.col("first.doc") if earlier_only else F.col("members") > 1
-    open_run = (F.col("low") != F.col("high")) & (F.struct("doc", "row", "place") == F.col("first"))
-    lists = (
-        found.select("row", "place", settled.alias("settled"), open_run.alias("open")).where("settled or open").groupBy("row")
-        .agg(F.collect_list(F.when(F.col("settled"), F.col("place"))).alias("settled"), F.collect_list(F.when(F.col("open"), F.col("place"))).alias("open"))
-        .checkpoint()
+    open_run = (F.col("low") != F.col("high")) & (F.struct("doc", "place") == F.col("first"))
+    tag, place = F.shiftright("place", TAG_SHIFT).alias("tag"), F.col("place").bitwiseAND(F.lit((1 << TAG_SHIFT) - 1)).alias("place")
+    lists = found.select("doc", tag, place, settled.alias("settled"), open_run.alias("open")).where("settled or open").groupBy("doc", "tag").agg(
+        F.collect_list(F.when(F.col("settled"), F.col("place"))).alias("settled"), F.collect_list(F.when(F.col("open"), F.col("place"))).alias("open")
     )
-    again = rows.join(lists.where("size(open) > 0").select("row", "open"), "row")
-    windows = again.select("row", "doc", "text", "open").mapInArrow(_find_windows(cut, length), "rank long, row long, doc long, place long")
+    lists = finished(lists)
+    windows = rows.join(lists.where("size(open) > 0").select("doc", "tag", "open"), ["doc", "tag"]).mapInArrow(_find_windows(cut, length), fields)
     equal = Window.partitionBy("rank")
     other = F.min("doc").over(equal) < F.col("doc") if earlier_only else F.count("*").over(equal) > 1
-    single = windows.withColumn("other", other).where("other").groupBy("row").agg(F.collect_list("place").alias("single")).checkpoint()
-    places = F.concat(F.coalesce("settled", F.array().cast("array<long>")), F.coalesce("single", F.array().cast("array<long>")))
-    marks = lists.select("row", "settled").join(single, "row", "left").select("row", places.alias("places")).where("size(places) > 0")
-    return rows.join(marks, "row", "left").select("doc_id", "text", "places")
+    single = windows.withColumn("other", other).where("other").select("doc", tag, place).groupBy("doc", "tag").agg(F.collect_list("place").alias("single"))
+    none = F.array().cast("array<long>")
+    marks = lists.select("doc", "tag", "settled").join(single, ["doc", "tag"], "left")
+    marks = marks.select("doc", "tag", F.concat("settled", F.coalesce("single", none)).alias("places")).where("size(places) > 0")
+    return rows.join(marks, ["doc", "tag"], "left").select(F.nullif("doc", F.lit(LAST)).alias("doc_id"), "text", "places")
