@@ -4,24 +4,20 @@ from __future__ import annotations
 
 import gc
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.session import checkpoint_root
 
 
-def finished(frame: DataFrame) -> DataFrame:
-    """The frame's rows, written to the shared checkpoint folder.
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of frames that are no longer referenced.
 
-    Spark deletes the shuffle files of the steps before once the driver has dropped its
-    references to them, so the driver collects its garbage here.
+    It does so only once the driver's garbage is collected, which can take very long on a
+    driver that has little to do. Call it after a frame has been replaced by its checkpoint.
     """
-    spark = frame.sparkSession
-    checkpoint_root(spark)
-    out = frame.checkpoint()
     gc.collect()
     spark.sparkContext._jvm.System.gc()
-    return out
 
 
 def components(edges: DataFrame) -> DataFrame:

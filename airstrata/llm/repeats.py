@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.llm import text as tx
-from airstrata.llm.graph import finished
+from airstrata.llm.graph import release_shuffles
+from airstrata.session import checkpoint_root
 
 #: Bits of a run's rank that come from its surroundings; the others come from its seed.
 AROUND_BITS = 24
@@ -127,12 +128,14 @@ def with_repeats(documents: DataFrame, cut: Callable[[tx.Piece], Items], length:
     comes after all others. Otherwise any other start counts, in the same document too.
     A null text counts as empty; rows without a repeat have null places.
     """
+    checkpoint_root(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), F.xxhash64(text).bitwiseAND(F.lit(0xFFFF)).alias("tag"), text.alias("text")
     )
     fields = "rank long, doc long, place long"
-    found = rows.mapInArrow(_find_runs(cut, length, seed), fields).withColumn("seed", F.shiftright("rank", AROUND_BITS))
+    by_seed = F.shiftright("rank", AROUND_BITS)
+    found = rows.mapInArrow(_find_runs(cut, length, seed), fields).repartition(by_seed).withColumn("seed", by_seed)
     seeds = Window.partitionBy("seed")
     same = Window.partitionBy("seed", "rank")
     found = found.withColumns({"low": F.min("rank").over(seeds), "high": F.max("rank").over(seeds)})
@@ -143,7 +146,9 @@ def with_repeats(documents: DataFrame, cut: Callable[[tx.Piece], Items], length:
     lists = found.select("doc", tag, place, settled.alias("settled"), open_run.alias("open")).where("settled or open").groupBy("doc", "tag").agg(
         F.collect_list(F.when(F.col("settled"), F.col("place"))).alias("settled"), F.collect_list(F.when(F.col("open"), F.col("place"))).alias("open")
     )
-    lists = finished(lists)
+    lists = lists.checkpoint()
+    del found
+    release_shuffles(documents.sparkSession)
     windows = rows.join(lists.where("size(open) > 0").select("doc", "tag", "open"), ["doc", "tag"]).mapInArrow(_find_windows(cut, length), fields)
     equal = Window.partitionBy("rank")
     other = F.min("doc").over(equal) < F.col("doc") if earlier_only else F.count("*").over(equal) > 1
