@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ def release_shuffles(spark: SparkSession) -> None:
     It does so only once the driver's garbage is collected, which can take very long on a
     driver that has little to do. Call it after a frame has been replaced by its checkpoint.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # what the first pass frees on the Python side, the second frees in the JVM
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
 
 
 def components(edges: DataFrame) -> DataFrame:

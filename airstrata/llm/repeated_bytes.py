@@ -13,7 +13,7 @@ from airstrata.llm import text as tx
 from airstrata.llm.repeats import byte_items, covered, with_repeats
 
 STRING_BYTES = 50
-SEED_BYTES = 16
+SEED_BYTES = 20
 
 
 def without_earlier_strings(documents: DataFrame, length: int = STRING_BYTES) -> DataFrame:
