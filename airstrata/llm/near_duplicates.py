@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.llm import text as tx
-from airstrata.llm.graph import components
+from airstrata.llm.graph import components, release_shuffles
 from airstrata.session import checkpoint_root
 
 BANDS, BAND_ROWS = 24, 4
@@ -179,8 +179,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     )
     same = full.join(classes, ["set_id", "n_shingles"]).where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     buckets = _buckets(nodes).checkpoint()
+    release_shuffles(spark)
     pairs = _with_hubs(buckets, F.struct("weight", "node")).checkpoint()
     links = same.union(_confirmed(texts, pairs, shingle_words, percent)).checkpoint()
+    release_shuffles(spark)
     found = components(links)
     for turn in range(MOST_ROUNDS):
         pairs = _with_hubs(buckets, F.xxhash64("node", "key", F.lit(turn)), found).join(pairs, ["a", "b"], "left_anti").checkpoint()
