@@ -9,7 +9,7 @@ Documents with equal sets count as one. Within a band's bucket every member is c
 with a hub instead of with every other member. The first hub is the member that shares
 most buckets with others, which lies in the middle of a large group. Later rounds draw
 another hub for every bucket and compare it only with members it is not yet connected
-to; they end with the first round that finds no new link. Each pair is confirmed on the
+to. In each round a document meets the one hub it shares most buckets with. Each pair is confirmed on the
 full sets, and confirmed links are joined into components.
 """
 
@@ -27,7 +27,7 @@ from airstrata.llm.graph import components, release_shuffles
 from airstrata.session import checkpoint_root
 
 BANDS, BAND_ROWS = 24, 4
-#: Later rounds of hubs; each finds most of the links that are still missing.
+#: Later rounds of hubs at most; they end once no pair is left to compare.
 MOST_ROUNDS = 4
 
 
@@ -131,20 +131,24 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     return rows.join(rows.groupBy("node").agg(F.sum("members").alias("weight")), "node").select("key", "node", "weight")
 
 
-def _with_hubs(buckets: DataFrame, order: Column, labels: DataFrame | None = None) -> DataFrame:
-    """a, b: each bucket's member that is last in `order` with the members of other components."""
+def _with_hubs(buckets: DataFrame, order: Column, labels: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
+    """a, b: each member with one hub of another component, the one it shares most buckets with.
+
+    A bucket's hub is its last member in `order`. Pairs in `known` are left out.
+    """
     if labels is None:
         rows = buckets.withColumn("component", F.col("node"))
     else:
         rows = buckets.join(labels.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
         rows = rows.select("key", "node", "weight", F.coalesce("component", "node").alias("component"))
     hubs = rows.groupBy("key").agg(F.max_by(F.struct("node", "component"), order).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return (
-        rows.join(hubs.where("low < high").select("key", "hub"), "key")
-        .where("component != hub.component")
-        .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
-        .distinct()
-    )
+    met = rows.join(hubs.where("low < high").select("key", "hub"), "key").where("component != hub.component")
+    met = met.groupBy("node", F.col("hub.node").alias("hub")).agg(F.count("*").alias("shared"))
+    met = met.select("node", "shared", F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    if known is not None:
+        met = met.join(known, ["a", "b"], "left_anti")
+    best = met.groupBy("node").agg(F.max_by(F.struct("a", "b"), F.struct("shared", "a", "b")).alias("pair"))
+    return best.select("pair.a", "pair.b").distinct()
 
 
 def _confirmed(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -184,13 +188,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     links = same.union(_confirmed(texts, pairs, shingle_words, percent)).checkpoint()
     release_shuffles(spark)
     found = components(links)
+    known = pairs
     for turn in range(MOST_ROUNDS):
-        pairs = _with_hubs(buckets, F.xxhash64("node", "key", F.lit(turn)), found).join(pairs, ["a", "b"], "left_anti").checkpoint()
-        new = _confirmed(texts, pairs, shingle_words, percent).checkpoint()
-        if not new.take(1):
+        pairs = _with_hubs(buckets, F.xxhash64("node", "key", F.lit(turn)), found, known).checkpoint()
+        if not pairs.take(1):
             break
-        links = links.union(new)
-        found = components(links)
+        new = _confirmed(texts, pairs, shingle_words, percent).checkpoint()
+        release_shuffles(spark)
+        known = known.union(pairs)
+        if new.take(1):
+            links = links.union(new)
+            found = components(links)
     return (
         described.select("doc_id", "n_shingles")
         .join(found, F.col("doc_id") == F.col("node"), "left")
