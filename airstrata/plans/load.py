@@ -153,7 +153,7 @@ def raw_to_staging(
     accepted = insert_if_absent(candidates, stored_keys_near(staged, typed)).checkpoint()
     rows = assign_ids(accepted, store.last_id(store.staging), ["raw_id"]).withColumn(
         "created_at", ntz_literal(run_time)
-    ).checkpoint()
+    )
     failing = stop_at == "inside_staging"
     store.append_staging(_failing_after_first_line(rows, "created_at") if failing else rows)
     if not replay:

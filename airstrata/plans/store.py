@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airstrata import spec
+from airstrata.session import checkpoint_root
 from airstrata.sources.tables import conform, read_table
 
 RAW_PARTITION = "collected_month"
@@ -80,16 +81,23 @@ class LayerStore:
         self.run_log = f"{prefix}mart.run_log"
         self.id_marks = f"{prefix}mart.id_marks"
         self.base_table = f"{prefix}mart.store_base"
+        self.mart_paths = f"{prefix}mart.snapshot_paths"
         self.summary_view = f"{prefix}mart.v_summary"
         self.top3_view = f"{prefix}mart.v_top3"
 
     # ------------------------------------------------------------ definition
 
     def create(self) -> "LayerStore":
-        """Create the namespaces and tables if absent."""
+        """Create the namespaces and tables if absent.
+
+        A catalog that does not know the tables yet (a new process without a shared
+        metastore) finds what earlier runs left in ``root``: the month partitions
+        and the current mart snapshot.
+        """
         sql = self.spark.sql
         for ns in ("raw", "staging", "mart"):
             sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{ns}")
+        unknown = [t for t in (self.raw, self.staging) if not self.spark.catalog.tableExists(t)]
         sql(
             f"CREATE TABLE IF NOT EXISTS {self.raw} ({_ddl(spec.RAW)}, {RAW_PARTITION} DATE) "
             f"USING parquet PARTITIONED BY ({RAW_PARTITION}) LOCATION '{self.root}/raw'"
@@ -99,14 +107,22 @@ class LayerStore:
             f"{STAGING_PARTITION} DATE) USING parquet PARTITIONED BY ({STAGING_PARTITION}) "
             f"LOCATION '{self.root}/staging'"
         )
+        for table, folder in ((self.raw, "raw"), (self.staging, "staging")):
+            if table in unknown and self._exists(f"{self.root}/{folder}"):
+                sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {self.mart_paths} (path STRING, written TIMESTAMP) "
+            f"USING parquet LOCATION '{self.root}/mart_paths'"
+        )
         sql(
             f"CREATE TABLE IF NOT EXISTS {self.id_marks} (table_name STRING, last_id BIGINT) "
             f"USING parquet LOCATION '{self.root}/id_marks'"
         )
         if not self.spark.catalog.tableExists(self.mart):
+            current = self._read(self.mart_paths).agg(F.max_by("path", F.struct("written", "path")).alias("path")).first()
             sql(
                 f"CREATE TABLE {self.mart} ({_ddl(spec.MART)}) USING parquet "
-                f"LOCATION '{self._new_snapshot_dir()}'"
+                f"LOCATION '{current['path'] or self._new_snapshot_dir()}'"
             )
         sql(
             f"CREATE TABLE IF NOT EXISTS {self.run_log} ({RUN_LOG_DDL}) USING parquet "
@@ -121,6 +137,10 @@ class LayerStore:
             self.base_dir = recorded["base_dir"]
         return self
 
+    def _exists(self, folder: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def define_views(self) -> None:
         """The summary and top-3 views over the mart; safe to repeat.
 
@@ -214,7 +234,10 @@ class LayerStore:
     def _append(
         self, table: str, df: DataFrame, schema: T.StructType, partition: tuple | None = None
     ) -> None:
-        out = conform(df, schema)
+        # Ids depend on how rows are dealt to tasks, so the rows whose highest id is
+        # marked must be the rows that are written: they are computed only once.
+        checkpoint_root(self.spark)
+        out = conform(df, schema).checkpoint()
         if partition is not None:
             name, source = partition
             # Group rows by partition before writing (few, full files per date);
@@ -239,9 +262,10 @@ class LayerStore:
         return os.path.join(self.root, "mart", f"snapshot-{stamp}-{uuid.uuid4().hex[:8]}")
 
     def replace_mart(self, df: DataFrame) -> str:
-        """Write a complete new mart snapshot, then point the table at it."""
+        """Write a complete new mart snapshot, record it and point the table at it."""
         path = self._new_snapshot_dir()
         conform(df, spec.MART).coalesce(1).write.parquet(path)
+        self.spark.range(1).select(F.lit(path), F.current_timestamp()).write.insertInto(self.mart_paths)
         self.spark.sql(f"ALTER TABLE {self.mart} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.mart)
         return path

@@ -30,9 +30,6 @@ from airstrata.spec import FEED_FIELDS, FIELD_TO_COLUMN, MEASURE_FIELDS, READING
 
 CSV_SUFFIX = ".csv"
 BOM = "\ufeff"
-# Widest header the parser binds; wider files keep their first columns.
-MAX_COLUMNS = 16
-_CSV_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
 LANDING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -83,29 +80,28 @@ def lineage(objects: DataFrame) -> DataFrame:
 
 # Quotes inside a quoted field are written doubled ("" stands for ").
 CSV_OPTIONS = {"quote": '"', "escape": '"'}
+# One field with the comma before it, whatever the number of fields.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
-def _csv_struct(line: Column) -> Column:
-    return F.from_csv(line, _CSV_SCHEMA, CSV_OPTIONS)
+def _csv_fields(line: Column) -> Column:
+    """The fields of a CSV line as an array of text; an empty field is NULL."""
 
+    def value(field: Column) -> Column:
+        quoted = (F.length(field) > 1) & field.startswith('"') & field.endswith('"')
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(quoted, inner).when(field != "", field)
 
-def _as_array(parsed: str) -> Column:
-    """The fields of a parsed line (a struct column) as an array of text."""
-    return F.array(*[F.col(f"{parsed}.c{i}") for i in range(MAX_COLUMNS)])
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), value)
 
 
 def _with_header(objects: DataFrame, keep: list[str]) -> DataFrame:
-    """Objects with ``_header`` (the header fields) and ``_lines`` (all lines of the file).
-
-    Each line is parsed once into a struct in one projection and turned into
-    an array in the next, so the parser runs once per line, not once per field.
-    """
+    """Objects with ``_header`` (the header fields) and ``_lines`` (all lines of the file)."""
     body = F.regexp_replace(F.col("content"), "^" + BOM, "")
     lines = F.split(body, r"\r?\n")
-    parsed = objects.select(
-        *keep, _csv_struct(F.element_at(lines, 1)).alias("_hs"), lines.alias("_lines")
+    return objects.select(*keep, lines.alias("_lines")).select(
+        *keep, _csv_fields(F.element_at("_lines", 1)).alias("_header"), "_lines"
     )
-    return parsed.select(*keep, _as_array("_hs").alias("_header"), "_lines")
 
 
 def _split_lines(objects: DataFrame, keep: list[str], extra=None) -> DataFrame:
@@ -134,13 +130,12 @@ def _bind(header: Column, fields: Column, name: str) -> Column:
 
 
 def _bound_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
-    parsed = lines.select(
+    arrays = lines.select(
         *keep,
         F.col("_pos").cast("int").alias("line_no"),
         "_header",
-        _csv_struct(F.col("_line")).alias("_ls"),
+        _csv_fields(F.col("_line")).alias("_fields"),
     )
-    arrays = parsed.select(*keep, "line_no", "_header", _as_array("_ls").alias("_fields"))
     return arrays.select(
         *keep,
         "line_no",
