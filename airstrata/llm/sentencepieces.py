@@ -26,7 +26,7 @@ from airstrata.llm import text as tx
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 #: Encoded words are kept from one batch to the next until there are so many.
-KEPT_WORDS = 100_000
+KEPT_WORDS = 250_000
 #: What an unknown character costs below the worst piece, for unigram models.
 UNKNOWN_PENALTY = 10.0
 
@@ -63,7 +63,7 @@ class Pieces:
         self.data = np.frombuffer(b"".join(parts), np.uint8)
         self.known: dict[str, bytes] = {}
         self.merges = lru_cache(40_000)(self._merges)
-        self.stays = lru_cache(150_000)(self._stays)
+        self.stays = lru_cache(400_000)(self._stays)
 
     def _merges(self, piece: str) -> list[tuple[float, str, str]] | None:
         """How the letters of `piece` merge, best pair first: each step's score, and the
