@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.jobs.common import staged, table
-from airstrata.operators import analysis, mart
+from airstrata.operators import analysis, mart, staging, stations
 from airstrata.spec import STAGING_COLUMNS
 
 
@@ -55,6 +55,21 @@ def staging_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged(spark, tables_dir).select(*STAGING_COLUMNS)
 
 
+def region_exceedance_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region days with an average PM10 above 80, for alert summaries."""
+    return stations.region_exceedance_days(table(spark, tables_dir, "station_history"))
+
+
+def station_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours that stations missed in a row, longest first, to schedule maintenance."""
+    return stations.station_gaps(table(spark, tables_dir, "station_history"))
+
+
+def station_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station of the raw history once, whatever the spelling of its name."""
+    return stations.station_directory(staging.extract_payload(table(spark, tables_dir, "raw_records")))
+
+
 def daily_region_pm10(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region and reading day, average PM10 and reading count."""
     return analysis.daily_region_pm10(staged(spark, tables_dir))
@@ -169,3 +184,45 @@ FROM staged_readings
 WHERE data_time IS NOT NULL
 GROUP BY sido_name, CAST(data_time AS DATE)
 """
+
+REGION_EXCEEDANCE_DAYS_SQL = """
+SELECT sido_name, CAST(data_time AS DATE) AS day,
+       CAST(SUM(pm10_value) AS DOUBLE) / COUNT(pm10_value) AS avg_pm10, COUNT(pm10_value) AS readings
+FROM station_history
+WHERE sido_name IS NOT NULL AND data_time IS NOT NULL
+GROUP BY ALL
+HAVING SUM(pm10_value) > 80 * COUNT(pm10_value)
+"""
+
+STATION_GAP_REPORT_SQL = """
+WITH hours AS (
+    SELECT DISTINCT nfc_normalize(trim(station_name, ' ')) AS station_name, sido_name,
+           date_trunc('hour', data_time) AS hour
+    FROM station_history
+    WHERE station_name IS NOT NULL AND sido_name IS NOT NULL AND data_time IS NOT NULL
+),
+following AS (
+    SELECT *, lead(hour) OVER (PARTITION BY station_name, sido_name ORDER BY hour) AS next,
+           (SELECT max(hour) FROM hours) AS last
+    FROM hours
+)
+SELECT station_name, sido_name, hour + INTERVAL 1 HOUR AS gap_start,
+       coalesce(next - INTERVAL 1 HOUR, last) AS gap_end,
+       date_diff('hour', hour, coalesce(next - INTERVAL 1 HOUR, last)) AS missing_hours,
+       next IS NULL AS ongoing
+FROM following
+WHERE hour < coalesce(next - INTERVAL 1 HOUR, last)
+"""
+
+STATION_DIRECTORY_SQL = """
+WITH spelled AS (
+    SELECT json_extract_string(data, '$.stationName') AS s, json_extract_string(data, '$.sidoName') AS sido_name,
+           CAST(json_extract_string(data, '$.dataTime') AS TIMESTAMP) AS t
+    FROM raw_records
+)
+SELECT nfc_normalize(trim(s, ' ')) AS station_name, sido_name, COUNT(DISTINCT s) AS spellings,
+       MIN(t) AS first_reading, MAX(t) AS last_reading
+FROM spelled
+WHERE s IS NOT NULL AND sido_name IS NOT NULL
+GROUP BY ALL
+"""

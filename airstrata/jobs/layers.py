@@ -124,7 +124,7 @@ def raw_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_to_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh the mart from all of staging; fails on a NULL region in staging."""
+    """Refresh the mart from all of staging; readings without a region are listed apart."""
     store = work_store(spark, tables_dir, "staging_to_mart")
     return load.staging_to_mart(store, DEFAULT_RUN_TIME)
 
@@ -137,6 +137,13 @@ def layered_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage all raw rows, then correct staged readings by later values; returns the changed readings."""
+    store = work_store(spark, tables_dir, "corrections")
+    load.raw_to_staging(store, DEFAULT_RUN_TIME)
+    return load.apply_corrections(store, DEFAULT_RUN_TIME)
+
+
 def layered_load_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The layered load twice on the same date; table row counts after each run."""
     store = work_store(spark, tables_dir, "rerun")
@@ -167,21 +174,27 @@ def load_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every collection date loaded oldest first; returns the final mart."""
+    """Every collection date loaded, unreadable files set aside; returns the final mart."""
     store = work_store(spark, tables_dir, "backfill")
     return runs.backfill(store, _objects(spark, tables_dir), DEFAULT_RUN_TIME)
 
 
 def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mart refreshed from state kept up to a cut-off plus the readings staged after it."""
-    s = staged(spark, tables_dir)
+    """Mart refreshed from state kept up to a cut-off plus the readings staged after it.
+
+    The state is a table of its own; each refresh reads the last one and writes the next.
+    """
+    store = work_store(spark, tables_dir, "incremental")
+    s = store.read_staging()
     created = F.col("created_at")
-    state = incremental.state_of(s.where(created <= ntz_literal(DEFAULT_CUTOFF)))
+    incremental.state_of(s.where(created <= ntz_literal(DEFAULT_CUTOFF))).write.parquet(f"{store.root}/state/0")
+    state = spark.read.parquet(f"{store.root}/state/0")
     increment = s.where(created > ntz_literal(DEFAULT_CUTOFF))
-    _, new_mart = incremental.refresh(
-        state, increment, table(spark, tables_dir, "region_mart"), DEFAULT_RUN_TIME
-    )
-    return new_mart
+    new_state, new_mart = incremental.refresh(state, increment, store.read_mart(), DEFAULT_RUN_TIME)
+    new_state.write.parquet(f"{store.root}/state/1")
+    store.report_without_region(s, DEFAULT_RUN_TIME)
+    store.replace_mart(new_mart)
+    return store.read_mart()
 
 
 def run_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,14 +18,14 @@ from airstrata.spec import FIELD_TO_COLUMN, KEY, MEASURE_FIELDS, READING_COLUMNS
 CANDIDATE_COLUMNS = ("raw_id", *READING_COLUMNS)
 
 
-def extract_payload(raw: DataFrame) -> DataFrame:
-    """One typed reading per raw row, ``raw_id`` being the raw id.
+def extract_payload(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed reading per raw row, ``raw_id`` being the raw id; ``keep`` names raw columns to carry.
 
     Names keep their exact text; times and measures are cast strictly: an
     unreadable value (such as '-', or '' as a time) fails the query.
     """
     p = payload_fields(F.col("data"))
-    parsed = raw.select(F.col("id").alias("raw_id"), p.alias("_p"))
+    parsed = raw.select(F.col("id").alias("raw_id"), *keep, p.alias("_p"))
     return parsed.select(
         "raw_id",
         F.col("_p.stationName").alias("station_name"),
@@ -35,6 +35,7 @@ def extract_payload(raw: DataFrame) -> DataFrame:
             strict_decimal(F.col(f"_p.{f}"), f).alias(FIELD_TO_COLUMN[f])
             for f in MEASURE_FIELDS
         ],
+        *keep,
     )
 
 

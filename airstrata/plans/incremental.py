@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.stats import avg_from_state
-from airstrata.operators.mart import MartKeyError, upsert
+from airstrata.operators.mart import upsert
 from airstrata.spec import AVG_COLUMNS, MEASURES, REGION
 
 STATE_COLUMNS = (
@@ -26,8 +26,8 @@ STATE_COLUMNS = (
 
 
 def state_of(staged: DataFrame) -> DataFrame:
-    """Per-region state of a set of staged readings."""
-    return staged.groupBy(REGION).agg(
+    """Per-region state of a set of staged readings, those without a region left out."""
+    return staged.where(F.col(REGION).isNotNull()).groupBy(REGION).agg(
         *[F.sum(m).alias(f"sum_{m}") for m in MEASURES],
         *[F.count(m).alias(f"n_{m}") for m in MEASURES],
         F.count(F.lit(1)).alias("rows"),
@@ -61,9 +61,7 @@ def refresh(
 ) -> tuple[DataFrame, DataFrame]:
     """Fold the increment into the state and upsert the mart; returns (new state, new mart).
 
-    A NULL region anywhere in the state fails the refresh before anything is returned.
+    Readings with a NULL region are not part of any state.
     """
     new_state = fold(state, increment).checkpoint()
-    if new_state.where(F.col(REGION).isNull()).count():
-        raise MartKeyError("staging holds readings with a NULL sido_name; mart not refreshed")
     return new_state, upsert(summary_of(new_state), old_mart, run_time)

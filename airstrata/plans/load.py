@@ -7,7 +7,8 @@ fails, earlier writes stay. Every step is safe to rerun:
   collection time);
 * staging skips raw rows staged before (by raw id), and only considers raw
   rows newer than the last staged one;
-* the mart is recomputed from all of staging and replaced as one snapshot.
+* the mart is recomputed from all of staging and replaced as one snapshot;
+  readings without a region enter no summary and are listed by id in the store.
 
 ``replay=True`` drops the first two guards and reproduces an unguarded
 rerun: every load appends all files again and restages all of raw, so
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions import pack_payload
 from airstrata.functions.timestamps import ntz_literal
+from airstrata.operators.corrections import corrected
 from airstrata.operators.ids import assign_ids
 from airstrata.operators.mart import MartKeyError, mart_key_violations, region_summary, upsert
 from airstrata.operators.staging import (
@@ -33,8 +35,8 @@ from airstrata.operators.staging import (
     stored_keys_near,
 )
 from airstrata.plans.store import RAW_PARTITION, LayerStore, month_of
-from airstrata.sources.landing import lines_with_lineage, select_date, with_lineage
-from airstrata.spec import FIELD_TO_COLUMN, MEASURE_FIELDS, REGION
+from airstrata.sources.landing import file_report, has_stamp, lineage, lines_with_lineage, select_date
+from airstrata.spec import FIELD_TO_COLUMN, MEASURE_FIELDS, READING_COLUMNS, REGION
 
 ARRIVAL_ORDER = ["collected_at", "file_name", "line_no", "object_key"]
 LINEAGE = ["file_name", "region", "collected_at"]
@@ -49,13 +51,27 @@ def _stop(stop_at: str | None, point: str) -> None:
         raise LoadStopped(f"load stopped {point}")
 
 
-def new_landing_files(objects: DataFrame, raw: DataFrame, date: str, replay: bool = False):
-    """The date's CSV objects, minus files already in raw unless replaying."""
+def new_landing_files(objects: DataFrame, raw: DataFrame, date: str | None, replay: bool = False):
+    """The date's (or all dates') CSV objects, minus files already in raw unless replaying."""
     files = select_date(objects, date)
     if replay:
         return files
-    keyed = with_lineage(files).checkpoint()
-    return keyed.join(loaded_files_near(raw, keyed), LINEAGE, "left_anti").select(*objects.columns)
+    keyed = lineage(files).checkpoint()
+    loaded = keyed.join(loaded_files_near(raw, keyed), LINEAGE, "left_semi").select("object_key")
+    return files.join(loaded, "object_key", "left_anti").select(*objects.columns)
+
+
+def loadable_files(store: LayerStore, files: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """The CSV objects among ``files`` that are not in raw yet and that a load can take.
+
+    Files with an unreadable stamp, no dataTime column or non-numeric measure
+    text are left out whole and recorded in the store with the reason.
+    """
+    stamped = has_stamp(F.col("object_key"))
+    fresh = new_landing_files(files.where(stamped), store.read_raw(), None).unionByName(files.where(~stamped))
+    refused = file_report(fresh).where(~F.col("loadable")).select("object_key", "reason").checkpoint()
+    store.report_set_aside(refused, run_time)
+    return fresh.join(refused, "object_key", "left_anti").select(*files.columns)
 
 
 def loaded_files_near(raw: DataFrame, files: DataFrame) -> DataFrame:
@@ -96,12 +112,12 @@ def raw_rows(
 def landing_to_raw(
     store: LayerStore,
     objects: DataFrame,
-    date: str,
+    date: str | None,
     run_time: dt.datetime,
     replay: bool = False,
     stop_at: str | None = None,
 ) -> DataFrame:
-    """Append one collection date's landing lines to raw; returns the typed lines with ids.
+    """Append one collection date's (None: all dates') landing lines to raw; returns them typed, with ids.
 
     The new rows are materialised once (checkpoint) before the append, so the
     ids written and the rows returned are the same rows. A selected file with a
@@ -168,14 +184,13 @@ def staging_to_mart(
 ) -> DataFrame:
     """Summarise all of staging per region and upsert it into the mart.
 
-    A NULL region in staging fails the refresh before anything is written, and
-    the mart stays as it was. The new mart replaces the old one as a whole.
+    Staged readings with a NULL region enter no summary; the store lists their
+    ids. The new mart replaces the old one as a whole.
     """
     staged = store.read_staging()
     summary = region_summary(staged).checkpoint()
-    nulls = summary.where(F.col(REGION).isNull()).count()
-    if nulls:
-        raise MartKeyError("staging holds readings with a NULL sido_name; mart not refreshed")
+    if summary.where(F.col(REGION).isNull()).count():
+        store.report_without_region(staged, run_time)
     new_mart = upsert(summary, store.read_mart(), run_time).checkpoint()
     if mart_key_violations(new_mart).count():
         raise MartKeyError("the refreshed mart would have a repeated sido_name")
@@ -187,15 +202,27 @@ def staging_to_mart(
     return store.read_mart()
 
 
+def apply_corrections(store: LayerStore, run_time: dt.datetime) -> DataFrame:
+    """Write staging with the latest collected values, refresh the mart from it; returns the changed rows.
+
+    The corrected table is a new folder of the store; the first-collected values stay in staging.
+    """
+    path = store.new_folder("staging_corrected")
+    corrected(store.read_staging(), store.read_raw()).write.parquet(path)
+    rows = store.spark.read.parquet(path)
+    store.replace_mart(upsert(region_summary(rows), store.read_mart(), run_time).checkpoint())
+    return rows.where("corrected").select(*READING_COLUMNS)
+
+
 def layered_load(
     store: LayerStore,
     objects: DataFrame,
-    date: str,
+    date: str | None,
     run_time: dt.datetime,
     replay: bool = False,
     stop_at: str | None = None,
 ) -> DataFrame:
-    """landing_to_raw(date), then raw_to_staging, then staging_to_mart; returns the mart.
+    """landing_to_raw(date; None: all dates), then raw_to_staging, then staging_to_mart; returns the mart.
 
     Staging and mart steps run even when the date selects no file.
     ``stop_at`` (inside_raw, after_raw, inside_staging, after_staging,

@@ -11,6 +11,8 @@ Four tables in three namespaces, created if absent (safe to repeat):
   new snapshot folder and then points the table at it, so readers see the
   old mart or the new one, never a partial write.
 * ``mart.run_log``: one row per run; name and status lengths are enforced.
+* ``raw.files_set_aside``: landing files that no load can take, each with its reason.
+* ``staging.without_region``: ids of staged readings that no region's summary counts.
 * ``mart.id_marks``: the highest id handed out per table, written before each
   append, so the next load finds its starting id in a small table instead of
   scanning the id column of all history.
@@ -42,6 +44,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airstrata import spec
+from airstrata.functions.timestamps import ntz_literal
 from airstrata.session import checkpoint_root
 from airstrata.sources.tables import conform, read_table
 
@@ -80,6 +83,8 @@ class LayerStore:
         self.mart = f"{prefix}mart.region_summary"
         self.run_log = f"{prefix}mart.run_log"
         self.id_marks = f"{prefix}mart.id_marks"
+        self.set_aside = f"{prefix}raw.files_set_aside"
+        self.without_region = f"{prefix}staging.without_region"
         self.base_table = f"{prefix}mart.store_base"
         self.mart_paths = f"{prefix}mart.snapshot_paths"
         self.summary_view = f"{prefix}mart.v_summary"
@@ -118,11 +123,19 @@ class LayerStore:
             f"CREATE TABLE IF NOT EXISTS {self.id_marks} (table_name STRING, last_id BIGINT) "
             f"USING parquet LOCATION '{self.root}/id_marks'"
         )
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {self.set_aside} (object_key STRING, reason STRING, "
+            f"found_at TIMESTAMP_NTZ) USING parquet LOCATION '{self.root}/files_set_aside'"
+        )
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {self.without_region} (id BIGINT, found_at TIMESTAMP_NTZ) "
+            f"USING parquet LOCATION '{self.root}/without_region'"
+        )
         if not self.spark.catalog.tableExists(self.mart):
             current = self._read(self.mart_paths).agg(F.max_by("path", F.struct("written", "path")).alias("path")).first()
             sql(
                 f"CREATE TABLE {self.mart} ({_ddl(spec.MART)}) USING parquet "
-                f"LOCATION '{current['path'] or self._new_snapshot_dir()}'"
+                f"LOCATION '{current['path'] or self.new_folder("mart")}'"
             )
         sql(
             f"CREATE TABLE IF NOT EXISTS {self.run_log} ({RUN_LOG_DDL}) USING parquet "
@@ -202,6 +215,12 @@ class LayerStore:
         own = self._read(self.staging)
         return own if self.base_dir is None else self._base_staging().unionByName(own)
 
+    def read_set_aside(self) -> DataFrame:
+        return self._read(self.set_aside)
+
+    def read_without_region(self) -> DataFrame:
+        return self._read(self.without_region)
+
     def read_mart(self) -> DataFrame:
         return self._read(self.mart)
 
@@ -254,16 +273,30 @@ class LayerStore:
         """Append staged rows (their ids must be above :meth:`last_id`)."""
         self._append(self.staging, df, spec.STAGING, (STAGING_PARTITION, "data_time"))
 
+    def _report(self, table: str, found: DataFrame, run_time: dt.datetime) -> None:
+        """Add findings to a report table; those whose first column it holds stay as they are."""
+        new = found.join(self._read(table), found.columns[0], "left_anti")
+        new.select(*found.columns, ntz_literal(run_time)).write.insertInto(table)
+
+    def report_set_aside(self, files: DataFrame, run_time: dt.datetime) -> None:
+        """Record files (object_key, reason) that no load can take."""
+        self._report(self.set_aside, files.select("object_key", "reason"), run_time)
+
+    def report_without_region(self, staged: DataFrame, run_time: dt.datetime) -> None:
+        """Record the ids of staged readings whose region is NULL."""
+        self._report(self.without_region, staged.where(F.col(spec.REGION).isNull()).select("id"), run_time)
+
     def append_run_log(self, df: DataFrame) -> None:
         self._append(self.run_log, df, spec.RUN_LOG)
 
-    def _new_snapshot_dir(self) -> str:
+    def new_folder(self, parent: str) -> str:
+        """A name not used yet for a snapshot folder under the store's ``parent`` folder."""
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return os.path.join(self.root, "mart", f"snapshot-{stamp}-{uuid.uuid4().hex[:8]}")
+        return os.path.join(self.root, parent, f"snapshot-{stamp}-{uuid.uuid4().hex[:8]}")
 
     def replace_mart(self, df: DataFrame) -> str:
         """Write a complete new mart snapshot, record it and point the table at it."""
-        path = self._new_snapshot_dir()
+        path = self.new_folder("mart")
         conform(df, spec.MART).coalesce(1).write.parquet(path)
         self.spark.range(1).select(F.lit(path), F.current_timestamp()).write.insertInto(self.mart_paths)
         self.spark.sql(f"ALTER TABLE {self.mart} SET LOCATION '{path}'")

@@ -42,10 +42,16 @@ def csv_objects(objects: DataFrame) -> DataFrame:
     return objects.where(is_csv(F.col("object_key")))
 
 
-def select_date(objects: DataFrame, date: str) -> DataFrame:
-    """CSV objects whose key has the path segment ``date=<date>``."""
+def select_date(objects: DataFrame, date: str | None) -> DataFrame:
+    """CSV objects whose key has the path segment ``date=<date>``, or any date if None."""
     key = F.col("object_key")
-    return objects.where(is_csv(key) & (date_of(key) == F.lit(date)))
+    return objects.where(is_csv(key) & (date_of(key) != "" if date is None else date_of(key) == F.lit(date)))
+
+
+def has_stamp(key: Column) -> Column:
+    """Whether the key's name holds a collection stamp that is a valid time."""
+    stamp = stamp_of_key(key)
+    return stamp.rlike(STAMP_PATTERN) & F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT)).isNotNull()
 
 
 def collection_dates(objects: DataFrame) -> DataFrame:
@@ -156,13 +162,14 @@ def scan_csv(objects: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return _bound_fields(lines, keep).drop("_header")
 
 
-def lines_with_lineage(objects: DataFrame, strict: bool = True) -> DataFrame:
+def lines_with_lineage(objects: DataFrame, strict: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed landing lines with their file's lineage, as the raw load takes them.
 
     Per file, the collection stamp must parse and the header must name
     ``dataTime``; per line, measure text must be a number or empty. Any
     violation fails the query (``strict``), so a load writes all or nothing.
-    Times are parsed leniently: unreadable times become NULL.
+    Times are parsed leniently: unreadable times become NULL. ``carry`` names
+    object columns that each line keeps.
     """
     key = F.col("object_key")
     name = file_name_of(key)
@@ -182,7 +189,7 @@ def lines_with_lineage(objects: DataFrame, strict: bool = True) -> DataFrame:
         "region": lambda _h: region_of(key),
         "collected_at": checked_stamp,
     }
-    keep = ["object_key"]
+    keep = ["object_key", *carry]
     lines = _split_lines(objects, keep, extra)
     bound = _bound_fields(lines, keep + list(extra))
     measure = (
@@ -200,6 +207,7 @@ def lines_with_lineage(objects: DataFrame, strict: bool = True) -> DataFrame:
         F.col("sidoName").alias("sido_name"),
         lenient_time(F.col("dataTime")).alias("data_time"),
         *[measure(f).alias(FIELD_TO_COLUMN[f]) for f in MEASURE_FIELDS],
+        *carry,
     )
 
 
@@ -213,14 +221,12 @@ def file_report(objects: DataFrame) -> DataFrame:
     that reads each object; only per-object counts are shuffled.
     """
     key = F.col("object_key")
-    stamp = stamp_of_key(key)
-    stamp_ok = stamp.rlike(STAMP_PATTERN) & F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT)).isNotNull()
     per_file = _with_header(objects, ["object_key"]).select(
         "object_key",
         file_name_of(key).alias("file_name"),
         region_of(key).alias("region"),
         is_csv(key).alias("_csv"),
-        stamp_ok.alias("_stamp_ok"),
+        has_stamp(key).alias("_stamp_ok"),
         F.coalesce(F.array_contains("_header", "dataTime"), F.lit(False)).alias("_has_time"),
     )
     lines = scan_csv(objects)
@@ -353,6 +359,7 @@ __all__ = [
     "collection_dates",
     "csv_objects",
     "file_report",
+    "has_stamp",
     "landing_readings",
     "lineage",
     "lines_with_lineage",

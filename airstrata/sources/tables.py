@@ -21,6 +21,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "landing_files": spec.LANDING_OBJECT,
     "raw_records": spec.RAW,
     "staged_readings": T.StructType([f for f in spec.STAGING.fields if f.name != "raw_id"]),
+    "station_history": T.StructType([f for f in spec.STAGING.fields if f.name != "raw_id"]),
     "region_mart": spec.MART,
     "run_log": spec.RUN_LOG,
 }

@@ -18,6 +18,7 @@ TABLES = (
     "landing_files",
     "raw_records",
     "staged_readings",
+    "station_history",
     "region_mart",
     "run_log",
 )

@@ -10,7 +10,7 @@ from fixtures import REPLY_SCHEMA, edge_replies
 from pyspark.sql import functions as F
 
 from airstrata.operators import analysis, mart, quality
-from airstrata.operators.mart import MartKeyError
+from airstrata.operators.corrections import corrected
 from airstrata.plans import load, runs
 from airstrata.plans.collect import collect
 from airstrata.plans.store import LayerStore
@@ -100,16 +100,40 @@ def test_resume_after_stop_equals_one_run(spark, tmp_path, landed, stop):
     assert len(set(staged_raw)) == 7
 
 
-def test_null_region_fails_refresh_and_keeps_old_mart(spark, tmp_path, landed):
+def test_readings_without_region_are_reported_apart(spark, tmp_path, landed):
     store = _store(spark, tmp_path)
     load.layered_load(store, landed, DATE, R1)
-    before = sorted(map(tuple, store.read_mart().collect()))
     bad = store.read_staging().limit(1).withColumn("sido_name", F.lit(None).cast("string"))
     bad = bad.withColumn("id", F.lit(10**9)).withColumn("raw_id", F.lit(None).cast("bigint"))
     store.append_staging(bad)
-    with pytest.raises(MartKeyError):
+    for _ in range(2):
         load.staging_to_mart(store, R2)
-    assert sorted(map(tuple, store.read_mart().collect())) == before
+        assert [tuple(r) for r in store.read_without_region().collect()] == [(10**9, R2)]
+    m = _mart(store)
+    assert sum(r.record_count for r in m.values()) == 7 and len(m) == 5
+
+
+def test_backfill_sets_bad_files_aside_and_loads_once(spark, tmp_path):
+    # Made-up landing objects: two good dates, a file without a time column, one with an invalid stamp.
+    head, values = "stationName,sidoName,dataTime,pm10Value", "{},서울,2026-03-26 15:00:00,{}"
+    name = "landing/date=2026-03-{}/region=서울/aq_서울_{}.csv"
+    rows = [
+        (name.format(27, "20260327_150000"), f"{head}\n{values.format('가동', 30)}\n{values.format('나동', 50)}"),
+        (name.format(26, "20260326_150000"), f"{head}\n{values.format('가동', 10)}"),
+        (name.format(26, "20260326_160000"), "stationName,sidoName\n다동,서울"),
+        (name.format(26, "20260326_256100"), f"{head}\n{values.format('다동', 10)}"),
+    ]
+    objects = spark.createDataFrame(rows, "object_key string, content string")
+    store = _store(spark, tmp_path)
+    for _ in range(2):
+        assert [(r.avg_pm10, r.record_count) for r in runs.backfill(store, objects, R1).collect()] == [(30.0, 2)]
+        assert store.counts() == {"raw": 3, "staging": 2, "mart": 1}
+        assert sorted(r.reason for r in store.read_set_aside().collect()) == ["bad_stamp", "no_dataTime"]
+    changed = load.apply_corrections(store, R2).collect()
+    assert [(r.station_name, float(r.pm10_value)) for r in changed] == [("가동", 30.0)]
+    assert _mart(store)["서울"].avg_pm10 == 40
+    again = corrected(corrected(store.read_staging(), store.read_raw()).drop("corrected"), store.read_raw())
+    assert again.count() == 2 and again.where("corrected").count() == 0
 
 
 def test_upsert_keeps_absent_regions_and_ties_break_by_name(spark):
@@ -166,13 +190,14 @@ def test_audited_refresh_logs_failure_then_raises(spark, tmp_path, landed):
         spark, store, replies, str(tmp_path / "l1"), "aq_refresh", R1, clock
     ).collect()
     assert row[0].status == "SUCCESS" and "readings=9" in row[0].message
-    bad = store.read_staging().limit(1).withColumn("sido_name", F.lit(None).cast("string"))
-    store.append_staging(bad.withColumn("id", F.lit(10**9)))
-    with pytest.raises(MartKeyError):
+    folder = tmp_path / "l2" / "date=2026-03-26" / "region=x" / "collected=20260326_150000"
+    folder.mkdir(parents=True)
+    (folder / "x.csv").write_text("stationName,sidoName\na,b\n")
+    with pytest.raises(Exception, match="no dataTime column"):
         runs.audited_refresh(spark, store, replies, str(tmp_path / "l2"), "aq_refresh", R2, clock)
     log = store.read_run_log().orderBy("id").collect()
     assert [r.status for r in log] == ["SUCCESS", "FAILED"]
-    assert log[1].end_time >= log[1].start_time and "MartKeyError" in log[1].message
+    assert log[1].end_time >= log[1].start_time and "step landing_to_raw failed" in log[1].message
 
 
 def test_run_log_limits(spark, tmp_path):
