@@ -27,6 +27,11 @@ def date_of(key: Column) -> Column:
     return F.regexp_extract(key, r"(^|/)date=([^/]*)(/|$)", 2)
 
 
+def request_of(key: Column) -> Column:
+    """Number of the request whose reply an object holds; NULL without a 'request=' folder."""
+    return F.regexp_extract(key, r"(^|/)request=([0-9]+)/", 2).try_cast("bigint")
+
+
 def stamp_text(file_name: Column) -> Column:
     """The last two '_'-separated parts of the name once '.csv' is removed."""
     bare = F.replace(file_name, F.lit(".csv"), F.lit(""))

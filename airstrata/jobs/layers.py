@@ -26,6 +26,7 @@ from airstrata.operators import analysis, mart, staging
 from airstrata.operators.ids import assign_ids, max_id
 from airstrata.plans import incremental, load, runs
 from airstrata.session import new_work_dir
+from airstrata.sources import feed
 from airstrata.sources.landing import lines_with_lineage
 from airstrata.spec import READING_COLUMNS
 
@@ -233,6 +234,14 @@ def audited_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def live_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request every active region's pages, answered by stored replies, and load them; returns the mart."""
+    store = work_store(spark, tables_dir, "live")
+    replies = feed.stored_answers(table(spark, tables_dir, "feed_targets"), table(spark, tables_dir, "feed_responses"))
+    landing_root = os.path.join(new_work_dir(spark, "live_landing"), "landing")
+    return runs.live_refresh(store, replies, landing_root, "airquality_live_refresh", lambda: DEFAULT_RUN_TIME)
+
+
 def view_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the mart through the summary view."""
     store = work_store(spark, tables_dir, "views")

@@ -18,7 +18,7 @@ def max_id(table: DataFrame, column: str = "id") -> int:
     return int(row["m"]) if row is not None and row["m"] is not None else 0
 
 
-def assign_ids(rows: DataFrame, after: int, order: list[str], name: str = "id") -> DataFrame:
+def assign_ids(rows: DataFrame, after: int, order: list, name: str = "id") -> DataFrame:
     """Add ``name`` = ``after`` + 1 + a position increasing in ``order``."""
     ordered = rows.orderBy(*order)
     return ordered.withColumn(name, F.lit(after + 1) + F.monotonically_increasing_id())

@@ -54,22 +54,22 @@ def insert_if_absent(candidates: DataFrame, staged: DataFrame) -> DataFrame:
     and no candidate with a lower ``raw_id`` has it. A candidate whose key has
     a NULL part always enters.
 
-    One pass, one shuffle of the candidates: the per-key window also carries
-    a salt that is the candidate's own ``raw_id`` when a key part is NULL, so
-    such rows are groups of one (kept, and spread evenly instead of piling
-    into one NULL-key task). The planner keeps only the first row of each key
-    on both sides of the exchange. The anti join on plain equality never
-    matches a NULL part, so it only removes complete keys already stored.
+    One shuffle: stored keys join the candidates as rows that come first in
+    their key's window, and the planner keeps only the first row of each key on
+    both sides of the exchange. The window also carries a salt that is the
+    candidate's own ``raw_id`` when a key part is NULL, so such rows are groups of
+    one (kept, and spread evenly instead of piling into one NULL-key task).
     """
+    stored = staged.where(complete_key()).select(*KEY, F.lit(True).alias("_stored"))
+    rows = candidates.select(*CANDIDATE_COLUMNS, F.lit(False).alias("_stored"))
     salt = F.when(~complete_key(), F.col("raw_id"))
-    first = Window.partitionBy(*KEY, salt).orderBy("raw_id")
-    winners = (
-        candidates.withColumn("_rn", F.row_number().over(first))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
+    first = Window.partitionBy(*KEY, salt).orderBy(F.desc("_stored"), "raw_id")
+    return (
+        rows.unionByName(stored, allowMissingColumns=True)
+        .withColumn("_rn", F.row_number().over(first))
+        .where((F.col("_rn") == 1) & ~F.col("_stored"))
+        .select(*CANDIDATE_COLUMNS)
     )
-    stored = staged.where(complete_key()).select(*KEY)
-    return winners.join(stored, list(KEY), "left_anti").select(*CANDIDATE_COLUMNS)
 
 
 def stored_keys_near(staged: DataFrame, candidates: DataFrame) -> DataFrame:

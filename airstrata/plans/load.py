@@ -91,7 +91,7 @@ def loaded_files_near(raw: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def raw_rows(
-    lines: DataFrame, after_id: int, run_time: dt.datetime, order: list[str] | None = None
+    lines: DataFrame, after_id: int, run_time: dt.datetime, order: list | None = None
 ) -> DataFrame:
     """Raw rows for typed landing lines: new ids in arrival order, payload, load time.
 
@@ -116,17 +116,18 @@ def landing_to_raw(
     run_time: dt.datetime,
     replay: bool = False,
     stop_at: str | None = None,
+    order: list | None = None,
 ) -> DataFrame:
     """Append one collection date's (None: all dates') landing lines to raw; returns them typed, with ids.
 
     The new rows are materialised once (checkpoint) before the append, so the
     ids written and the rows returned are the same rows. A selected file with a
     malformed stamp, no dataTime column or non-numeric measure text fails the
-    job before anything is written.
+    job before anything is written. ``order`` replaces the arrival order of lines.
     """
     raw = store.read_raw()
     files = new_landing_files(objects, raw, date, replay)
-    rows = raw_rows(lines_with_lineage(files), store.last_id(store.raw), run_time).checkpoint()
+    rows = raw_rows(lines_with_lineage(files), store.last_id(store.raw), run_time, order).checkpoint()
     store.append_raw(_failing_after_first_line(rows, "data") if stop_at == "inside_raw" else rows)
     return rows
 

@@ -29,8 +29,10 @@ takes a folder of stored raw and staging tables as a read-only base. Reads
 return base plus new rows; writes only ever add new rows to the store's own
 tables, so adopting years of history copies nothing.
 
-Appends go through Spark's file commit protocol: a failed write job commits
-no files, so a stopped load leaves no partial append behind.
+Spark moves a job's files into place one by one, so a crash in that moment leaves
+part of an append behind. ``mart.appends`` therefore records the id range of each
+append before its write and again once it is complete; reads leave out the rows of
+ranges that were never completed, and the next load brings them in anew.
 """
 
 from __future__ import annotations
@@ -83,6 +85,7 @@ class LayerStore:
         self.mart = f"{prefix}mart.region_summary"
         self.run_log = f"{prefix}mart.run_log"
         self.id_marks = f"{prefix}mart.id_marks"
+        self.appends = f"{prefix}mart.appends"
         self.set_aside = f"{prefix}raw.files_set_aside"
         self.without_region = f"{prefix}staging.without_region"
         self.base_table = f"{prefix}mart.store_base"
@@ -123,6 +126,10 @@ class LayerStore:
             f"CREATE TABLE IF NOT EXISTS {self.id_marks} (table_name STRING, last_id BIGINT) "
             f"USING parquet LOCATION '{self.root}/id_marks'"
         )
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {self.appends} (table_name STRING, first_id BIGINT, last_id BIGINT, "
+            f"complete BOOLEAN) USING parquet LOCATION '{self.root}/appends'"
+        )
         sql(
             f"CREATE TABLE IF NOT EXISTS {self.set_aside} (object_key STRING, reason STRING, "
             f"found_at TIMESTAMP_NTZ) USING parquet LOCATION '{self.root}/files_set_aside'"
@@ -205,14 +212,23 @@ class LayerStore:
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
+    def _read_complete(self, table: str) -> DataFrame:
+        """A table without the rows of appends that stopped partway (one id range per such stop)."""
+        ranges = self._read(self.appends).where(F.col("table_name") == table.removeprefix(self.prefix))
+        stopped = ranges.groupBy("first_id", "last_id").agg(F.max("complete").alias("complete")).where("not complete")
+        rows = self._read(table)
+        for r in stopped.collect():
+            rows = rows.where(~F.col("id").between(r["first_id"], r["last_id"]))
+        return rows
+
     def read_raw(self) -> DataFrame:
         """All raw rows: the base history (if any) and the rows appended here."""
-        own = self._read(self.raw)
+        own = self._read_complete(self.raw)
         return own if self.base_dir is None else self._base_raw().unionByName(own)
 
     def read_staging(self) -> DataFrame:
         """All staged rows: the base history (if any) and the rows appended here."""
-        own = self._read(self.staging)
+        own = self._read_complete(self.staging)
         return own if self.base_dir is None else self._base_staging().unionByName(own)
 
     def read_set_aside(self) -> DataFrame:
@@ -225,7 +241,7 @@ class LayerStore:
         return self._read(self.mart)
 
     def read_run_log(self) -> DataFrame:
-        return self._read(self.run_log)
+        return self._read_complete(self.run_log)
 
     # ------------------------------------------------------------ writes
 
@@ -262,8 +278,19 @@ class LayerStore:
             # Group rows by partition before writing (few, full files per date);
             # adaptive execution splits a large date into advisory-size pieces.
             out = out.withColumn(name, month_of(F.col(source))).hint("rebalance", name)
-        self._mark(table, out)
+        ids = out.agg(F.min("id").alias("first"), F.max("id").alias("last")).first()
+        if ids["last"] is None:
+            return
+        if ids["last"] > self.last_id(table):
+            self.record_mark(table, ids["last"])
+        self._record_append(table, ids["first"], ids["last"], complete=False)
         out.write.insertInto(table)
+        self._record_append(table, ids["first"], ids["last"], complete=True)
+
+    def _record_append(self, table: str, first: int, last: int, complete: bool) -> None:
+        row = (table.removeprefix(self.prefix), first, last, complete)
+        columns = "table_name string, first_id bigint, last_id bigint, complete boolean"
+        self.spark.createDataFrame([row], columns).coalesce(1).write.insertInto(self.appends)
 
     def append_raw(self, df: DataFrame) -> None:
         """Append raw rows (their ids must be above :meth:`last_id`)."""

@@ -5,9 +5,9 @@ or the files under a landing root read whole with :func:`read_landing_root`.
 One CSV file holds one collection of one region: a byte-order mark, a header
 row, then one line per reading.
 
-Parsing is column expressions over the content (``split`` into lines,
-``from_csv`` per line, fields bound by header name), so every file is parsed in
-the task that reads it and nothing is shuffled.
+Parsing is column expressions over the content (quote-aware patterns cut it into
+lines and fields, bound by header name), so every file is parsed in the task that
+reads it and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -24,12 +24,15 @@ from airstrata.functions.paths import (
     date_of,
     file_name_of,
     region_of,
+    request_of,
     stamp_of_key,
 )
 from airstrata.spec import FEED_FIELDS, FIELD_TO_COLUMN, MEASURE_FIELDS, READING_COLUMNS
 
 CSV_SUFFIX = ".csv"
 BOM = "\ufeff"
+# Folder name that stands for an empty region.
+NO_REGION = "__HIVE_DEFAULT_PARTITION__"
 LANDING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -65,21 +68,26 @@ def collection_dates(objects: DataFrame) -> DataFrame:
     )
 
 
+def _region(objects: DataFrame) -> Column:
+    """The region of each object: its own column where there is one, else taken from the key."""
+    return F.col("region") if "region" in objects.columns else region_of(F.col("object_key"))
+
+
 def with_lineage(objects: DataFrame) -> DataFrame:
     """Add file_name, region and collected_at derived from each key; a bad stamp raises."""
     key = F.col("object_key")
     name = file_name_of(key)
     return objects.select(
-        "*",
+        *[c for c in objects.columns if c != "region"],
         name.alias("file_name"),
-        region_of(key).alias("region"),
+        _region(objects).alias("region"),
         collected_at_from_name(name, stamp_of_key(key)).alias("collected_at"),
     )
 
 
 def lineage(objects: DataFrame) -> DataFrame:
     """object_key, file_name, region and collected_at of each object; a bad stamp raises."""
-    return with_lineage(objects.select("object_key")).select(
+    return with_lineage(objects.select("object_key", _region(objects).alias("region"))).select(
         "object_key", "file_name", "region", "collected_at"
     )
 
@@ -88,6 +96,9 @@ def lineage(objects: DataFrame) -> DataFrame:
 CSV_OPTIONS = {"quote": '"', "escape": '"'}
 # One field with the comma before it, whatever the number of fields.
 _FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# One line with its end; a quoted field may hold line breaks.
+_CELL = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\r?\z)|[^,\n]*+)'
+_LINE = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\r?\z)"
 
 
 def _csv_fields(line: Column) -> Column:
@@ -104,7 +115,9 @@ def _csv_fields(line: Column) -> Column:
 def _with_header(objects: DataFrame, keep: list[str]) -> DataFrame:
     """Objects with ``_header`` (the header fields) and ``_lines`` (all lines of the file)."""
     body = F.regexp_replace(F.col("content"), "^" + BOM, "")
-    lines = F.split(body, r"\r?\n")
+    lines = F.transform(
+        F.regexp_extract_all(body, F.lit(_LINE), F.lit(1)), lambda line: F.regexp_replace(line, r"\r\z", "")
+    )
     return objects.select(*keep, lines.alias("_lines")).select(
         *keep, _csv_fields(F.element_at("_lines", 1)).alias("_header"), "_lines"
     )
@@ -186,10 +199,10 @@ def lines_with_lineage(objects: DataFrame, strict: bool = True, carry: tuple[str
 
     extra = {
         "file_name": lambda _h: name,
-        "region": lambda _h: region_of(key),
         "collected_at": checked_stamp,
     }
-    keep = ["object_key", *carry]
+    objects = objects.withColumn("region", _region(objects))
+    keep = ["object_key", "region", *carry]
     lines = _split_lines(objects, keep, extra)
     bound = _bound_fields(lines, keep + list(extra))
     measure = (
@@ -221,10 +234,10 @@ def file_report(objects: DataFrame) -> DataFrame:
     that reads each object; only per-object counts are shuffled.
     """
     key = F.col("object_key")
-    per_file = _with_header(objects, ["object_key"]).select(
+    per_file = _with_header(objects.withColumn("region", _region(objects)), ["object_key", "region"]).select(
         "object_key",
         file_name_of(key).alias("file_name"),
-        region_of(key).alias("region"),
+        "region",
         is_csv(key).alias("_csv"),
         has_stamp(key).alias("_stamp_ok"),
         F.coalesce(F.array_contains("_header", "dataTime"), F.lit(False)).alias("_has_time"),
@@ -262,25 +275,31 @@ def file_report(objects: DataFrame) -> DataFrame:
 
 
 def write_landing(readings: DataFrame, root: str) -> None:
-    """Append readings as CSV under ``date=<d>/region=<r>/collected=<yyyyMMdd_HHmmss>/``.
+    """Append readings as CSV under ``date=<d>/region=<r>/collected=<yyyyMMdd_HHmmss>/request=<n>/``.
 
     ``readings`` carries ``collection_date`` (date), ``region`` (text),
-    ``collected_at`` (timestamp) and the nine typed reading columns. Files are
-    UTF-8 with a byte-order mark and a header row; a missing value is an empty
-    field. Appending never overwrites earlier collections.
+    ``collected_at`` (timestamp), ``fetch_id``, ``item_no`` and the nine typed
+    reading columns. A reply's readings keep their order. Files are UTF-8 with a
+    byte-order mark and a header row; a missing value is an empty field.
+    Appending never overwrites earlier collections.
     """
+    folders = ["date", "region", "collected", "request"]
     out = readings.select(
         F.date_format("collection_date", "yyyy-MM-dd").alias("date"),
         F.col("region"),
         F.date_format("collected_at", STAMP_FORMAT).alias("collected"),
+        F.col("fetch_id").alias("request"),
+        "item_no",
         F.col("station_name").alias(BOM + "stationName"),
         F.col("sido_name").alias("sidoName"),
         F.date_format("data_time", LANDING_TIME_FORMAT).alias("dataTime"),
         *[F.col(FIELD_TO_COLUMN[f]).cast("string").alias(f) for f in MEASURE_FIELDS],
     )
     (
-        out.write.mode("append")
-        .partitionBy("date", "region", "collected")
+        out.sortWithinPartitions(*folders, "item_no")
+        .drop("item_no")
+        .write.mode("append")
+        .partitionBy(*folders)
         .option("header", True)
         .option("encoding", "UTF-8")
         .options(**CSV_OPTIONS)
@@ -292,8 +311,28 @@ def write_landing(readings: DataFrame, root: str) -> None:
     )
 
 
+def _file_objects(files: DataFrame) -> DataFrame:
+    """Files read whole as objects: key (path from ``date=``), region, last_modified and content.
+
+    Paths arrive encoded as URLs, and folder names once more by the writer.
+    """
+
+    def decoded(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    path = decoded(F.col("_metadata.file_path"))
+    rel = F.regexp_extract(path, r"(date=.*)$", 1)
+    region = region_of(path)
+    return files.select(
+        F.when(rel != "", rel).otherwise(path).alias("object_key"),
+        F.when(region == NO_REGION, "").otherwise(decoded(region)).alias("region"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("last_modified"),
+        F.col("value").alias("content"),
+    )
+
+
 def read_landing_root(spark: SparkSession, root: str, date: str | None = None) -> DataFrame:
-    """Landing files under ``root`` as objects: object_key (path from ``date=``) and content.
+    """Landing files under ``root`` as objects: object_key (path from ``date=``), region and content.
 
     Each file is read whole as one row. Only names ending in '.csv' are read;
     with ``date``, only that ``date=`` folder is listed (partition pruning).
@@ -303,18 +342,12 @@ def read_landing_root(spark: SparkSession, root: str, date: str | None = None) -
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-        return spark.createDataFrame([], "object_key string, last_modified timestamp_ntz, content string")
+        return spark.createDataFrame([], "object_key string, region string, last_modified timestamp_ntz, content string")
     if "date" not in files.columns:
         files = files.withColumn("date", F.lit(None).cast("date"))
     if date is not None:
         files = files.where(F.col("date") == F.lit(date).cast("date"))
-    path = F.col("_metadata.file_path")
-    rel = F.regexp_extract(path, r"(date=.*)$", 1)
-    return files.select(
-        F.when(rel != "", rel).otherwise(path).alias("object_key"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("last_modified"),
-        F.col("value").alias("content"),
-    )
+    return _file_objects(files)
 
 
 def stream_landing_root(
@@ -329,23 +362,27 @@ def stream_landing_root(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.text(root, wholetext=True)
-    path = F.col("_metadata.file_path")
-    rel = F.regexp_extract(path, r"(date=.*)$", 1)
-    return files.select(
-        F.when(rel != "", rel).otherwise(path).alias("object_key"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("last_modified"),
-        F.col("value").alias("content"),
-    )
+    return _file_objects(files)
+
+
+def landed_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Region, collection time and request number of each reply under a landing root."""
+    key = F.col("object_key")
+    return read_landing_root(spark, root).select(
+        "region",
+        F.to_timestamp_ntz(stamp_of_key(key), F.lit(STAMP_FORMAT)).alias("collected_at"),
+        request_of(key).alias("fetch_id"),
+    ).distinct()
 
 
 def landing_readings(spark: SparkSession, root: str, date: str | None = None) -> DataFrame:
     """Typed readings read back from a landing root written by :func:`write_landing`."""
     objects = read_landing_root(spark, root, date)
-    lines = scan_csv(objects)
+    lines = scan_csv(objects, keep=["region"])
     key = F.col("object_key")
     return lines.select(
         F.to_date(date_of(key)).alias("collection_date"),
-        region_of(key).alias("region"),
+        "region",
         F.to_timestamp_ntz(stamp_of_key(key), F.lit(STAMP_FORMAT)).alias("collected_at"),
         F.col("stationName").alias("station_name"),
         F.col("sidoName").alias("sido_name"),
@@ -360,6 +397,7 @@ __all__ = [
     "csv_objects",
     "file_report",
     "has_stamp",
+    "landed_replies",
     "landing_readings",
     "lineage",
     "lines_with_lineage",

@@ -22,7 +22,8 @@ def test_top_regions_is_a_bounded_top_k(spark, sf001):
 def test_staging_dedupe_limits_each_key_on_both_sides_of_one_exchange(spark, sf001):
     plan = _plan(layers.insert_if_absent(spark, sf001))
     assert plan.count("WindowGroupLimit") == 2
-    assert plan.count("hashpartitioning(station_name") <= 2
+    assert plan.count("hashpartitioning(station_name") == 1
+    assert "Join" not in plan
     assert plan.count("raw_records.parquet") == 1
 
 
