@@ -11,7 +11,9 @@ windows mostly point to the same one (a run). Equal windows have equal seeds at
 2. Only one run of each kind whose seed also occurs in other surroundings is left. Its windows are
    ranked one by one, each by the pair of ranks of its two halves.
 
-Ranks are 64-bit hashes. Every document, window and group is treated alike.
+Ranks are 64-bit hashes. Every document and window is treated alike. Rows of a common
+passage would meet in one task, so keys that a sample of the documents shows to be frequent
+take another way to the same facts: they are counted before the shuffle and joined back.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from airstrata.llm import text as tx
@@ -34,6 +36,8 @@ AROUND_BITS = 24
 #: above these bits a tag of the text, which tells rows with the same doc_id apart.
 TAG_SHIFT = 46
 LAST = 2**63 - 1
+#: Keys with more than this share of a sample's rows are frequent: at most 1 / FREQUENT_SHARE keys.
+SAMPLED, FREQUENT_SHARE, LEAST_SEEN = 0.01, 0.002, 20
 
 
 class Items(NamedTuple):
@@ -121,6 +125,46 @@ def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def frequent(sampled: DataFrame, key: Column) -> list[int]:
+    """Keys that hold more than FREQUENT_SHARE of the sampled rows."""
+    rows = Observation()
+    counts = sampled.observe(rows, F.count("*").alias("total")).groupBy(key.alias("key")).count()
+    top = counts.where(F.col("count") >= LEAST_SEEN).orderBy(F.desc("count")).limit(int(1 / FREQUENT_SHARE)).collect()
+    return [r["key"] for r in top if r["count"] > FREQUENT_SHARE * rows.get["total"]]
+
+
+def run_facts(found: DataFrame, common: list[int]) -> DataFrame:
+    """Runs with the lowest and highest rank of their seed, and the first and number of equal runs."""
+    start = F.struct("doc", "place")
+    by_seed = F.shiftright("rank", AROUND_BITS)
+    is_common = by_seed.isin(common)
+    seeds, same = Window.partitionBy("seed"), Window.partitionBy("seed", "rank")
+    rare = (found.where(~is_common) if common else found).repartition(by_seed).withColumn("seed", by_seed)
+    rare = rare.withColumns({"low": F.min("rank").over(seeds), "high": F.max("rank").over(seeds)})
+    rare = rare.withColumns({"first": F.min(start).over(same), "members": F.count("*").over(same)})
+    if not common:
+        return rare
+    runs_of_common = found.where(is_common).withColumn("seed", by_seed)
+    kinds = runs_of_common.groupBy("seed", "rank").agg(F.min(start).alias("first"), F.count("*").alias("members"))
+    ends = kinds.groupBy("seed").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+    # `ends` has one row for each common seed.
+    return rare.unionByName(runs_of_common.join(kinds, ["seed", "rank"]).join(F.broadcast(ends), "seed"))
+
+
+def found_elsewhere(windows: DataFrame, common: list[int], earlier_only: bool) -> DataFrame:
+    """The windows whose rank another window has; with `earlier_only`, one of a smaller doc."""
+    equal = Window.partitionBy("rank")
+    is_common = F.col("rank").isin(common)
+    rare = windows.where(~is_common) if common else windows
+    rare = rare.withColumns({"least": F.min("doc").over(equal), "members": F.count("*").over(equal)})
+    if common:
+        of_common = windows.where(is_common)
+        facts = of_common.groupBy("rank").agg(F.min("doc").alias("least"), F.count("*").alias("members"))
+        # `facts` has one row for each common rank.
+        rare = rare.unionByName(of_common.join(F.broadcast(facts), "rank"))
+    return rare.where(F.col("least") < F.col("doc") if earlier_only else F.col("members") > 1)
+
+
 def with_repeats(documents: DataFrame, cut: Callable[[tx.Piece], Items], length: int, seed: int, earlier_only: bool) -> DataFrame:
     """doc_id, text and places: the windows that also start elsewhere, for every row.
 
@@ -134,12 +178,9 @@ def with_repeats(documents: DataFrame, cut: Callable[[tx.Piece], Items], length:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), F.xxhash64(text).bitwiseAND(F.lit(0xFFFF)).alias("tag"), text.alias("text")
     )
     fields = "rank long, doc long, place long"
-    by_seed = F.shiftright("rank", AROUND_BITS)
-    found = rows.mapInArrow(_find_runs(cut, length, seed), fields).repartition(by_seed).withColumn("seed", by_seed)
-    seeds = Window.partitionBy("seed")
-    same = Window.partitionBy("seed", "rank")
-    found = found.withColumns({"low": F.min("rank").over(seeds), "high": F.max("rank").over(seeds)})
-    found = found.withColumns({"first": F.min(F.struct("doc", "place")).over(same), "members": F.count("*").over(same)})
+    find = _find_runs(cut, length, seed)
+    common = frequent(rows.sample(SAMPLED, 1).mapInArrow(find, fields), F.shiftright("rank", AROUND_BITS))
+    found = run_facts(rows.mapInArrow(find, fields), common)
     settled = F.col("doc") > F.col("first.doc") if earlier_only else F.col("members") > 1
     open_run = (F.col("low") != F.col("high")) & (F.struct("doc", "place") == F.col("first"))
     tag, place = F.shiftright("place", TAG_SHIFT).alias("tag"), F.col("place").bitwiseAND(F.lit((1 << TAG_SHIFT) - 1)).alias("place")
@@ -149,10 +190,11 @@ def with_repeats(documents: DataFrame, cut: Callable[[tx.Piece], Items], length:
     lists = lists.checkpoint()
     del found
     release_shuffles(documents.sparkSession)
-    windows = rows.join(lists.where("size(open) > 0").select("doc", "tag", "open"), ["doc", "tag"]).mapInArrow(_find_windows(cut, length), fields)
-    equal = Window.partitionBy("rank")
-    other = F.min("doc").over(equal) < F.col("doc") if earlier_only else F.count("*").over(equal) > 1
-    single = windows.withColumn("other", other).where("other").select("doc", tag, place).groupBy("doc", "tag").agg(F.collect_list("place").alias("single"))
+    open_runs = lists.where("size(open) > 0").select("doc", "tag", "open")
+    split = _find_windows(cut, length)
+    common = frequent(rows.sample(SAMPLED, 1).join(open_runs, ["doc", "tag"]).mapInArrow(split, fields), F.col("rank"))
+    windows = found_elsewhere(rows.join(open_runs, ["doc", "tag"]).mapInArrow(split, fields), common, earlier_only)
+    single = windows.select("doc", tag, place).groupBy("doc", "tag").agg(F.collect_list("place").alias("single"))
     none = F.array().cast("array<long>")
     marks = lists.select("doc", "tag", "settled").join(single, ["doc", "tag"], "left")
     marks = marks.select("doc", "tag", F.concat("settled", F.coalesce("single", none)).alias("places")).where("size(places) > 0")

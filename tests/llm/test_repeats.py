@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from airstrata.llm import repeats
 from airstrata.llm.near_duplicates import near_duplicates
 from airstrata.llm.repeated_bytes import without_earlier_strings
 from airstrata.llm.repeated_passages import without_repeated_passages
@@ -33,7 +34,15 @@ def rows() -> list[tuple]:
     return [(i, t, None, None) for i, t in enumerate(texts)] + [(None, texts[4], None, None)]
 
 
-def test_repeated_passages(spark, rows):
+@pytest.fixture(params=[False, True], ids=["rare", "frequent"])
+def frequent_keys(request, monkeypatch):
+    """With "frequent", the sample is the whole table and any key seen twice may count as frequent."""
+    if request.param:
+        for name, value in {"SAMPLED": 1.0, "LEAST_SEEN": 2}.items():
+            monkeypatch.setattr(repeats, name, value)
+
+
+def test_repeated_passages(spark, rows, frequent_keys):
     size = 35
     words = [_words(t) for _, t, *_ in rows]
     seen = Counter(tuple(w[k : k + size]) for w in words for k in range(len(w) - size + 1))
@@ -45,7 +54,7 @@ def test_repeated_passages(spark, rows):
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
-def test_earlier_strings(spark, rows):
+def test_earlier_strings(spark, rows, frequent_keys):
     size = 50
     order = sorted(rows, key=lambda r: (r[0] is None, r[0]))
     texts = [(i, (t or "").encode()) for i, t, *_ in order]
