@@ -133,22 +133,28 @@ def frequent(sampled: DataFrame, key: Column) -> list[int]:
     return [r["key"] for r in top if r["count"] > FREQUENT_SHARE * rows.get["total"]]
 
 
-def run_facts(found: DataFrame, common: list[int]) -> DataFrame:
-    """Runs with the lowest and highest rank of their seed, and the first and number of equal runs."""
-    start = F.struct("doc", "place")
-    by_seed = F.shiftright("rank", AROUND_BITS)
-    is_common = by_seed.isin(common)
-    seeds, same = Window.partitionBy("seed"), Window.partitionBy("seed", "rank")
-    rare = (found.where(~is_common) if common else found).repartition(by_seed).withColumn("seed", by_seed)
-    rare = rare.withColumns({"low": F.min("rank").over(seeds), "high": F.max("rank").over(seeds)})
-    rare = rare.withColumns({"first": F.min(start).over(same), "members": F.count("*").over(same)})
-    if not common:
-        return rare
-    runs_of_common = found.where(is_common).withColumn("seed", by_seed)
-    kinds = runs_of_common.groupBy("seed", "rank").agg(F.min(start).alias("first"), F.count("*").alias("members"))
-    ends = kinds.groupBy("seed").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
-    # `ends` has one row for each common seed.
-    return rare.unionByName(runs_of_common.join(kinds, ["seed", "rank"]).join(F.broadcast(ends), "seed"))
+def run_facts(found: DataFrame, seeds: list[int], ranks: list[int]) -> DataFrame:
+    """Runs with the lowest and highest rank of their seed, and the first and number of equal runs.
+
+    `seeds` and `ranks` are the frequent ones, `seeds` with those of all `ranks`. Runs of a
+    frequent seed are dealt by their rank; those of a frequent rank stay where they are.
+    """
+    start, by_seed, rank = F.struct("doc", "place"), F.shiftright("rank", AROUND_BITS), F.col("rank")
+    deal = F.when(by_seed.isin(seeds), rank).otherwise(by_seed) if seeds else by_seed
+    near, same = Window.partitionBy("deal"), Window.partitionBy("deal", "rank")
+    runs = (found.where(~rank.isin(ranks)) if ranks else found).repartition(deal).withColumn("deal", deal)
+    runs = runs.withColumns({"low": F.min("rank").over(near), "high": F.max("rank").over(near)})
+    runs = runs.withColumns({"first": F.min(start).over(same), "members": F.count("*").over(same)}).drop("deal")
+    # The broadcast tables have one row for each frequent rank and seed.
+    if ranks:
+        frequent_runs = found.where(rank.isin(ranks))
+        facts = frequent_runs.groupBy("rank").agg(F.min(start).alias("first"), F.count("*").alias("members"))
+        runs = runs.unionByName(frequent_runs.withColumns({"low": rank, "high": rank}).join(F.broadcast(facts), "rank"))
+    if seeds:
+        ends = found.where(by_seed.isin(seeds)).groupBy(by_seed.alias("seed")).agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
+        runs = runs.withColumn("seed", by_seed).join(F.broadcast(ends), "seed", "left")
+        runs = runs.withColumns({"low": F.coalesce("least", "low"), "high": F.coalesce("most", "high")})
+    return runs
 
 
 def found_elsewhere(windows: DataFrame, common: list[int], earlier_only: bool) -> DataFrame:
@@ -179,8 +185,10 @@ def with_repeats(documents: DataFrame, cut: Callable[[tx.Piece], Items], length:
     )
     fields = "rank long, doc long, place long"
     find = _find_runs(cut, length, seed)
-    common = frequent(rows.sample(SAMPLED, 1).mapInArrow(find, fields), F.shiftright("rank", AROUND_BITS))
-    found = run_facts(rows.mapInArrow(find, fields), common)
+    sampled = rows.sample(SAMPLED, 1).mapInArrow(find, fields)
+    ranks = frequent(sampled, F.col("rank"))
+    seeds = {*frequent(sampled, F.shiftright("rank", AROUND_BITS)), *(rank >> AROUND_BITS for rank in ranks)}
+    found = run_facts(rows.mapInArrow(find, fields), sorted(seeds), ranks)
     settled = F.col("doc") > F.col("first.doc") if earlier_only else F.col("members") > 1
     open_run = (F.col("low") != F.col("high")) & (F.struct("doc", "place") == F.col("first"))
     tag, place = F.shiftright("place", TAG_SHIFT).alias("tag"), F.col("place").bitwiseAND(F.lit((1 << TAG_SHIFT) - 1)).alias("place")
