@@ -1,8 +1,11 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
-
-Test items are cut into word n-grams. The n-grams' document frequencies over the whole
-corpus tell which are rare; only those are seeds. A document that holds seeds of an item
-is aligned with that item (Smith-Waterman over words), letter case aside, so copies with changed, added or
+"""Benchmark decontamination: telling n-gram seeds, then local alignment.
+
+Test items are cut into short and long word n-grams, which are counted over the whole corpus.
+A short n-gram is a seed if it is rare, or if it mostly occurs inside a long n-gram of its
+item: then it is common because the item was copied often. Where an item has no such
+n-gram its long ones are seeds, so a copy that keeps LONG_WORDS words in a row is always met,
+however many copies there are. A document that holds seeds of an item is aligned with that
+item (Smith-Waterman over words), letter case aside, so copies with changed, added or
 dropped words score high as well, while a shared stock phrase does not.
 """
 
@@ -19,8 +22,8 @@ from pyspark.sql import functions as F
 
 from airstrata.llm import text as tx
 
-SEED_WORDS = 3
-#: An n-gram in more than this share of the documents (and in more than 20) is not a seed.
+SEED_WORDS, LONG_WORDS = 3, 5
+#: An n-gram in more than this share of the documents (and in more than 20) is not rare.
 COMMON_SHARE = 0.001
 #: Alignment scores: equal words, different words, a word missing on either side.
 MATCH, MISMATCH, GAP = 2.0, -1.0, -1.0
@@ -31,13 +34,14 @@ BLOCK_ITEMS = 100_000
 
 
 class Items(NamedTuple):
-    """A block of test items: their word hashes, and the sorted n-grams with the item and place of each."""
+    """A block of test items: their word hashes, and the sorted n-grams with the item, place and length of each."""
 
     ids: list[int]
     words: list[np.ndarray]
     gram: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    size: np.ndarray
 
 
 def _hashes(piece: tx.Piece) -> tuple[tx.Words, np.ndarray]:
@@ -56,20 +60,38 @@ _PUNCTUATION[list(b"!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~")] = 1
 
 
 def items_of(ids: list[int], texts: list[str]) -> Items:
-    words, gram, item, place = [], [], [], []
+    words, gram, item, place, size = [], [], [], [], []
     for piece in tx.pieces(pc.utf8_lower(pa.array(texts, pa.string()))):
         w, hashes = _hashes(piece)
         cut = np.searchsorted(w.row, np.arange(piece.rows() + 1))
         for a, b in zip(cut, cut[1:]):
             own = hashes[a:b]
-            found = tx.gram_hash(own, min(SEED_WORDS, max(1, len(own))))
-            gram.append(found)
-            item.append(np.full(len(found), len(words)))
-            place.append(np.arange(len(found)))
+            for n in (SEED_WORDS, LONG_WORDS):
+                found = tx.gram_hash(own, n)
+                gram.append(found)
+                item.append(np.full(len(found), len(words)))
+                place.append(np.arange(len(found)))
+                size.append(np.full(len(found), n))
             words.append(own)
-    gram, item, place = (np.concatenate([np.zeros(0, t), *x]) for x, t in ((gram, np.uint64), (item, np.int64), (place, np.int64)))
+    gram = np.concatenate([np.zeros(0, np.uint64), *gram])
+    item, place, size = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (item, place, size))
     order = np.argsort(gram, kind="stable")
-    return Items(ids, words, gram[order], item[order], place[order])
+    return Items(ids, words, gram[order], item[order], place[order], size[order])
+
+
+def seeds_of(block: Items, docs: np.ndarray, limit: float) -> np.ndarray:
+    """Which n-grams of the block are seeds, given the number of documents that hold each."""
+    extra = LONG_WORDS - SEED_WORDS
+    lengths = np.array([len(x) for x in block.words])
+    ends = np.cumsum(lengths + extra)
+    at = (ends - lengths)[block.item] + block.place  # with `extra` free places before each item
+    long = block.size == LONG_WORDS
+    around, seed = np.zeros(ends[-1] + extra), np.zeros(ends[-1] + extra, bool)
+    for k in range(extra + 1):
+        around[at[long] + k] = np.maximum(around[at[long] + k], docs[long])
+    telling = (docs <= limit) | (docs <= 2 * around[at]) | (lengths[block.item] < LONG_WORDS)
+    seed[at[~long & telling]] = True
+    return np.where(long, ~np.any([seed[at + k] for k in range(extra + 1)], axis=0), telling)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -85,13 +107,16 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-def _seeds(hashes: np.ndarray, w: tx.Words, size: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(hashes: np.ndarray, w: tx.Words, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the piece's n-grams that are among the sorted `grams`, and the n-grams."""
-    found = tx.gram_hash(hashes, size)
-    inside = w.row[: len(found)] == w.row[size - 1 : size - 1 + len(found)]
-    where = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
-    hit = np.flatnonzero(inside & (grams[where] == found))
-    return hit, found[hit]
+    hits, grams_hit = [], []
+    for size in (SEED_WORDS, LONG_WORDS):
+        found = tx.gram_hash(hashes, size)
+        inside = w.row[: len(found)] == w.row[size - 1 : size - 1 + len(found)]
+        where = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
+        hits.append(np.flatnonzero(inside & (grams[where] == found)))
+        grams_hit.append(found[hits[-1]])
+    return np.concatenate(hits), np.concatenate(grams_hit)
 
 
 def _frequencies(shared):
@@ -101,7 +126,7 @@ def _frequencies(shared):
         for b in batches:
             for piece in tx.pieces(pc.utf8_lower(b.column(1))):
                 w, hashes = _hashes(piece)
-                hit, found = _seeds(hashes, w, SEED_WORDS, grams)
+                hit, found = _seeds(hashes, w, grams)
                 each = np.unique(w.row[hit] * len(grams) + np.searchsorted(grams, found))
                 total += np.bincount(each % len(grams), minlength=len(grams))
         some = total > 0
@@ -110,16 +135,15 @@ def _frequencies(shared):
     return run
 
 
-def _search(shared, common, least: float):
+def _search(shared, seeds, least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: Items = shared.value
-        rare = ~np.isin(block.gram, common.value)
-        gram, item, place = block.gram[rare], block.item[rare], block.place[rare]
+        gram, item, place = (x[seeds.value] for x in (block.gram, block.item, block.place))
         for b in batches:
             out: list[tuple] = []
             for piece in tx.pieces(pc.utf8_lower(b.column(1))) if len(gram) else ():
                 w, hashes = _hashes(piece)
-                hit, found = _seeds(hashes, w, SEED_WORDS, gram)
+                hit, found = _seeds(hashes, w, gram)
                 first, last = np.searchsorted(gram, found), np.searchsorted(gram, found, "right")
                 entry, owner = tx.spans(first, last)
                 row, begin = w.row[hit[owner]], hit[owner] - place[entry]
@@ -135,6 +159,8 @@ def _search(shared, common, least: float):
                     own, size = block.words[which[a]], int(sizes[a])
                     left = max(int(bounds[row[a]]), int(begin[a]) - size // 2)
                     right = min(int(bounds[row[a] + 1]), int(begin[z]) + 2 * size)
+                    if np.isin(own, hashes[left:right]).sum() < least * size:
+                        continue  # too few equal words for any alignment to reach the score
                     score, end = align(own, hashes[left:right])
                     key = (piece.first + int(row[a]), int(which[a]))
                     best[key] = max(best.get(key, (0.0, 0)), (score / (MATCH * size), left + end - int(bounds[row[a]])))
@@ -173,9 +199,11 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least_score: float
             continue
         shared = spark.sparkContext.broadcast(block)
         counts = texts.mapInArrow(_frequencies(shared), "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs"))
-        common = counts.where(F.col("docs") > max(20, COMMON_SHARE * total)).select("gram").collect()
-        grams = spark.sparkContext.broadcast(np.array([r.gram for r in common], np.int64).view(np.uint64))
-        found = found.union(texts.mapInArrow(_search(shared, grams, least_score), found.schema))
+        limit = max(20, COMMON_SHARE * total)
+        common = {r.gram: r.docs for r in counts.where(F.col("docs") > limit / 2).collect()}
+        docs = np.array([common.get(gram, 0) for gram in block.gram.view(np.int64).tolist()])
+        seeds = spark.sparkContext.broadcast(seeds_of(block, docs, limit))
+        found = found.union(texts.mapInArrow(_search(shared, seeds, least_score), found.schema))
     return found
 
 

@@ -86,6 +86,19 @@ def test_contamination_finds_copies_and_edits(spark):
     assert decontaminate.contaminated(documents, benchmark.limit(0)).collect() == []
 
 
+def test_contamination_finds_items_copied_often(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    item, half, stock = ([word() for _ in range(30)] for _ in range(3))
+    filler = lambda: [word() for _ in range(50)]
+    texts = [filler() + item + filler() for _ in range(40)] + [[x if k % 4 else word() for k, x in enumerate(item)]]
+    texts += [filler() + half[:18] for _ in range(40)] + [stock[:4] + filler() for _ in range(40)] + [stock]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((item, half, stock))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(documents, benchmark).collect()}
+    assert got == {*((i, 0) for i in range(41)), *((i, 1) for i in range(41, 81)), (121, 2)}
+
+
 def test_language_model_base_and_order(spark):
     texts = ["the cat sat", "The dog sat", "the cat ran", None, "", "zyx wvu"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
