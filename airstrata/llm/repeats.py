@@ -5,8 +5,8 @@ window costs many times the corpus in shuffled rows, so ranks start at sampled p
 each window points to the smallest hashed `seed`-item prefix inside it, and neighbouring
 windows mostly point to the same one (a run). Equal windows have equal seeds at equal places.
 
-1. Runs are sorted by the rank of their seed, then by the rank of all items that the run's
-   windows cover. A run whose seed is unique cannot repeat and is dropped. A run that equals
+1. Runs are sorted by the hash of their seed, then by their rank: the hash of all items that
+   the run's windows cover. A run whose seed is unique cannot repeat and is dropped. A run that equals
    another run as a whole is settled.
 2. Only one run of each kind whose seed also occurs in other surroundings is left. Its windows are
    ranked one by one, each by the pair of ranks of its two halves.
@@ -23,15 +23,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from airstrata.llm import text as tx
 from airstrata.llm.graph import release_shuffles
 from airstrata.session import checkpoint_root
 
-#: Bits of a run's rank that come from its surroundings; the others come from its seed.
-AROUND_BITS = 24
 #: A place holds, from its lowest bit, the number of windows (8 bits), the first window, and
 #: above these bits a tag of the text, which tells rows with the same doc_id apart.
 TAG_SHIFT = 46
@@ -57,11 +55,11 @@ def word_items(piece: tx.Piece) -> Items:
     return Items(tx.prefix_sums(hashes), np.searchsorted(w.row, np.arange(piece.rows() + 1)))
 
 
-def runs(items: Items, length: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first window, number of windows and rank of each run of windows with the same seed."""
+def runs(items: Items, length: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first window, number of windows, seed and rank of each run of windows with the same seed."""
     count = len(items.sums) - length
     if count <= 0:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     grams = tx.range_hash(items.sums, slice(0, len(items.sums) - seed), slice(seed, None))
     least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
     width, span = length - seed + 1, 1
@@ -80,19 +78,18 @@ def runs(items: Items, length: int, seed: int) -> tuple[np.ndarray, np.ndarray,
     first = np.flatnonzero(new)
     row = np.searchsorted(items.bounds, first, "right") - 1
     many = np.minimum(np.r_[first[1:], count], ends[row]) - first
-    around = tx.range_hash(items.sums, first, first + many + length - 1)
-    bits = np.uint64(AROUND_BITS)
-    return row, first - starts[row], many, (grams[at[first]] >> bits << bits) | (around >> (np.uint64(64) - bits))
+    return row, first - starts[row], many, grams[at[first]], tx.range_hash(items.sums, first, first + many + length - 1)
 
 
 def _find_runs(cut: Callable[[tx.Piece], Items], length: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for piece in tx.pieces(b.column(2)):
-                row, first, many, rank = runs(cut(piece), length, seed)
+                row, first, many, start, rank = runs(cut(piece), length, seed)
                 own = pa.array(row + piece.first)
                 tag = b.column(1).to_numpy()[row + piece.first] << TAG_SHIFT
-                yield pa.RecordBatch.from_arrays([pa.array(rank.view(np.int64)), b.column(0).take(own), pa.array(tag | first << 8 | many)], names=["rank", "doc", "place"])
+                hashes = [pa.array(x.view(np.int64)) for x in (start, rank)]
+                yield pa.RecordBatch.from_arrays([*hashes, b.column(0).take(own), pa.array(tag | first << 8 | many)], names=["seed", "rank", "doc", "place"])
 
     return run
 
@@ -125,12 +122,12 @@ def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def frequent(sampled: DataFrame, key: Column) -> list[int]:
-    """Keys that hold more than FREQUENT_SHARE of the sampled rows."""
+def frequent(sampled: DataFrame, *key: str) -> list[tuple[int, ...]]:
+    """Values of the key columns that hold more than FREQUENT_SHARE of the sampled rows."""
     rows = Observation()
-    counts = sampled.observe(rows, F.count("*").alias("total")).groupBy(key.alias("key")).count()
+    counts = sampled.observe(rows, F.count("*").alias("total")).groupBy(*key).count()
     top = counts.where(F.col("count") >= LEAST_SEEN).orderBy(F.desc("count")).limit(int(1 / FREQUENT_SHARE)).collect()
-    return [r["key"] for r in top if r["count"] > FREQUENT_SHARE * rows.get["total"]]
+    return [tuple(r[k] for k in key) for r in top if r["count"] > FREQUENT_SHARE * rows.get["total"]]
 
 
 def run_facts(found: DataFrame, seeds: list[int], ranks: list[int]) -> DataFrame:
@@ -139,7 +136,7 @@ def run_facts(found: DataFrame, seeds: list[int], ranks: list[int]) -> DataFrame
     `seeds` and `ranks` are the frequent ones, `seeds` with those of all `ranks`. Runs of a
     frequent seed are dealt by their rank; those of a frequent rank stay where they are.
     """
-    start, by_seed, rank = F.struct("doc", "place"), F.shiftright("rank", AROUND_BITS), F.col("rank")
+    start, by_seed, rank = F.struct("doc", "place"), F.col("seed"), F.col("rank")
     deal = F.when(by_seed.isin(seeds), rank).otherwise(by_seed) if seeds else by_seed
     near, same = Window.partitionBy("deal"), Window.partitionBy("deal", "rank")
     runs = (found.where(~rank.isin(ranks)) if ranks else found).repartition(deal).withColumn("deal", deal)
@@ -151,8 +148,8 @@ def run_facts(found: DataFrame, seeds: list[int], ranks: list[int]) -> DataFrame
         facts = frequent_runs.groupBy("rank").agg(F.min(start).alias("first"), F.count("*").alias("members"))
         runs = runs.unionByName(frequent_runs.withColumns({"low": rank, "high": rank}).join(F.broadcast(facts), "rank"))
     if seeds:
-        ends = found.where(by_seed.isin(seeds)).groupBy(by_seed.alias("seed")).agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
-        runs = runs.withColumn("seed", by_seed).join(F.broadcast(ends), "seed", "left")
+        ends = found.where(by_seed.isin(seeds)).groupBy("seed").agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
+        runs = runs.join(F.broadcast(ends), "seed", "left")
         runs = runs.withColumns({"low": F.coalesce("least", "low"), "high": F.coalesce("most", "high")})
     return runs
 
@@ -184,11 +181,11 @@ def with_repeats(documents: DataFrame, cut: Callable[[tx.Piece], Items], length:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), F.xxhash64(text).bitwiseAND(F.lit(0xFFFF)).alias("tag"), text.alias("text")
     )
     fields = "rank long, doc long, place long"
-    find = _find_runs(cut, length, seed)
-    sampled = rows.sample(SAMPLED, 1).mapInArrow(find, fields)
-    ranks = frequent(sampled, F.col("rank"))
-    seeds = {*frequent(sampled, F.shiftright("rank", AROUND_BITS)), *(rank >> AROUND_BITS for rank in ranks)}
-    found = run_facts(rows.mapInArrow(find, fields), sorted(seeds), ranks)
+    find, run_fields = _find_runs(cut, length, seed), f"seed long, {fields}"
+    sampled = rows.sample(SAMPLED, 1).mapInArrow(find, run_fields)
+    ranks = frequent(sampled, "rank", "seed")
+    seeds = {*(own for own, in frequent(sampled, "seed")), *(own for _, own in ranks)}
+    found = run_facts(rows.mapInArrow(find, run_fields), sorted(seeds), [rank for rank, _ in ranks])
     settled = F.col("doc") > F.col("first.doc") if earlier_only else F.col("members") > 1
     open_run = (F.col("low") != F.col("high")) & (F.struct("doc", "place") == F.col("first"))
     tag, place = F.shiftright("place", TAG_SHIFT).alias("tag"), F.col("place").bitwiseAND(F.lit((1 << TAG_SHIFT) - 1)).alias("place")
@@ -200,8 +197,8 @@ def with_repeats(documents: DataFrame, cut: Callable[[tx.Piece], Items], length:
     release_shuffles(documents.sparkSession)
     open_runs = lists.where("size(open) > 0").select("doc", "tag", "open")
     split = _find_windows(cut, length)
-    common = frequent(rows.sample(SAMPLED, 1).join(open_runs, ["doc", "tag"]).mapInArrow(split, fields), F.col("rank"))
-    windows = found_elsewhere(rows.join(open_runs, ["doc", "tag"]).mapInArrow(split, fields), common, earlier_only)
+    common = frequent(rows.sample(SAMPLED, 1).join(open_runs, ["doc", "tag"]).mapInArrow(split, fields), "rank")
+    windows = found_elsewhere(rows.join(open_runs, ["doc", "tag"]).mapInArrow(split, fields), [rank for rank, in common], earlier_only)
     single = windows.select("doc", tag, place).groupBy("doc", "tag").agg(F.collect_list("place").alias("single"))
     none = F.array().cast("array<long>")
     marks = lists.select("doc", "tag", "settled").join(single, ["doc", "tag"], "left")

@@ -71,6 +71,13 @@ def test_earlier_strings(spark, rows, frequent_keys):
     assert sorted(((*r[:4], hashlib.sha256(r.kept).hexdigest()) for r in got), key=str) == sorted(want, key=str)
 
 
+def test_different_texts_behind_one_header_stay(spark):
+    rng = random.Random(4)
+    rows = [(i, "All the news of the day, for every reader" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=40))) for i in range(40_000)]
+    got = without_earlier_strings(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.where("n_removed > 0").count() == 0
+
+
 def test_near_duplicates(spark, rows):
     sets = {}
     for i, text, *_ in rows:
