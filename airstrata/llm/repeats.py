@@ -8,8 +8,9 @@ windows mostly point to the same one (a run). Equal windows have equal seeds at
 1. Runs are sorted by the hash of their seed, then by their rank: the hash of all items that
    the run's windows cover. A run whose seed is unique cannot repeat and is dropped. A run that equals
    another run as a whole is settled.
-2. Only one run of each kind whose seed also occurs in other surroundings is left. Its windows are
-   ranked one by one, each by the pair of ranks of its two halves.
+2. Only one run of each kind whose seed also occurs in other surroundings is left, or all of them in
+   the first document when only earlier documents count. Its windows are ranked one by one, each by
+   the pair of ranks of its two halves.
 
 Ranks are 64-bit hashes. Every document and window is treated alike. Rows of a common
 passage would meet in one task, so keys that a sample of the documents shows to be frequent
@@ -187,7 +188,8 @@ def with_repeats(documents: DataFrame, cut: Callable[[tx.Piece], Items], length:
     seeds = {*(own for own, in frequent(sampled, "seed")), *(own for _, own in ranks)}
     found = run_facts(rows.mapInArrow(find, run_fields), sorted(seeds), [rank for rank, _ in ranks])
     settled = F.col("doc") > F.col("first.doc") if earlier_only else F.col("members") > 1
-    open_run = (F.col("low") != F.col("high")) & (F.struct("doc", "place") == F.col("first"))
+    is_first = F.col("doc") == F.col("first.doc") if earlier_only else F.struct("doc", "place") == F.col("first")
+    open_run = (F.col("low") != F.col("high")) & is_first
     tag, place = F.shiftright("place", TAG_SHIFT).alias("tag"), F.col("place").bitwiseAND(F.lit((1 << TAG_SHIFT) - 1)).alias("place")
     lists = found.select("doc", tag, place, settled.alias("settled"), open_run.alias("open")).where("settled or open").groupBy("doc", "tag").agg(
         F.collect_list(F.when(F.col("settled"), F.col("place"))).alias("settled"), F.collect_list(F.when(F.col("open"), F.col("place"))).alias("open")

@@ -29,6 +29,8 @@ def rows() -> list[tuple]:
     texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(1, 300))) for _ in range(40)]
     texts += [f"{texts[i]} {passage}\n{texts[i + 1]}" for i in range(10)] + [texts[3], texts[3], "ha " * 80, "x" * 200, passage]
     texts += [None, "", " \t\n", "one", "one two", "ONE two"]
+    long = " ".join(rng.choices(vocabulary, k=120))
+    texts += [long[100:317], f"{long} {texts[5]} {long}"]  # the second holds twice what the first holds in part
     changed = texts[20].split()
     texts += [" ".join([*changed[:5], "new", *changed[6:]])]
     return [(i, t, None, None) for i, t in enumerate(texts)] + [(None, texts[4], None, None)]
