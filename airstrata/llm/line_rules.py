@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A line is common when more documents of its host hold it than both limits say.
-MOST_DOCUMENTS, MOST_SHARE = 20, 0.01
+#: A line is common when more distinct documents of its host hold it, however large the host is.
+MOST_DOCUMENTS = 20
 #: A document is depleted when common lines hold more than this share of its words.
 MOST_REMOVED = 0.5
 WINDOW = 5
@@ -74,9 +74,7 @@ def common_lines(documents: DataFrame, host: str = "source") -> DataFrame:
     lines = rows.select("row_key", "host", "text_id", F.explode(_lines(F.col("text"))).alias("line")).select(
         "row_key", "host", "text_id", _hashed(F.col("line")).alias("line"), F.size(_words(F.col("line"))).alias("words")
     )
-    sizes = rows.groupBy("host").agg(F.count_distinct("text_id").alias("texts"))
-    often = lines.groupBy("host", "line").agg(F.count_distinct("text_id").alias("docs")).where(F.col("docs") > MOST_DOCUMENTS)
-    often = often.join(sizes, "host").where(F.col("docs") > MOST_SHARE * F.col("texts")).select("host", "line")
+    often = lines.groupBy("host", "line").agg(F.count_distinct("text_id").alias("docs")).where(F.col("docs") > MOST_DOCUMENTS).select("host", "line")
     copies = rows.groupBy("row_key").agg(F.count("*").alias("rows"))
     found = lines.join(often, ["host", "line"]).groupBy("row_key").agg(F.collect_set("line").alias("common"), F.sum("words").alias("n_removed"))
     return found.join(copies, "row_key").select("row_key", "common", (F.col("n_removed") / F.col("rows")).cast("long").alias("n_removed"))

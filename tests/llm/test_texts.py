@@ -122,6 +122,13 @@ def test_line_rules(spark):
     assert got[103].kept and got[103].n_removed_words == 0
 
 
+def test_common_lines_of_a_large_host(spark):
+    menu = "home news about contact imprint terms"
+    rows = [(i, f"{menu}\n{chr(97 + i % 26) * (i + 1)} own" if i < 30 else f"{chr(97 + i % 26) * (i % 99 + 1)} {chr(97 + i // 99)} text", "a") for i in range(4000)]
+    got = line_rules.common_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert [r.n_removed for r in got] == [6] * 30
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.net/en/1", "http://example.net/fr/1", "http://x.org/fr/?a=1", "https://EXAMPLE.com/de/", "http://notnet/x", "http://net", None, "nothing", "http://b.net/#x"]
     rows = spark.createDataFrame([(i, u, "k") for i, u in enumerate(urls)], "page_id long, url string, prediction string")
