@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import isqrt
@@ -25,13 +26,15 @@ KEY_SETTING = "spark.airstrata.pseudonymKey"
 ROUNDS = 8
 
 _NUMBER = re.compile(
-    r"""(?<![\w.+-])(?:
+    r"""(?:(?<![\w.+-])|(?=\())(?:
       (?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)
     | (?P<phone>\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5})
     | (?P<date>(?:19|20)\d\d-\d\d-\d\d | \d\d[./]\d\d[./](?:19|20)\d\d)
     | (?P<ssn>\d{3}-\d\d-\d{4})
     | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})
+    | (?P<national>(?:1[ .-])?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4})
     | (?P<card>\d(?:[ -]?\d){12,18})
+    | (?P<trunk>(?:\(0\d{1,4}\)[ ]?|0\d{1,4}[ ./-])\d{2,8}(?:[ .-]\d{2,4}){0,3})
     )(?![\w-]|\.\d)""",
     re.X,
 )
@@ -39,9 +42,17 @@ _TOKEN = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0
 _EMAIL = re.compile(r"(?<![\w.%+-])([\w.%+-]{1,64})(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})")
 _DIGIT = re.compile(r"\d")
 
+#: Area and exchange codes of North American numbers: no 0 or 1 in front, no service codes such as 911.
+EXCHANGES = [n for n in range(200, 1000) if n % 100 != 11]
+AREAS = [n for n in EXCHANGES if n // 10 % 10 != 9]
+
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), dt.date(2100, 1, 1).toordinal() - dt.date(1900, 1, 1).toordinal()
 
 
+#: Days that only month-day-year can mean when written with two-digit months and days.
+LATE_DAYS = [day for day in range(DAYS) if dt.date.fromordinal(FIRST_DAY + day).day > 12]
+
+
 def permute(value: int, size: int, key: bytes, kind: str, undo: bool = False) -> int:
     """A keyed permutation of range(size); `kind` separates formats of equal size.
 
@@ -108,13 +119,41 @@ def _phone(value: str, swap: Callable[[int, int], int]) -> str:
     return country + _refill(value[len(country) :], str(swap(int(rest), 10 ** len(rest))).zfill(len(rest)))
 
 
-def _date(value: str, swap: Callable[[int, int], int]) -> str:
-    form = "%Y-%m-%d" if value[4] == "-" else f"%d{value[2]}%m{value[5]}%Y"
-    try:
-        day = dt.datetime.strptime(value, form).date().toordinal() - FIRST_DAY
-    except ValueError:
+def _national(value: str, swap: Callable[[int, int], int]) -> str:
+    """A North American number without its country's +1."""
+    digits = re.sub(r"\D", "", value)
+    area, exchange, line = int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:])
+    if area not in AREAS or exchange not in EXCHANGES:
+        return value
+    place = (AREAS.index(area) * len(EXCHANGES) + EXCHANGES.index(exchange)) * 10**4 + line
+    place, line = divmod(swap(place, len(AREAS) * len(EXCHANGES) * 10**4), 10**4)
+    area, exchange = divmod(place, len(EXCHANGES))
+    return _refill(value, f"{digits[:-10]}{AREAS[area]}{EXCHANGES[exchange]}{line:04}")
+
+
+def _trunk(value: str, swap: Callable[[int, int], int]) -> str:
+    """A number with the trunk prefix 0, as dialled within most other countries."""
+    digits = re.sub(r"\D", "", value)
+    least = 10 ** (len(digits) - 2)
+    if not 10 <= len(digits) <= 12 or int(digits[1:]) < least:
         return value
-    return dt.date.fromordinal(FIRST_DAY + swap(day, DAYS)).strftime(form)
+    return _refill(value, f"0{least + swap(int(digits[1:]) - least, 9 * least)}")
+
+
+def _date(value: str, swap: Callable[[int, int], int]) -> str:
+    """Day-month-year where that is a date, else month-day-year; either stays what it is."""
+    forms = ["%Y-%m-%d"] if value[4] == "-" else [f"%d{value[2]}%m{value[5]}%Y", f"%m{value[2]}%d{value[5]}%Y"]
+    for form in forms:
+        try:
+            day = dt.datetime.strptime(value, form).date().toordinal() - FIRST_DAY
+        except ValueError:
+            continue
+        if form == forms[0]:
+            day = swap(day, DAYS)
+        else:
+            day = LATE_DAYS[swap(bisect_left(LATE_DAYS, day), len(LATE_DAYS))]
+        return dt.date.fromordinal(FIRST_DAY + day).strftime(form)
+    return value
 
 
 def _ssn(value: str, swap: Callable[[int, int], int]) -> str:
@@ -156,7 +195,7 @@ def _name(value: str, swap: Callable[[int, int], int]) -> str:
     return "".join(reversed(out))
 
 
-_KINDS = {"card": _card, "iban": _iban, "phone": _phone, "date": _date, "ssn": _ssn, "ip": _ip, "token": _token, "name": _name}
+_KINDS = {"card": _card, "iban": _iban, "phone": _phone, "national": _national, "trunk": _trunk, "date": _date, "ssn": _ssn, "ip": _ip, "token": _token, "name": _name}
 
 
 def pseudonymizer(key: bytes, undo: bool = False) -> Callable[[str], tuple[str, int]]:

@@ -35,7 +35,9 @@ def test_unigram_states_find_the_best_sum():
 PERSONAL = [
     "card 4539 1488 0343 6467.", "not a card: 4539148803436468", "call +1 (415) 555-0132 now", "born 1984-02-29 or 31.12.1999, not 2023-02-30",
     "host 10.200.3.4, version 1.2.3.400", "ssn 665-01-0001 and 667-99-9999", "GB82 WEST 1234 5698 7654 32", "mail Jo.Doe7@example.org", "key " + "0af9" * 10,
+    "born 12/25/1980", "or 02.29.1984", "(555) 234-5678", "tel.(555)234-5678 24 hours", "1-555-234-5678", "555.234.5678, ask", "020 7946 0958", "(0171) 1234567", "01 23 45 67 89",
 ]
+NOT_PERSONAL = ["02/30/1980", "13/13/1980", "(155) 234-5678", "555-911-5678", "(555) 034-5678", "000 1234 5678", "01 02 03"]
 
 
 def test_pseudonyms_keep_format_link_and_undo(spark):
@@ -53,6 +55,16 @@ def test_pseudonyms_keep_format_link_and_undo(spark):
     assert back == {r.doc_id: r.text for r in rows.collect()}
 
 
+def test_pseudonyms_of_national_dates_and_phones():
+    change, undo = pseudonyms.pseudonymizer(b"key"), pseudonyms.pseudonymizer(b"key", undo=True)
+    assert [change(x) for x in NOT_PERSONAL] == [(x, 0) for x in NOT_PERSONAL]
+    for i in range(2000):
+        for text in (f"{i % 12 + 1:02}/{i % 16 + 13}/{1900 + i % 200}", f"({200 + i % 11}) 555-{i:04}", f"0171 {i:07}", f"4539 1488 {i:04} 646{pseudonyms.luhn(f'45391488{i:04}646')}"):
+            new, count = change(text)
+            assert undo(new)[0] == text and count == (new != text)
+    assert change("(555) 234-5678")[0][1:4] == change("555-234-5678")[0][:3]
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 100, 1000])
 def test_permutation_is_one_to_one(size):
     images = [pseudonyms.permute(i, size, b"k", "x") for i in range(size)]
