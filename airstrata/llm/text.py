@@ -123,3 +123,17 @@ def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     sizes = ends - starts
     owner = np.repeat(np.arange(len(starts)), sizes)
     return np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[owner], owner
+
+
+def joined_words(piece: Piece, found: Words, keep: np.ndarray) -> pa.Array:
+    """Each row's kept words, joined by one space; rows without any get an empty text."""
+    kept = np.flatnonzero(keep)
+    start, size, row = found.start[kept], (found.end - found.start)[kept], found.row[kept]
+    followed = np.r_[row[1:] == row[:-1], False] if len(kept) else np.zeros(0, bool)
+    size = size + followed
+    places, _ = spans(start, start + size)
+    out = piece.data[places] if len(places) else np.zeros(0, np.uint8)
+    out[np.cumsum(size)[followed] - 1] = 0x20
+    sizes = np.bincount(row, size, piece.rows()).astype(np.int64)
+    offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
+    return pa.StringArray.from_buffers(piece.rows(), pa.py_buffer(offsets), pa.py_buffer(out))
