@@ -44,8 +44,8 @@ def stamp_of_key(key: Column) -> Column:
     return F.when(folder != "", folder).otherwise(stamp_text(file_name_of(key)))
 
 
-def collected_at_from_name(file_name: Column, stamp: Column | None = None) -> Column:
-    """Collection time from the name's yyyyMMdd_HHmmss stamp; a malformed stamp raises.
+def collected_at_from_name(file_name: Column, stamp: Column | None = None, strict: bool = True) -> Column:
+    """Collection time from the name's yyyyMMdd_HHmmss stamp; a malformed stamp raises, or is NULL if not ``strict``.
 
     ``stamp`` overrides the text taken from the name (see :func:`stamp_of_key`).
     """
@@ -62,6 +62,8 @@ def collected_at_from_name(file_name: Column, stamp: Column | None = None) -> Co
             F.substring(stamp, 14, 2).cast("int"),
         ),
     )
+    if not strict:
+        return F.when(parsed.isNotNull(), ntz)
     return (
         F.when(parsed.isNotNull(), ntz)
         .otherwise(F.raise_error(F.concat(F.lit("no collection stamp in file name: "), file_name)))

@@ -24,7 +24,7 @@ from airstrata.jobs.common import (
 )
 from airstrata.operators import analysis, mart, staging
 from airstrata.operators.ids import assign_ids, max_id
-from airstrata.plans import incremental, load, runs
+from airstrata.plans import incremental, load, repairs, runs
 from airstrata.session import new_work_dir
 from airstrata.sources import feed
 from airstrata.sources.landing import lines_with_lineage
@@ -33,6 +33,8 @@ from airstrata.spec import READING_COLUMNS
 CANDIDATES = ["raw_id", *READING_COLUMNS]
 # Cut-off between kept state and increment for the incremental refresh.
 DEFAULT_CUTOFF = dt.datetime(2025, 12, 1, 0, 0, 0)
+# Time of the earlier refresh that the mart is read as of.
+DEFAULT_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
 
 
 def _raw(spark, tables_dir):
@@ -142,7 +144,30 @@ def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage all raw rows, then correct staged readings by later values; returns the changed readings."""
     store = work_store(spark, tables_dir, "corrections")
     load.raw_to_staging(store, DEFAULT_RUN_TIME)
-    return load.apply_corrections(store, DEFAULT_RUN_TIME)
+    return repairs.apply_corrections(store, DEFAULT_RUN_TIME)
+
+
+def withdraw_collection_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the latest collection date back out of staging rebuilt from raw; returns the readings it had supplied."""
+    store = work_store(spark, tables_dir, "withdraw")
+    repairs.rebuild_staging(store, DEFAULT_RUN_TIME)
+    latest = _raw(spark, tables_dir).agg(F.to_date(F.max("collected_at")).alias("d")).first()["d"]
+    return repairs.withdraw_collection_date(store, latest, DEFAULT_RUN_TIME)
+
+
+def merge_station_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge readings of staging rebuilt from raw that differ only in spelling; returns those renamed or removed."""
+    store = work_store(spark, tables_dir, "spellings")
+    repairs.rebuild_staging(store, DEFAULT_RUN_TIME)
+    return repairs.merge_station_spellings(store, DEFAULT_RUN_TIME)
+
+
+def mart_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart as a refresh in the middle of the year left it, read after a later refresh."""
+    store = work_store(spark, tables_dir, "as_of")
+    load.staging_to_mart(store, DEFAULT_AS_OF, staged_until=DEFAULT_AS_OF)
+    load.staging_to_mart(store, DEFAULT_RUN_TIME)
+    return store.read_mart(DEFAULT_AS_OF)
 
 
 def layered_load_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +219,7 @@ def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     new_state, new_mart = incremental.refresh(state, increment, store.read_mart(), DEFAULT_RUN_TIME)
     new_state.write.parquet(f"{store.root}/state/1")
     store.report_without_region(s, DEFAULT_RUN_TIME)
-    store.replace_mart(new_mart)
+    store.replace_mart(new_mart, DEFAULT_RUN_TIME)
     return store.read_mart()
 
 

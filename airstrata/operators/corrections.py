@@ -33,3 +33,10 @@ def corrected(staged: DataFrame, raw: DataFrame) -> DataFrame:
         changed = changed | ~F.equal_null(new[m], F.col(m))
     whole = joined.select(*[new.get(c, F.col(c)).alias(c) for c in staged.columns], changed.alias("corrected"))
     return whole.unionByName(staged.where(~complete_key()).withColumn("corrected", F.lit(False)))
+
+
+def first_values(raw: DataFrame, keyed: DataFrame) -> DataFrame:
+    """new_raw_id and the measures of the earliest raw row for each complete key found in ``keyed``."""
+    typed = extract_payload(raw).where(complete_key()).join(keyed.select(*KEY).distinct(), list(KEY), "left_semi")
+    first = typed.groupBy(*KEY).agg(F.min_by(F.struct("raw_id", *MEASURES), "raw_id").alias("_first"))
+    return first.select(*KEY, F.col("_first.raw_id").alias("new_raw_id"), *[F.col(f"_first.{m}").alias(m) for m in MEASURES])

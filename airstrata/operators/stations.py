@@ -82,6 +82,27 @@ def station_directory(typed: DataFrame) -> DataFrame:
     )
 
 
+def merged_spellings(staged: DataFrame) -> DataFrame:
+    """The staged readings to rename or remove so that every station has one spelling.
+
+    Readings whose complete keys agree once names are clean are one reading: the one with the lowest
+    id stays, under the clean name. Columns: id, raw_id, station_name (as staged), clean_name,
+    sido_name, data_time, and the kept reading's kept_id and kept_raw_id.
+    """
+    names = staged.select("station_name").where("station_name IS NOT NULL").distinct()
+    named = staged.join(names.withColumn("clean_name", clean_name(F.col("station_name"))), "station_name", "left")
+    key = ["clean_name", REGION, "data_time"]
+    whole = F.lit(True)
+    for part in key:
+        whole = whole & F.col(part).isNotNull()
+    alike = Window.partitionBy(*key, F.when(~whole, F.col("id")))
+    rows = named.withColumn("_kept", F.min(F.struct("id", "raw_id")).over(alike))
+    changed = (F.col("id") != F.col("_kept.id")) | (F.col("station_name") != F.col("clean_name"))
+    return rows.where(changed).select(
+        "id", "raw_id", "station_name", *key, F.col("_kept.id").alias("kept_id"), F.col("_kept.raw_id").alias("kept_raw_id")
+    )
+
+
 def layer_reconciliation(typed: DataFrame, staged: DataFrame, mart: DataFrame) -> DataFrame:
     """Per region, how many readings reached raw, staging and the mart.
 

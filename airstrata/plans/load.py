@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from airstrata.functions import pack_payload
 from airstrata.functions.timestamps import ntz_literal
-from airstrata.operators.corrections import corrected
 from airstrata.operators.ids import assign_ids
 from airstrata.operators.mart import MartKeyError, mart_key_violations, region_summary, upsert
 from airstrata.operators.staging import (
@@ -35,8 +34,8 @@ from airstrata.operators.staging import (
     stored_keys_near,
 )
 from airstrata.plans.store import RAW_PARTITION, LayerStore, month_of
-from airstrata.sources.landing import file_report, has_stamp, lineage, lines_with_lineage, select_date
-from airstrata.spec import FIELD_TO_COLUMN, MEASURE_FIELDS, READING_COLUMNS, REGION
+from airstrata.sources.landing import csv_objects, file_report, has_stamp, lineage, lines_with_lineage, select_date
+from airstrata.spec import FIELD_TO_COLUMN, MEASURE_FIELDS, REGION
 
 ARRIVAL_ORDER = ["collected_at", "file_name", "line_no", "object_key"]
 LINEAGE = ["file_name", "region", "collected_at"]
@@ -52,8 +51,8 @@ def _stop(stop_at: str | None, point: str) -> None:
 
 
 def new_landing_files(objects: DataFrame, raw: DataFrame, date: str | None, replay: bool = False):
-    """The date's (or all dates') CSV objects, minus files already in raw unless replaying."""
-    files = select_date(objects, date)
+    """The date's CSV objects (None: all, with or without a date), minus files already in raw unless replaying."""
+    files = csv_objects(objects) if date is None else select_date(objects, date)
     if replay:
         return files
     keyed = lineage(files).checkpoint()
@@ -181,14 +180,16 @@ def raw_to_staging(
 
 
 def staging_to_mart(
-    store: LayerStore, run_time: dt.datetime, stop_at: str | None = None
+    store: LayerStore, run_time: dt.datetime, stop_at: str | None = None, staged_until: dt.datetime | None = None
 ) -> DataFrame:
-    """Summarise all of staging per region and upsert it into the mart.
+    """Summarise all of staging (or what was staged up to a time) per region and upsert it into the mart.
 
     Staged readings with a NULL region enter no summary; the store lists their
     ids. The new mart replaces the old one as a whole.
     """
     staged = store.read_staging()
+    if staged_until is not None:
+        staged = staged.where(F.col("created_at") <= ntz_literal(staged_until))
     summary = region_summary(staged).checkpoint()
     if summary.where(F.col(REGION).isNull()).count():
         store.report_without_region(staged, run_time)
@@ -199,22 +200,10 @@ def staging_to_mart(
         new_mart = new_mart.withColumn(
             "record_count", F.raise_error(F.lit("load stopped inside the mart write")).cast("bigint")
         )
-    store.replace_mart(new_mart)
+    store.replace_mart(new_mart, run_time)
     return store.read_mart()
 
 
-def apply_corrections(store: LayerStore, run_time: dt.datetime) -> DataFrame:
-    """Write staging with the latest collected values, refresh the mart from it; returns the changed rows.
-
-    The corrected table is a new folder of the store; the first-collected values stay in staging.
-    """
-    path = store.new_folder("staging_corrected")
-    corrected(store.read_staging(), store.read_raw()).write.parquet(path)
-    rows = store.spark.read.parquet(path)
-    store.replace_mart(upsert(region_summary(rows), store.read_mart(), run_time).checkpoint())
-    return rows.where("corrected").select(*READING_COLUMNS)
-
-
 def layered_load(
     store: LayerStore,
     objects: DataFrame,

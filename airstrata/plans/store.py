@@ -13,6 +13,11 @@ Four tables in three namespaces, created if absent (safe to repeat):
 * ``mart.run_log``: one row per run; name and status lengths are enforced.
 * ``raw.files_set_aside``: landing files that no load can take, each with its reason.
 * ``staging.without_region``: ids of staged readings that no region's summary counts.
+* ``staging.versions``: rewritten months of staging. A correction writes the changed months
+  whole into a folder of its own and then adds one row here, which makes them current; rows
+  staged later are still appended to ``staging.readings``.
+* ``raw.withdrawals``: collection dates taken back, each with the highest raw id it covers.
+* ``mart.refreshes``: run time and snapshot folder of each mart refresh, to read the mart as of a time.
 * ``mart.id_marks``: the highest id handed out per table, written before each
   append, so the next load finds its starting id in a small table instead of
   scanning the id column of all history.
@@ -58,6 +63,14 @@ def month_of(c) -> Column:
     """First day of the timestamp's month, as a date."""
     return F.trunc(F.to_date(c), "month")
 
+
+def in_months(months: list[dt.date | None]) -> Column:
+    """Whether a staged row's month is among ``months``; None stands for readings without a time."""
+    dated = [F.lit(m) for m in months if m is not None]
+    found = F.coalesce(F.col(STAGING_PARTITION).isin(*dated), F.lit(False)) if dated else F.lit(False)
+    return found | F.col(STAGING_PARTITION).isNull() if None in months else found
+
+
 RUN_LOG_DDL = (
     "id BIGINT, pipeline_name VARCHAR({n}), status VARCHAR({s}), start_time TIMESTAMP_NTZ, "
     "end_time TIMESTAMP_NTZ, message STRING"
@@ -90,6 +103,9 @@ class LayerStore:
         self.without_region = f"{prefix}staging.without_region"
         self.base_table = f"{prefix}mart.store_base"
         self.mart_paths = f"{prefix}mart.snapshot_paths"
+        self.refreshes = f"{prefix}mart.refreshes"
+        self.versions = f"{prefix}staging.versions"
+        self.withdrawals = f"{prefix}raw.withdrawals"
         self.summary_view = f"{prefix}mart.v_summary"
         self.top3_view = f"{prefix}mart.v_top3"
 
@@ -138,6 +154,18 @@ class LayerStore:
             f"CREATE TABLE IF NOT EXISTS {self.without_region} (id BIGINT, found_at TIMESTAMP_NTZ) "
             f"USING parquet LOCATION '{self.root}/without_region'"
         )
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {self.refreshes} (run_time TIMESTAMP_NTZ, path STRING, written TIMESTAMP) "
+            f"USING parquet LOCATION '{self.root}/mart_refreshes'"
+        )
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {self.versions} (version BIGINT, path STRING, through_id BIGINT, "
+            f"months ARRAY<DATE>, whole BOOLEAN) USING parquet LOCATION '{self.root}/staging_versions'"
+        )
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {self.withdrawals} (collected_on DATE, through_id BIGINT) "
+            f"USING parquet LOCATION '{self.root}/withdrawals'"
+        )
         if not self.spark.catalog.tableExists(self.mart):
             current = self._read(self.mart_paths).agg(F.max_by("path", F.struct("written", "path")).alias("path")).first()
             sql(
@@ -221,15 +249,44 @@ class LayerStore:
             rows = rows.where(~F.col("id").between(r["first_id"], r["last_id"]))
         return rows
 
-    def read_raw(self) -> DataFrame:
-        """All raw rows: the base history (if any) and the rows appended here."""
+    def _all_raw(self) -> DataFrame:
         own = self._read_complete(self.raw)
         return own if self.base_dir is None else self._base_raw().unionByName(own)
 
+    def _withdrawn(self) -> Column:
+        """Whether a raw row belongs to a withdrawn date and had been loaded by then (one term a withdrawal)."""
+        out = F.lit(False)
+        for r in self._read(self.withdrawals).collect():
+            out = out | ((F.to_date("collected_at") == F.lit(r["collected_on"])) & (F.col("id") <= r["through_id"]))
+        return out
+
+    def read_raw(self) -> DataFrame:
+        """All raw rows, base history (if any) and rows appended here, but for withdrawn ones."""
+        return self._all_raw().where(~self._withdrawn())
+
+    def read_withdrawn(self) -> DataFrame:
+        """The raw rows of withdrawn collection dates."""
+        return self._all_raw().where(self._withdrawn())
+
     def read_staging(self) -> DataFrame:
-        """All staged rows: the base history (if any) and the rows appended here."""
+        """All staged rows: the latest version of each month, and the rows appended since.
+
+        Months that no version rewrote come from the base history (if any) and the appended rows.
+        """
         own = self._read_complete(self.staging)
-        return own if self.base_dir is None else self._base_staging().unionByName(own)
+        rows = own if self.base_dir is None else self._base_staging().unionByName(own)
+        current, newer = [], F.lit(False)
+        for v in self._read(self.versions).orderBy(F.desc("version")).collect():
+            covered = ~newer if v["whole"] else in_months(v["months"]) & ~newer
+            rows = rows.where(~covered | (F.col("id") > v["through_id"]))
+            schema = T.StructType([*spec.STAGING.fields, T.StructField(STAGING_PARTITION, T.DateType())])
+            current.append(self.spark.read.schema(schema).parquet(v["path"]).where(covered))
+            newer = newer | covered
+            if v["whole"]:
+                break
+        for version in current:
+            rows = rows.unionByName(version)
+        return rows
 
     def read_set_aside(self) -> DataFrame:
         return self._read(self.set_aside)
@@ -237,8 +294,15 @@ class LayerStore:
     def read_without_region(self) -> DataFrame:
         return self._read(self.without_region)
 
-    def read_mart(self) -> DataFrame:
-        return self._read(self.mart)
+    def read_mart(self, as_of: dt.datetime | None = None) -> DataFrame:
+        """The mart as it stands, or as the last refresh with a run time up to ``as_of`` left it."""
+        if as_of is None:
+            return self._read(self.mart)
+        earlier = self._read(self.refreshes).where(F.col("run_time") <= ntz_literal(as_of))
+        path = earlier.agg(F.max_by("path", F.struct("run_time", "written")).alias("path")).first()["path"]
+        if path is None:
+            raise LookupError(f"no refresh of the mart is recorded up to {as_of}")
+        return self.spark.read.schema(spec.MART).parquet(path)
 
     def read_run_log(self) -> DataFrame:
         return self._read_complete(self.run_log)
@@ -300,6 +364,26 @@ class LayerStore:
         """Append staged rows (their ids must be above :meth:`last_id`)."""
         self._append(self.staging, df, spec.STAGING, (STAGING_PARTITION, "data_time"))
 
+    def rewrite_months(self, rows: DataFrame, months: list[dt.date | None] | None) -> None:
+        """Make ``rows`` the whole content of these months of staging (None: of all of staging).
+
+        ``months`` are first days, None for readings without a time. Rows keep their ids, which must have
+        been handed out before. The new version is current once its one row is written.
+        """
+        through = self.last_id(self.staging)
+        path = self.new_folder("staging_rewritten")
+        out = conform(rows, spec.STAGING).withColumn(STAGING_PARTITION, month_of("data_time"))
+        out.hint("rebalance", STAGING_PARTITION).write.partitionBy(STAGING_PARTITION).parquet(path)
+        last = self._read(self.versions).agg(F.max("version").alias("v")).first()["v"] or 0
+        row = (last + 1, path, through, months or [], months is None)
+        columns = "version bigint, path string, through_id bigint, months array<date>, whole boolean"
+        self.spark.createDataFrame([row], columns).coalesce(1).write.insertInto(self.versions)
+
+    def withdraw_date(self, date: dt.date) -> None:
+        """Leave the raw rows collected on ``date`` out of :meth:`read_raw`, but not those loaded later."""
+        row = self.spark.createDataFrame([(date, self.last_id(self.raw))], "collected_on date, through_id bigint")
+        row.coalesce(1).write.insertInto(self.withdrawals)
+
     def _report(self, table: str, found: DataFrame, run_time: dt.datetime) -> None:
         """Add findings to a report table; those whose first column it holds stay as they are."""
         new = found.join(self._read(table), found.columns[0], "left_anti")
@@ -321,11 +405,17 @@ class LayerStore:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return os.path.join(self.root, parent, f"snapshot-{stamp}-{uuid.uuid4().hex[:8]}")
 
-    def replace_mart(self, df: DataFrame) -> str:
-        """Write a complete new mart snapshot, record it and point the table at it."""
+    def replace_mart(self, df: DataFrame, run_time: dt.datetime | None = None) -> str:
+        """Write a complete new mart snapshot, record it and point the table at it.
+
+        With the refresh's ``run_time``, :meth:`read_mart` can go back to this snapshot later.
+        """
         path = self.new_folder("mart")
         conform(df, spec.MART).coalesce(1).write.parquet(path)
-        self.spark.range(1).select(F.lit(path), F.current_timestamp()).write.insertInto(self.mart_paths)
+        one = self.spark.range(1)
+        if run_time is not None:
+            one.select(ntz_literal(run_time), F.lit(path), F.current_timestamp()).write.insertInto(self.refreshes)
+        one.select(F.lit(path), F.current_timestamp()).write.insertInto(self.mart_paths)
         self.spark.sql(f"ALTER TABLE {self.mart} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.mart)
         return path

@@ -73,15 +73,15 @@ def _region(objects: DataFrame) -> Column:
     return F.col("region") if "region" in objects.columns else region_of(F.col("object_key"))
 
 
-def with_lineage(objects: DataFrame) -> DataFrame:
-    """Add file_name, region and collected_at derived from each key; a bad stamp raises."""
+def with_lineage(objects: DataFrame, strict: bool = True) -> DataFrame:
+    """Add file_name, region and collected_at derived from each key; a bad stamp raises, or is NULL if not ``strict``."""
     key = F.col("object_key")
     name = file_name_of(key)
     return objects.select(
         *[c for c in objects.columns if c != "region"],
         name.alias("file_name"),
         _region(objects).alias("region"),
-        collected_at_from_name(name, stamp_of_key(key)).alias("collected_at"),
+        collected_at_from_name(name, stamp_of_key(key), strict).alias("collected_at"),
     )
 
 
@@ -180,13 +180,14 @@ def lines_with_lineage(objects: DataFrame, strict: bool = True, carry: tuple[str
 
     Per file, the collection stamp must parse and the header must name
     ``dataTime``; per line, measure text must be a number or empty. Any
-    violation fails the query (``strict``), so a load writes all or nothing.
+    violation fails the query (``strict``), so a load writes all or nothing;
+    otherwise it leaves a NULL.
     Times are parsed leniently: unreadable times become NULL. ``carry`` names
     object columns that each line keeps.
     """
     key = F.col("object_key")
     name = file_name_of(key)
-    stamp = collected_at_from_name(name, stamp_of_key(key))
+    stamp = collected_at_from_name(name, stamp_of_key(key), strict)
 
     def checked_stamp(header: Column) -> Column:
         if not strict:
@@ -274,101 +275,126 @@ def file_report(objects: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- directory layout
 
 
-def write_landing(readings: DataFrame, root: str) -> None:
-    """Append readings as CSV under ``date=<d>/region=<r>/collected=<yyyyMMdd_HHmmss>/request=<n>/``.
+FOLDERS = ("date", "region", "collected", "request")
+CSV_OUTPUT = CSV_OPTIONS | {
+    "header": "true",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+    "emptyValue": '""',
+}
+
+
+def landing_lines(readings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The folder columns of the landing layout and the CSV columns of each reading.
 
-    ``readings`` carries ``collection_date`` (date), ``region`` (text),
-    ``collected_at`` (timestamp), ``fetch_id``, ``item_no`` and the nine typed
-    reading columns. A reply's readings keep their order. Files are UTF-8 with a
-    byte-order mark and a header row; a missing value is an empty field.
-    Appending never overwrites earlier collections.
+    ``readings`` carries ``region`` (text), ``collected_at`` (timestamp), ``fetch_id`` and the nine
+    typed reading columns; ``keep`` names further columns to carry.
     """
-    folders = ["date", "region", "collected", "request"]
-    out = readings.select(
-        F.date_format("collection_date", "yyyy-MM-dd").alias("date"),
+    return readings.select(
+        F.date_format("collected_at", "yyyy-MM-dd").alias("date"),
         F.col("region"),
         F.date_format("collected_at", STAMP_FORMAT).alias("collected"),
         F.col("fetch_id").alias("request"),
-        "item_no",
+        *keep,
         F.col("station_name").alias(BOM + "stationName"),
         F.col("sido_name").alias("sidoName"),
         F.date_format("data_time", LANDING_TIME_FORMAT).alias("dataTime"),
         *[F.col(FIELD_TO_COLUMN[f]).cast("string").alias(f) for f in MEASURE_FIELDS],
     )
-    (
-        out.sortWithinPartitions(*folders, "item_no")
-        .drop("item_no")
-        .write.mode("append")
-        .partitionBy(*folders)
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .options(**CSV_OPTIONS)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(root)
-    )
 
 
-def _file_objects(files: DataFrame) -> DataFrame:
-    """Files read whole as objects: key (path from ``date=``), region, last_modified and content.
+def write_landing(readings: DataFrame, root: str) -> None:
+    """Append readings as CSV under ``date=<d>/region=<r>/collected=<yyyyMMdd_HHmmss>/request=<n>/``.
 
-    Paths arrive encoded as URLs, and folder names once more by the writer.
+    ``readings`` has the columns of :func:`landing_lines` and ``item_no``. A reply's readings keep
+    their order. Files are UTF-8 with a byte-order mark and a header row; a missing value is an
+    empty field. Appending never overwrites earlier collections.
     """
+    lines = landing_lines(readings, keep=("item_no",)).sortWithinPartitions(*FOLDERS, "item_no").drop("item_no")
+    lines.write.mode("append").partitionBy(*FOLDERS).options(**CSV_OUTPUT).csv(root)
+
 
-    def decoded(text: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+# Names only: the folders below a root may differ in depth, since landing areas outlive their layout.
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_EVERY_CSV = {"pathGlobFilter": "*" + CSV_SUFFIX, "recursiveFileLookup": "true"}
+
+
+def _file_objects(files: DataFrame) -> DataFrame:
+    """Binary files as objects: key (path from ``date=``), region, last_modified, size_bytes, path and content.
 
-    path = decoded(F.col("_metadata.file_path"))
+    Folder names are encoded as the writer encodes them. Content is only read where a query uses it.
+    """
+    path = F.col("path")
     rel = F.regexp_extract(path, r"(date=.*)$", 1)
     region = region_of(path)
+    decoded = F.coalesce(F.try_url_decode(F.replace(region, F.lit("+"), F.lit("%2B"))), region)
     return files.select(
         F.when(rel != "", rel).otherwise(path).alias("object_key"),
-        F.when(region == NO_REGION, "").otherwise(decoded(region)).alias("region"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("last_modified"),
-        F.col("value").alias("content"),
+        F.when(region == NO_REGION, "").otherwise(decoded).alias("region"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+        F.col("length").alias("size_bytes"),
+        path,
+        F.col("content").cast("string").alias("content"),
     )
 
 
-def read_landing_root(spark: SparkSession, root: str, date: str | None = None) -> DataFrame:
-    """Landing files under ``root`` as objects: object_key (path from ``date=``), region and content.
-
-    Each file is read whole as one row. Only names ending in '.csv' are read;
-    with ``date``, only that ``date=`` folder is listed (partition pruning).
-    """
+def _files(spark: SparkSession, root: str, date: str | None) -> DataFrame:
+    folder = root if date is None else f"{root.rstrip('/')}/date={date}"
+    reader = spark.read.format("binaryFile")
     try:
-        files = spark.read.option("pathGlobFilter", "*" + CSV_SUFFIX).text(root, wholetext=True)
+        return reader.options(**_EVERY_CSV).load(folder)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], "object_key string, region string, last_modified timestamp_ntz, content string")
-    if "date" not in files.columns:
-        files = files.withColumn("date", F.lit(None).cast("date"))
-    if date is not None:
-        files = files.where(F.col("date") == F.lit(date).cast("date"))
+        return spark.createDataFrame([], _FILE_SCHEMA)
+
+
+def list_landing_root(spark: SparkSession, root: str, date: str | None = None) -> DataFrame:
+    """The CSV files under ``root`` by name, time and size; no file is opened.
+
+    Columns: object_key (path from ``date=``), region, last_modified, size_bytes, path. With
+    ``date``, only that ``date=`` folder is listed.
+    """
+    return _file_objects(_files(spark, root, date)).drop("content")
+
+
+def read_landing_root(
+    spark: SparkSession, root: str, date: str | None = None, listed: DataFrame | None = None
+) -> DataFrame:
+    """Landing files under ``root`` as objects: the columns of :func:`list_landing_root` and content.
+
+    Each file is read whole as one row. Only names ending in '.csv' are read, whatever their
+    folders are. With ``listed``, some rows of the listing, only these files are returned, and
+    files changed before the first of them stay closed.
+    """
+    files = _files(spark, root, date)
+    if listed is not None:
+        wanted = files.join(listed.select("path"), "path", "left_semi")
+        first = wanted.agg(F.unix_micros(F.min("modificationTime")).alias("t")).first()["t"]
+        files = wanted.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(first).cast("bigint")))
     return _file_objects(files)
 
 
 def stream_landing_root(
     spark: SparkSession, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """New CSV files under a landing root as a stream of objects (key, last_modified, content).
+    """New CSV files under a landing root as a stream of objects (as :func:`read_landing_root`).
 
     Spark's file source remembers the files it has handed out in the query's
     checkpoint, so each file arrives once, whatever its date folder.
     """
-    reader = spark.readStream.option("pathGlobFilter", "*" + CSV_SUFFIX)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_EVERY_CSV)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(root, wholetext=True)
-    return _file_objects(files)
+    return _file_objects(reader.load(root))
 
 
 def landed_replies(spark: SparkSession, root: str) -> DataFrame:
-    """Region, collection time and request number of each reply under a landing root."""
+    """Region, collection time and request number of each reply under a landing root, by name alone."""
     key = F.col("object_key")
-    return read_landing_root(spark, root).select(
+    return list_landing_root(spark, root).select(
         "region",
         F.to_timestamp_ntz(stamp_of_key(key), F.lit(STAMP_FORMAT)).alias("collected_at"),
         request_of(key).alias("fetch_id"),
@@ -402,6 +428,8 @@ __all__ = [
     "lineage",
     "lines_with_lineage",
     "with_lineage",
+    "landing_lines",
+    "list_landing_root",
     "read_landing_root",
     "scan_csv",
     "select_date",
