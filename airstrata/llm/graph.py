@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import gc
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +10,39 @@ from pyspark.sql import functions as F
 from airstrata.session import checkpoint_root
 
 
+#: A key with more than this part of all rows counts as frequent, so fewer than so many keys do.
+FREQUENT_PART = 1000
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of frames that are no longer referenced.
 
     It does so only once the driver's garbage is collected, which can take very long on a
     driver that has little to do. Call it after a frame has been replaced by its checkpoint.
     """
-    for _ in range(2):  # what the first pass frees on the Python side, the second frees in the JVM
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
-        time.sleep(1)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+def with_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """All `rows` with the columns of the one row of `facts` that has their `key`; null where none has.
+
+    `facts` also has `members`, the number of rows with the key. The few frequent keys' facts go to every
+    task, and their rows stay where they are, so no task gets all rows of a key.
+    """
+    facts = facts.checkpoint()
+    total = facts.agg(F.sum("members").alias("n")).first()["n"] or 0
+    names = [c for c in facts.columns if c != key]
+    packed = facts.select(F.col(key).alias("_key"), F.struct(*names).alias("_fact"), (F.col("members") * FREQUENT_PART > total).alias("_often"))
+    often = packed.where("_often").select("_key", F.col("_fact").alias("_known"))
+    rows = rows.join(F.broadcast(often), F.col(key) == F.col("_key"), "left").drop("_key")
+    # Rows that have their fact already are dealt by all their values instead.
+    place = F.when(F.col("_known").isNull(), F.col(key)).otherwise(F.xxhash64(*[c for c in rows.columns if c != "_known"]))
+    rows = rows.withColumns({"_place": place, "_open": F.col("_known").isNull()})
+    rare = packed.where("not _often").select(F.col("_key").alias("_place"), F.lit(True).alias("_open"), "_fact")
+    kept = [c for c in rows.columns if c not in ("_known", "_place", "_open")]
+    rows = rows.join(rare, ["_place", "_open"], "left").select(*kept, F.coalesce("_known", "_fact").alias("_fact"))
+    return rows.select(*kept, *[F.col(f"_fact.{c}").alias(c) for c in names])
 
 
 def components(edges: DataFrame) -> DataFrame:

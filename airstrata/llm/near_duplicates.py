@@ -6,11 +6,13 @@ value of the first round that reaches it, and the last rounds visit each bin in
 no coordinate stays empty. Bands of coordinates bring similar documents together.
 
 Documents with equal sets count as one. Within a band's bucket every member is compared
-with a hub instead of with every other member. The first hub is the member that shares
-most buckets with others, which lies in the middle of a large group. Later rounds draw
-another hub for every bucket and compare it only with members it is not yet connected
-to. In each round a document meets the one hub it shares most buckets with. Each pair is confirmed on the
-full sets, and confirmed links are joined into components.
+with a hub, the member that shares most buckets with others, instead of with every other
+member. Two members that are alike without being like the hub differ from it in the same
+shingles. So what a member has and its hub lacks is sketched in turn, and members of one
+hub that agree in a coordinate of that sketch form a new bucket with a hub of its own.
+This goes on until no new pair is found: pages of one template, for example, part
+at once into those that share something besides the template. Each pair is confirmed on
+the full sets, and confirmed links are joined into components.
 """
 
 from __future__ import annotations
@@ -19,16 +21,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.llm import text as tx
-from airstrata.llm.graph import components, release_shuffles
+from airstrata.llm.graph import components, release_shuffles, with_facts
 from airstrata.session import checkpoint_root
 
 BANDS, BAND_ROWS = 24, 4
-#: Later rounds of hubs at most; they end once no pair is left to compare.
-MOST_ROUNDS = 4
+#: Bands that a document and its hub must share; at a similarity of 0.8, fewer are shared once in 600 times.
+SHARED_BANDS = 4
+#: Coordinates of the sketch of what a document has and its hub lacks, and how many must agree. Documents that are
+#: alike but not like their hub agree in a fifth of them or more, so they fail to meet once in 300 times.
+REST_SIZE, SHARED_RESTS = 32, 2
+#: Up to so many ids are sent to every task to pick their texts (16 MB); more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
+#: Comparisons with one hub that share one copy of its set.
+HUB_SHARE = 500
 
 
 def shingle_sets(piece: tx.Piece, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,57 +120,56 @@ def _sets(size: int):
     return run
 
 
-def _confirm(percent: int):
+def _compare(percent: int):
+    """Whether a node's and its hub's sets overlap enough, and keys of what the node has besides."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            keep = []
+            alike, rests = [], []
             for x, y in zip(b.column(2), b.column(3)):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                place = np.minimum(np.searchsorted(y, x), len(y) - 1)
+                found = y[place] == x
+                both = int(found.sum())
+                alike.append(100 * both >= percent * (len(x) + len(y) - both))
+                rests.append(x[~found])
+            sizes = np.array([len(r) for r in rests], np.int64)
+            keys = sketches(np.repeat(np.arange(len(rests)), sizes), np.concatenate(rests), len(rests), REST_SIZE) if len(rests) else np.zeros((0, REST_SIZE), np.uint64)
+            hub = b.column(1).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            keys = tx.mix(keys + tx.mix(hub[:, None] + np.arange(REST_SIZE, dtype=np.uint64)[None, :] * np.uint64(0x9E3779B97F4A7C15)))[sizes > 0]
+            ends = np.r_[0, np.cumsum((sizes > 0) * REST_SIZE)].astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, keys.view(np.int64).ravel())
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(alike, pa.bool_()), lists], names=["node", "hub", "alike", "keys"])
 
     return run
 
 
-def _buckets(nodes: DataFrame) -> DataFrame:
-    """key, node, weight: members of buckets with at least two; weight: how many others the node meets."""
-    rows = nodes.select("node", F.explode("bands").alias("key"))
-    rows = rows.join(rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key")
-    return rows.join(rows.groupBy("node").agg(F.sum("members").alias("weight")), "node").select("key", "node", "weight")
-
-
-def _with_hubs(buckets: DataFrame, order: Column, labels: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
-    """a, b: each member with one hub of another component, the one it shares most buckets with.
+def _meetings(rows: DataFrame, shared: int) -> DataFrame:
+    """node, hub: members of buckets (key, node, component) with the buckets' hubs, where `shared` or more agree.
 
-    A bucket's hub is its last member in `order`. Pairs in `known` are left out.
+    A bucket's hub is the member with most others in its buckets. Buckets of one component are left out.
     """
-    if labels is None:
-        rows = buckets.withColumn("component", F.col("node"))
-    else:
-        rows = buckets.join(labels.withColumnRenamed("node", "n"), F.col("node") == F.col("n"), "left")
-        rows = rows.select("key", "node", "weight", F.coalesce("component", "node").alias("component"))
-    hubs = rows.groupBy("key").agg(F.max_by(F.struct("node", "component"), order).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
-    met = rows.join(hubs.where("low < high").select("key", "hub"), "key").where("component != hub.component")
-    met = met.groupBy("node", F.col("hub.node").alias("hub")).agg(F.count("*").alias("shared"))
-    met = met.select("node", "shared", F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-    if known is not None:
-        met = met.join(known, ["a", "b"], "left_anti")
-    best = met.groupBy("node").agg(F.max_by(F.struct("a", "b"), F.struct("shared", "a", "b")).alias("pair"))
-    return best.select("pair.a", "pair.b").distinct()
-
-
-def _confirmed(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full sets overlap enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = texts.join(wanted, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_sets(size), "node long, items binary")
-    sets = sets.groupBy("node").agg(F.max("items").alias("items"))
-    return (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b")
-        .select("a", "b", "x", "y")
-        .mapInArrow(_confirm(percent), "a long, b long")
-    )
+    sizes = rows.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+    live = with_facts(rows, sizes.where("low < high").select("key", "members"), "key").where("members IS NOT NULL").checkpoint()
+    weights = live.groupBy("node").agg(F.sum("members").alias("weight"))
+    hubs = live.join(weights, "node").groupBy("key").agg(F.count("*").alias("members"), F.max(F.struct("weight", "node", "component")).alias("hub"))
+    hubs = hubs.select("key", "members", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
+    met = with_facts(live.drop("members"), hubs, "key").where("component != hub_component")
+    return met.groupBy("node", "hub").agg(F.count("*").alias("n")).where(F.col("n") >= shared).select("node", "hub")
+
+
+def _compared(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """node, hub, alike and keys for pairs of documents, by their full sets."""
+    wanted = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct().checkpoint()
+    few = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
+    sets = texts.join(few, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_sets(size), "node long, items binary")
+    sets = sets.groupBy("node").agg(F.max("items").alias("items")).checkpoint()
+    # A hub's set is copied once for so many members, so the members of a large group go to many tasks.
+    hubs = pairs.groupBy("hub").agg(F.count("*").alias("members")).withColumn("copies", F.ceil(F.col("members") / HUB_SHARE))
+    dealt = with_facts(pairs, hubs, "hub").withColumn("copy", F.pmod(F.xxhash64("node"), F.col("copies")))
+    copied = hubs.join(sets.select(F.col("node").alias("hub"), F.col("items").alias("y")), "hub").select("hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"), "y")
+    both = dealt.join(sets.select("node", F.col("items").alias("x")), "node").join(copied, ["hub", "copy"])
+    return both.select("node", "hub", "x", "y").mapInArrow(_compare(percent), "node long, hub long, alike boolean, keys array<long>")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -177,28 +185,27 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = texts.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, set_id long, bands array<long>").checkpoint()
     full = described.where("n_shingles > 0 and doc_id is not null")
-    classes = full.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node"))
+    classes = full.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.count("*").alias("members"))
     nodes = full.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi").groupBy(F.col("doc_id").alias("node")).agg(
         F.max("n_shingles").alias("n_shingles"), F.max_by("bands", "n_shingles").alias("bands")
     )
-    same = full.join(classes, ["set_id", "n_shingles"]).where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
-    buckets = _buckets(nodes).checkpoint()
-    release_shuffles(spark)
-    pairs = _with_hubs(buckets, F.struct("weight", "node")).checkpoint()
-    links = same.union(_confirmed(texts, pairs, shingle_words, percent)).checkpoint()
-    release_shuffles(spark)
-    found = components(links)
-    known = pairs
-    for turn in range(MOST_ROUNDS):
-        pairs = _with_hubs(buckets, F.xxhash64("node", "key", F.lit(turn)), found, known).checkpoint()
+    same = with_facts(full.select("doc_id", "set_id"), classes.where("members > 1"), "set_id").where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
+    rows = nodes.select("node", F.col("node").alias("component"), F.explode("bands").alias("key"))
+    links, known, shared, found = same, None, SHARED_BANDS, None
+    while True:
+        pairs = _meetings(rows, shared)
+        pairs = (pairs if known is None else pairs.join(known, ["node", "hub"], "left_anti")).checkpoint()
         if not pairs.take(1):
             break
-        new = _confirmed(texts, pairs, shingle_words, percent).checkpoint()
+        compared = _compared(texts, pairs, shingle_words, percent).checkpoint()
+        links = links.union(compared.where("alike").select(F.col("node").alias("a"), F.col("hub").alias("b"))).checkpoint()
+        known = (pairs if known is None else known.union(pairs)).checkpoint()
         release_shuffles(spark)
-        known = known.union(pairs)
-        if new.take(1):
-            links = links.union(new)
-            found = components(links)
+        found = components(links)
+        rows = compared.select("node", F.explode("keys").alias("key")).join(found, "node", "left")
+        rows = rows.select("key", "node", F.coalesce("component", "node").alias("component"))
+        shared = SHARED_RESTS
+    found = components(links) if found is None else found
     return (
         described.select("doc_id", "n_shingles")
         .join(found, F.col("doc_id") == F.col("node"), "left")

@@ -58,8 +58,9 @@ def fetch(endpoint: str, params: dict, timeout: float) -> tuple[int | None, str
 
 
 class ReadingsApiReader(DataSourceReader):
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, request=fetch):
         self.options = options
+        self.request = request
 
     def partitions(self):
         targets = json.loads(self.options.get("targets", "[]"))
@@ -86,13 +87,15 @@ class ReadingsApiReader(DataSourceReader):
             "sidoName": partition.sido_name,
             "ver": "1.0",
         }
-        status, body, error = fetch(endpoint, params, timeout)
+        status, body, error = self.request(endpoint, params, timeout)
         yield (partition.sido_name, partition.page_no, requested_at, status, body, error)
 
 
 class ReadingsApiSource(DataSource):
     """``spark.read.format("airstrata_readings_api")``: one request per region and page."""
 
+    request = staticmethod(fetch)
+
     @classmethod
     def name(cls) -> str:
         return SOURCE_NAME
@@ -101,7 +104,7 @@ class ReadingsApiSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
-        return ReadingsApiReader(self.options)
+        return ReadingsApiReader(self.options, self.request)
 
 
 def targets_option(targets: DataFrame) -> str:
@@ -116,14 +119,15 @@ def targets_option(targets: DataFrame) -> str:
 
 
 def read_feed(spark, targets: DataFrame, endpoint: str = "", service_key: str = "",
-              timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+              timeout: float = DEFAULT_TIMEOUT, request=fetch) -> DataFrame:
     """Request every active region's pages; one row per request.
 
-    Rows get a ``fetch_id`` so they can go straight into the collector.
+    Rows get a ``fetch_id`` so they can go straight into the collector. ``request`` sends one
+    request, as :func:`fetch` does; give another for an API behind a proxy or with its own login.
     """
     # Ship this module's code with the source, so executors need not install the package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(ReadingsApiSource)
+    spark.dataSource.register(type("Source", (ReadingsApiSource,), {"request": staticmethod(request)}))
     replies = (
         spark.read.format(SOURCE_NAME)
         .option("targets", targets_option(targets))
