@@ -8,12 +8,13 @@ import json
 import pytest
 from fixtures import FIELDS, REPLY_SCHEMA, REQUESTED_AT, T, body, edge_replies, item
 
+from airstrata.__main__ import live
 from airstrata.plans.collect import collect, read_back
 from airstrata.plans.load import landing_to_raw, layered_load
 from airstrata.plans.runs import live_refresh
 from airstrata.plans.store import LayerStore
 from airstrata.sources import feed
-from airstrata.sources.landing import read_landing_root
+from airstrata.sources.landing import list_landing_root, read_landing_root
 
 NOW = dt.datetime(2026, 3, 27)
 
@@ -34,13 +35,48 @@ def test_live_run_loads_once_and_logs_every_run(spark, tmp_path):
     for run in range(2):
         mart = live_refresh(store, feed.stored_answers(targets, replies), str(tmp_path / "landing"), "live", lambda: NOW)
         assert sorted(r.sido_name for r in mart.collect()) == sorted(names[:5])
-        assert store.read_run_log().where("status = 'SUCCESS'").count() == run + 1
+        log = store.read_run_log().where("status = 'SUCCESS'").orderBy("id").collect()
+        assert len(log) == run + 1 and log[run].message.endswith(f"files={0 if run else 5}")
         seen.append((store.counts(), _contents(mart), _contents(store.read_staging())))
     assert seen[0] == seen[1] and seen[0][0] == {"raw": 9, "staging": 7, "mart": 5}
     outcomes = spark.read.parquet(str(tmp_path / "landing_requests"))
     assert {(r.sido_name, r.outcome) for r in outcomes.collect()} == {(n, "accepted") for n in names[:5]} | {("제주", "timeout")}
 
 
+def test_folders_of_any_depth_are_read_together(spark, tmp_path):
+    """A landing area keeps files of earlier layouts, and of the stream, beside new ones."""
+    root = tmp_path / "landing"
+    collect(spark.createDataFrame(edge_replies(), REPLY_SCHEMA), str(root))
+    line = "x,부산,2026-03-26 09:00:00,1,1,1,1,1,1\n"
+    for name in ("date=2026-03-25/region=부산/aq_부산_20260325_090000.csv", "date=2026-03-25/region=부산/collected=20260325_100000/part-0.csv", "aq_부산_20260325_110000.csv"):
+        path = root / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("stationName,sidoName,dataTime," + ",".join(FIELDS[3:]) + "\n" + line, encoding="utf-8")
+    (root / "date=2026-03-25" / "notes.txt").write_text("no readings")
+    listed = list_landing_root(spark, str(root))
+    old = listed.where("object_key not like 'date=2026-03-26/%'")
+    assert (listed.count(), old.count(), list_landing_root(spark, str(root), "2026-03-25").count()) == (8, 3, 2)
+    assert "content" not in str(listed._jdf.queryExecution().executedPlan()).split("ReadSchema:")[1]
+    assert {r.content.splitlines()[1] + "\n" for r in read_landing_root(spark, str(root), listed=old).collect()} == {line}
+    store = LayerStore(spark, str(tmp_path / "store"), "mixed_").create()
+    assert landing_to_raw(store, read_landing_root(spark, str(root)), None, NOW).count() == 9 + 3
+
+
+def test_live_run_from_the_command_line(spark, tmp_path, capsys):
+    # Made-up targets; the request function stands in for the API.
+    targets = str(tmp_path / "targets.parquet")
+    spark.createDataFrame([("서울", 10, 1, True), ("부산", 10, 1, True)], "sido_name string, rows_per_page int, max_pages int, active boolean").write.parquet(targets)
+
+    def request(endpoint, params, timeout):
+        if params["sidoName"] == "부산":
+            return None, None, "timed out"
+        return 200, json.dumps({"response": {"body": {"items": [dict.fromkeys(FIELDS, "7") | {"sidoName": "서울", "dataTime": "2026-03-26 15:00"}]}}}), None
+
+    live([str(tmp_path / "work"), "--endpoint", "https://api.invalid/readings", "--targets", targets], request)
+    shown = capsys.readouterr().out
+    assert "서울" in shown and "부산" not in shown and "readings=1 rejects=1 files=1" in shown
+
+
 def test_odd_replies_cost_only_themselves(spark):
     # Made-up replies: text after the JSON, items that are no objects, numbers without quotes, a repeated field.
     good = json.dumps(dict.fromkeys(FIELDS, "1, 2"))
