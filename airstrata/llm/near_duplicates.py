@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from airstrata.llm import text as tx
 from airstrata.llm.graph import components, release_shuffles, with_facts
-from airstrata.session import checkpoint_root
+from airstrata.session import checkpoint_root, new_work_dir
 
 BANDS, BAND_ROWS = 24, 4
 #: Bands that a document and its hub must share; at a similarity of 0.8, fewer are shared once in 600 times.
@@ -189,23 +189,29 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     nodes = full.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi").groupBy(F.col("doc_id").alias("node")).agg(
         F.max("n_shingles").alias("n_shingles"), F.max_by("bands", "n_shingles").alias("bands")
     )
-    same = with_facts(full.select("doc_id", "set_id"), classes.where("members > 1"), "set_id").where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
+    same = with_facts(full.select("doc_id", "set_id"), classes.where("members > 1"), "set_id").where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b")).checkpoint()
     rows = nodes.select("node", F.col("node").alias("component"), F.explode("bands").alias("key"))
-    links, known, shared, found = same, None, SHARED_BANDS, None
+    # Rounds hand over written tables: read anew, they bring along neither old plans nor what Spark inferred from them.
+    folder = new_work_dir(spark, "near-duplicates")
+    shared, turn = SHARED_BANDS, 0
     while True:
         pairs = _meetings(rows, shared)
-        pairs = (pairs if known is None else pairs.join(known, ["node", "hub"], "left_anti")).checkpoint()
-        if not pairs.take(1):
+        if turn:
+            pairs = pairs.join(spark.read.parquet(f"{folder}/compared").select("node", "hub"), ["node", "hub"], "left_anti")
+        pairs = pairs.checkpoint()
+        if turn and not pairs.take(1):
             break
-        compared = _compared(texts, pairs, shingle_words, percent).checkpoint()
-        links = links.union(compared.where("alike").select(F.col("node").alias("a"), F.col("hub").alias("b"))).checkpoint()
-        known = (pairs if known is None else known.union(pairs)).checkpoint()
+        _compared(texts, pairs, shingle_words, percent).write.parquet(f"{folder}/compared/turn={turn}")
         release_shuffles(spark)
-        found = components(links)
-        rows = compared.select("node", F.explode("keys").alias("key")).join(found, "node", "left")
+        compared = spark.read.parquet(f"{folder}/compared")
+        latest = compared.where(F.col("turn") == turn)
+        if not turn or latest.where("alike").take(1):
+            links = same.union(compared.where("alike").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+            components(links).write.parquet(f"{folder}/components/{turn}")
+            found = spark.read.parquet(f"{folder}/components/{turn}")
+        rows = latest.select("node", F.explode("keys").alias("key")).join(found, "node", "left")
         rows = rows.select("key", "node", F.coalesce("component", "node").alias("component"))
-        shared = SHARED_RESTS
-    found = components(links) if found is None else found
+        shared, turn = SHARED_RESTS, turn + 1
     return (
         described.select("doc_id", "n_shingles")
         .join(found, F.col("doc_id") == F.col("node"), "left")

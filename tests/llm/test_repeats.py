@@ -101,3 +101,19 @@ def test_near_duplicates(spark, rows):
 @pytest.mark.parametrize("operator", [without_repeated_passages, without_earlier_strings, near_duplicates])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_near_copies_among_pages_of_one_template(spark):
+    """Any two pages are 0.82 alike, below the limit, and each has one copy at 0.88. All words are made up."""
+    rng = random.Random(6)
+
+    def own(n: int) -> list[str]:
+        return [f"w{rng.randrange(10**8)}" for _ in range(n)]
+
+    template, pages = own(900), []
+    for i in range(0, 400, 2):
+        shared = own(36)
+        pages += [(i + k, " ".join(template[:450] + shared + own(62) + template[450:])) for k in (0, 1)]
+    rows = spark.createDataFrame(pages, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(rows, shingle_words=3, percent=85).collect()}
+    assert sum(found[i] == found[i + 1] == i for i in range(0, 400, 2)) >= 198
