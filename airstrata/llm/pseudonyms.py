@@ -49,8 +49,10 @@ AREAS = [n for n in EXCHANGES if n // 10 % 10 != 9]
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), dt.date(2100, 1, 1).toordinal() - dt.date(1900, 1, 1).toordinal()
 
 
-#: Days that only month-day-year can mean when written with two-digit months and days.
+#: Days after a month's 12th, which 12/25/1980 can only mean as month-day-year, and the others. Each kind is permuted
+#: for itself, whatever the format, so a pseudonym is read the way it was written.
 LATE_DAYS = [day for day in range(DAYS) if dt.date.fromordinal(FIRST_DAY + day).day > 12]
+EARLY_DAYS = [day for day in range(DAYS) if dt.date.fromordinal(FIRST_DAY + day).day <= 12]
 
 
 def permute(value: int, size: int, key: bytes, kind: str, undo: bool = False) -> int:
@@ -116,7 +118,17 @@ def _phone(value: str, swap: Callable[[int, int], int]) -> str:
     rest = re.sub(r"\D", "", value[len(country) :])
     if not 7 <= len(rest) <= 14:
         return value
-    return country + _refill(value[len(country) :], str(swap(int(rest), 10 ** len(rest))).zfill(len(rest)))
+    if _north_american(country, rest):
+        return country + _national(value[len(country) :], lambda n, size: swap(n, size, "national"))
+    while True:  # other numbers stay other numbers
+        rest = str(swap(int(rest), 10 ** len(rest))).zfill(len(rest))
+        if not _north_american(country, rest):
+            return country + _refill(value[len(country) :], rest)
+
+
+def _north_american(country: str, rest: str) -> bool:
+    """Whether a number with its country's code is one that also occurs without +1."""
+    return country == "+1" and len(rest) == 10 and int(rest[:3]) in AREAS and int(rest[3:6]) in EXCHANGES
 
 
 def _national(value: str, swap: Callable[[int, int], int]) -> str:
@@ -148,10 +160,8 @@ def _date(value: str, swap: Callable[[int, int], int]) -> str:
             day = dt.datetime.strptime(value, form).date().toordinal() - FIRST_DAY
         except ValueError:
             continue
-        if form == forms[0]:
-            day = swap(day, DAYS)
-        else:
-            day = LATE_DAYS[swap(bisect_left(LATE_DAYS, day), len(LATE_DAYS))]
+        alike = LATE_DAYS if dt.date.fromordinal(FIRST_DAY + day).day > 12 else EARLY_DAYS
+        day = alike[swap(bisect_left(alike, day), len(alike))]
         return dt.date.fromordinal(FIRST_DAY + day).strftime(form)
     return value
 
@@ -204,7 +214,7 @@ def pseudonymizer(key: bytes, undo: bool = False) -> Callable[[str], tuple[str,
 
     @lru_cache(100_000)
     def replaced(kind: str, value: str) -> str:
-        return _KINDS[kind](value, lambda n, size: permute(n, size, key, kind, undo))
+        return _KINDS[kind](value, lambda n, size, kind=kind: permute(n, size, key, kind, undo))
 
     def run(text: str) -> tuple[str, int]:
         count = 0

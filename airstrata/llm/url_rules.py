@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstrata.session import checkpoint_root
+
 #: (rule, whether it blocks). A rule is a host, with all its subdomains, and the start of a path.
 RULES = (("net/", True), ("example.net/en/", False), ("example.com/de/", True), ("org/fr/", False))
 #: The trees are fitted on at most so many labelled URLs, drawn by hash.
@@ -69,7 +71,7 @@ def judge(urls: DataFrame, labelled: DataFrame) -> DataFrame:
     When the labels hold one class only, every score is 0 or 1 accordingly; without labels it is 0.
     """
     sample = with_features(labelled.where("blocked is not null")).orderBy(F.xxhash64("url"), "url").limit(MAX_TRAINING_URLS)
-    sample = sample.withColumn("label", F.col("blocked").cast("double"))
+    sample = sample.withColumn("label", F.col("blocked").cast("double")).checkpoint()
     low, high = sample.agg(F.min("label"), F.max("label")).first()
     rows = with_features(urls)
     if low is None or low == high:
@@ -90,12 +92,17 @@ def filter_urls(urls: DataFrame, rules: Sequence[tuple[str, bool]] = RULES, labe
     """The rows with host, path, rule, block_score and verdict (allow or block).
 
     `labelled` holds url and blocked; without it, the URLs that a rule decides are the labels.
+    All columns of `urls` are kept; those named like one of the five new ones are replaced.
     """
-    rows = with_parts(urls).withColumn("rule", rule_of(rules))
+    checkpoint_root(urls.sparkSession)
+    new = ("host", "path", "rule", "block_score", "verdict")
+    # The input travels as one column, so that none of its names meets one of a feature.
+    rows = with_parts(urls.select("url", F.struct(*[c for c in urls.columns if c not in new]).alias("_row"))).withColumn("rule", rule_of(rules))
     blocks = F.col("rule").isin([r for r, block in rules if block])
     labels = with_parts(labelled) if labelled is not None else rows.where("rule is not null").withColumn("blocked", blocks)
     scored = judge(rows, labels.select("url", "host", "path", "blocked"))
-    return scored.withColumn("verdict", F.when(F.coalesce(blocks, F.col("block_score") > 0.5), "block").otherwise("allow"))
+    scored = scored.withColumn("verdict", F.when(F.coalesce(blocks, F.col("block_score") > 0.5), "block").otherwise("allow"))
+    return scored.select("_row.*", *new)
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,3 +148,31 @@ def test_url_rules(spark):
     assert [got[i].rule for i in range(9)] == ["example.net/en/", "net/", "org/fr/", "example.com/de/", None, None, None, None, "net/"]
     assert [got[i].verdict for i in (0, 1, 2, 3, 8)] == ["allow", "block", "allow", "block", "block"]
     assert (got[3].host, got[3].path, got[6].host, got[7].path) == ("example.com", "/de/", "", "")
+
+
+def test_pseudonyms_link_a_value_across_formats():
+    # made-up dates and numbers
+    change = pseudonyms.pseudonymizer(b"key")
+    undo = pseudonyms.pseudonymizer(b"key", undo=True)
+
+    def digits(text: str) -> str:
+        return "".join(c for c in text if c.isdigit())
+
+    for year, month, day in ((1980, 12, 25), (2004, 3, 31), (1999, 7, 4)):
+        iso, german = change(f"{year}-{month:02}-{day:02}")[0], change(f"{day:02}.{month:02}.{year}")[0]
+        assert iso.split("-") == german.split(".")[::-1]
+        if day > 12:
+            american = change(f"{month:02}/{day:02}/{year}")[0].split("/")
+            assert iso.split("-") == [american[2], american[0], american[1]]
+    assert digits(change("+1 415 555 0132")[0]) == "1" + digits(change("(415) 555-0132")[0])
+    for text in ("+1 415 555 0132", "+1 155 555 0132", "+49 171 1234567"):
+        assert change(text)[0] != text and undo(change(text)[0])[0] == text
+
+
+def test_url_filter_keeps_columns(spark):
+    urls = [(i, f"https://{host}/a{i}", "d", "s", "old") for i, host in enumerate(["x.net", "example.org", "y.com"] * 9)]
+    rows = spark.createDataFrame([*urls, (99, None, None, None, None)], "page_id long, url string, depth string, suffix string, verdict string")
+    out = url_rules.filter_urls(rows).collect()
+    assert len(out) == 28 and {(r.depth, r.suffix) for r in out} == {("d", "s"), (None, None)}
+    assert {r.verdict for r in out if r.url and ".net" in r.url} == {"block"}
+    assert out[0].__fields__ == ["page_id", "url", "depth", "suffix", "host", "path", "rule", "block_score", "verdict"]
