@@ -12,6 +12,8 @@ from airstrata.session import checkpoint_root
 
 #: A key with more than this part of all rows counts as frequent, so fewer than so many keys do.
 FREQUENT_PART = 1000
+#: A table of so few keys goes to every task as a whole.
+FEW_KEYS = 10_000
 
 
 def release_shuffles(spark: SparkSession) -> None:
@@ -31,8 +33,11 @@ def with_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     task, and their rows stay where they are, so no task gets all rows of a key.
     """
     facts = facts.checkpoint()
-    total = facts.agg(F.sum("members").alias("n")).first()["n"] or 0
+    n_keys, total = facts.agg(F.count("*"), F.coalesce(F.sum("members"), F.lit(0))).first()
     names = [c for c in facts.columns if c != key]
+    if n_keys <= FEW_KEYS:
+        known = facts.select(F.col(key).alias("_key"), *names)
+        return rows.join(F.broadcast(known), F.col(key) == F.col("_key"), "left").drop("_key")
     packed = facts.select(F.col(key).alias("_key"), F.struct(*names).alias("_fact"), (F.col("members") * FREQUENT_PART > total).alias("_often"))
     often = packed.where("_often").select("_key", F.col("_fact").alias("_known"))
     rows = rows.join(F.broadcast(often), F.col(key) == F.col("_key"), "left").drop("_key")
