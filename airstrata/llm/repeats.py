@@ -131,6 +131,13 @@ def frequent(sampled: DataFrame, *key: str) -> list[tuple[int, ...]]:
     return [tuple(r[k] for k in key) for r in top if r["count"] > FREQUENT_SHARE * rows.get["total"]]
 
 
+def _or_known(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """The rows, with nulls filled from `facts`, which has one row for each of a few ranks and is sent to every task."""
+    names = [c for c in facts.columns if c != "rank"]
+    known = F.broadcast(facts.select("rank", F.struct(*names).alias("_known")))
+    return rows.join(known, "rank", "left").withColumns({c: F.coalesce(c, f"_known.{c}") for c in names}).drop("_known")
+
+
 def run_facts(found: DataFrame, seeds: list[int], ranks: list[int]) -> DataFrame:
     """Runs with the lowest and highest rank of their seed, and the first and number of equal runs.
 
@@ -147,7 +154,7 @@ def run_facts(found: DataFrame, seeds: list[int], ranks: list[int]) -> DataFrame
     if ranks:
         frequent_runs = found.where(rank.isin(ranks))
         facts = frequent_runs.groupBy("rank").agg(F.min(start).alias("first"), F.count("*").alias("members"))
-        runs = runs.unionByName(frequent_runs.withColumns({"low": rank, "high": rank}).join(F.broadcast(facts), "rank"))
+        runs = _or_known(runs.unionByName(frequent_runs.withColumns({"low": rank, "high": rank}), allowMissingColumns=True), facts)
     if seeds:
         ends = found.where(by_seed.isin(seeds)).groupBy("seed").agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
         runs = runs.join(F.broadcast(ends), "seed", "left")
@@ -165,7 +172,7 @@ def found_elsewhere(windows: DataFrame, common: list[int], earlier_only: bool) -
         of_common = windows.where(is_common)
         facts = of_common.groupBy("rank").agg(F.min("doc").alias("least"), F.count("*").alias("members"))
         # `facts` has one row for each common rank.
-        rare = rare.unionByName(of_common.join(F.broadcast(facts), "rank"))
+        rare = _or_known(rare.unionByName(of_common, allowMissingColumns=True), facts)
     return rare.where(F.col("least") < F.col("doc") if earlier_only else F.col("members") > 1)
 
 
