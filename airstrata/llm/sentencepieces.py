@@ -48,7 +48,10 @@ class Pieces:
         if any(MARK in names[i].lstrip(MARK) for i in plain):
             raise ValueError("pieces that go across words are not supported")
         self.score = {names[i]: self.processor.get_score(i) for i in plain}
-        self.longest = max(map(len, self.packed))
+        #: The length of the longest piece that ends in the same two letters, to try no longer ones.
+        self.longest: dict[str, int] = {}
+        for piece in self.packed:
+            self.longest[piece[-2:]] = max(len(piece), self.longest.get(piece[-2:], 1))
         self.unigram = unigram
         self.unknown_score = min(self.score.values()) - UNKNOWN_PENALTY
         unknown = self.processor.unk_id()
@@ -100,7 +103,7 @@ class Pieces:
         """Append the state of every prefix longer than `shared`: its best score and its last piece."""
         for end in range(shared + 1, len(word) + 1):
             best = (states[end - 1][0] + self.unknown_score, word[end - 1])
-            for start in range(max(0, end - self.longest), end):
+            for start in range(max(0, end - self.longest.get(word[max(0, end - 2) : end], 1)), end):
                 piece = word[start:end]
                 if piece in self.score:
                     best = max(best, (states[start][0] + self.score[piece], piece))
@@ -110,7 +113,7 @@ class Pieces:
         """Append the state of every prefix longer than `shared`: 0 and its last piece."""
         for end in range(shared + 1, len(word) + 1):
             last = word[end - 1]
-            for start in range(max(0, end - self.longest), end):
+            for start in range(max(0, end - self.longest.get(word[max(0, end - 2) : end], 1)), end):
                 piece = word[start:end]
                 if piece in self.score:
                     before = states[start][1]
