@@ -8,7 +8,6 @@ is good. Vectors and outputs are learned together by stochastic gradient descent
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -128,15 +127,12 @@ def score(documents: DataFrame, model: Model, name: str = "score") -> DataFrame:
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(Model(model.weight.astype(np.float32), model.bias))
-    kept = documents.drop(name)
-    schema = kept.withColumn(name, F.lit(0.0)).schema
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            scores = pa.array(shared.value.score(b.column(b.schema.get_field_index("text"))))
-            yield pa.RecordBatch.from_arrays([*b.columns, scores], names=[*b.schema.names, name])
+    @F.arrow_udf("double")
+    def rate(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(texts))
 
-    return kept.mapInArrow(run, schema)
+    return documents.withColumn(name, rate(F.col("text")))
 
 
 def held_out(fold: int) -> F.Column:

@@ -17,10 +17,18 @@ from airstrata.session import new_work_dir
 LEAST_QUALITY = 0.3
 
 
+def _new_name(docs: DataFrame, name: str) -> str:
+    """`name`, or a longer one that no column of `docs` has."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, does not reject."""
     model = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score(docs, model, "quality_score").where(F.col("quality_score") >= LEAST_QUALITY).drop("quality_score")
+    name = _new_name(docs, "quality_score")
+    return quality.score(docs, model, name).where(F.col(name) >= LEAST_QUALITY).drop(name)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +45,8 @@ def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by pseudonyms of the same format."""
-    return pseudonyms.pseudonymize(docs, pseudonyms.session_key(spark), count_name="n_replaced").drop("n_replaced")
+    name = _new_name(docs, "n_replaced")
+    return pseudonyms.pseudonymize(docs, pseudonyms.session_key(spark), count_name=name).drop(name)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
