@@ -65,6 +65,21 @@ def station_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.station_gaps(table(spark, tables_dir, "station_history"))
 
 
+def pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a station's 24-hour mean PM10 stayed above 80, for health alerts."""
+    return stations.pollution_episodes(table(spark, tables_dir, "station_history"))
+
+
+def station_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations beside the others of their region, to find sensors that read too high or too low."""
+    return stations.station_calibration(table(spark, tables_dir, "station_history"))
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Averages per region, month and hour of day with every subtotal, for dashboards."""
+    return analysis.dashboard_cube(staged(spark, tables_dir))
+
+
 def station_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every station of the raw history once, whatever the spelling of its name."""
     return stations.station_directory(staging.extract_payload(table(spark, tables_dir, "raw_records")))
@@ -226,3 +241,61 @@ FROM spelled
 WHERE s IS NOT NULL AND sido_name IS NOT NULL
 GROUP BY ALL
 """
+
+_STATION_HOURS = """
+hours AS (
+    SELECT nfc_normalize(trim(station_name, ' ')) AS station_name, sido_name, date_trunc('hour', data_time) AS hour,
+           SUM(pm10_value) AS total, COUNT(*) AS n
+    FROM station_history
+    WHERE station_name IS NOT NULL AND sido_name IS NOT NULL AND data_time IS NOT NULL AND pm10_value IS NOT NULL
+    GROUP BY ALL
+)"""
+
+POLLUTION_EPISODES_SQL = f"""
+WITH {_STATION_HOURS},
+spans AS (SELECT station_name, sido_name, min(hour) AS first, max(hour) AS last FROM hours GROUP BY ALL),
+every_hour AS (
+    SELECT station_name, sido_name, unnest(generate_series(first, last, INTERVAL 1 HOUR)) AS hour FROM spans
+),
+days AS (
+    SELECT station_name, sido_name, hour, SUM(total) OVER day AS total, SUM(n) OVER day AS n
+    FROM every_hour LEFT JOIN hours USING (station_name, sido_name, hour)
+    WINDOW day AS (PARTITION BY station_name, sido_name ORDER BY hour
+                   RANGE BETWEEN INTERVAL 23 HOUR PRECEDING AND CURRENT ROW)
+),
+above AS (
+    SELECT *, date_diff('hour', TIMESTAMP '2000-01-01', hour)
+              - row_number() OVER (PARTITION BY station_name, sido_name ORDER BY hour) AS episode
+    FROM days WHERE total > 80 * n
+)
+SELECT station_name, sido_name, min(hour) AS start_hour, max(hour) AS end_hour, COUNT(*) AS episode_hours,
+       max(CAST(total AS DOUBLE) / n) AS peak_pm10
+FROM above GROUP BY station_name, sido_name, episode
+"""
+
+STATION_CALIBRATION_SQL = f"""
+WITH {_STATION_HOURS},
+pairs AS (
+    SELECT a.station_name, a.sido_name, a.hour, any_value(CAST(a.total AS DOUBLE) / a.n) AS own,
+           AVG(CAST(b.total AS DOUBLE) / b.n) AS others
+    FROM hours a JOIN hours b ON a.sido_name = b.sido_name AND a.hour = b.hour AND a.station_name <> b.station_name
+    GROUP BY ALL
+)
+SELECT station_name, sido_name, COUNT(*) AS compared_hours, AVG(own) AS station_pm10, AVG(others) AS others_pm10,
+       AVG(own) / NULLIF(AVG(others), 0) AS ratio
+FROM pairs GROUP BY ALL
+"""
+
+DASHBOARD_CUBE_SQL = """
+SELECT sido_name, CAST(date_trunc('month', data_time) AS DATE) AS month, CAST(hour(data_time) AS INTEGER) AS hour_of_day,
+       CAST(SUM(pm10_value) AS DOUBLE) / NULLIF(COUNT(pm10_value), 0) AS avg_pm10,
+       CAST(SUM(pm25_value) AS DOUBLE) / NULLIF(COUNT(pm25_value), 0) AS avg_pm25,
+       CAST(SUM(o3_value) AS DOUBLE) / NULLIF(COUNT(o3_value), 0) AS avg_o3,
+       CAST(SUM(no2_value) AS DOUBLE) / NULLIF(COUNT(no2_value), 0) AS avg_no2,
+       CAST(SUM(co_value) AS DOUBLE) / NULLIF(COUNT(co_value), 0) AS avg_co,
+       CAST(SUM(so2_value) AS DOUBLE) / NULLIF(COUNT(so2_value), 0) AS avg_so2,
+       COUNT(*) AS record_count
+FROM staged_readings
+WHERE sido_name IS NOT NULL AND data_time IS NOT NULL
+GROUP BY CUBE (sido_name, CAST(date_trunc('month', data_time) AS DATE), CAST(hour(data_time) AS INTEGER))
+"""

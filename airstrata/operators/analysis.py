@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions import exact_avg
 from airstrata.operators.mart import MART_COLUMNS, measure_averages
-from airstrata.spec import REGION, STATION, STAGING_COLUMNS, TOP_K
+from airstrata.spec import MEASURES, REGION, STATION, STAGING_COLUMNS, TOP_K
 
 
 def region_particulates(staged: DataFrame) -> DataFrame:
@@ -134,3 +134,16 @@ __all__ = [
     "station_summary",
     "top_regions",
 ]
+
+
+def dashboard_cube(staged: DataFrame) -> DataFrame:
+    """Averages and readings per region, month and hour of day, with every subtotal.
+
+    A dimension that a row sums over is NULL; readings without a region or time are left out. Sums are
+    exact, so a subtotal weighs every reading the same.
+    """
+    known = staged.where("sido_name IS NOT NULL AND data_time IS NOT NULL")
+    rows = known.select(
+        REGION, F.trunc(F.to_date("data_time"), "month").alias("month"), F.hour("data_time").alias("hour_of_day"), *MEASURES
+    )
+    return rows.cube(REGION, "month", "hour_of_day").agg(*measure_averages(), F.count(F.lit(1)).alias("record_count"))

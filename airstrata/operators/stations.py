@@ -64,6 +64,66 @@ def station_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
+def _hour_totals(readings: DataFrame) -> DataFrame:
+    """Per station, in one spelling, and clock hour with PM10 values: their exact sum and number."""
+    within_hour = F.expr("make_dt_interval(0, 0, minute(data_time), extract(SECOND FROM data_time))")
+    known = readings.where("station_name IS NOT NULL AND sido_name IS NOT NULL AND data_time IS NOT NULL AND pm10_value IS NOT NULL")
+    hours = known.groupBy(*STATION, (F.col("data_time") - within_hour).alias("hour")).agg(F.sum("pm10_value").alias("total"), F.count("*").alias("n"))
+    names = hours.select("station_name").distinct().select("station_name", clean_name(F.col("station_name")).alias("_name"))
+    hours = hours.join(names, "station_name").select(F.col("_name").alias("station_name"), REGION, "hour", "total", "n")
+    return hours.groupBy(*STATION, "hour").agg(F.sum("total").cast("decimal(28,6)").alias("total"), F.sum("n").alias("n"))
+
+
+def pollution_episodes(readings: DataFrame, threshold: float = PM10_THRESHOLD) -> DataFrame:
+    """Runs of clock hours in which a station's mean PM10 of the last 24 hours stayed above the threshold.
+
+    Every reading weighs the same, and hours without readings count as long as the day before them has some,
+    up to the station's last hour. An hour's readings enter the day's sum at once and leave it 24 hours later;
+    between two such changes the mean stands still, so hours without a change need no row.
+    """
+    hours = _hour_totals(readings)
+    last = hours.groupBy(*STATION).agg(F.max("hour").alias("last"))
+    leaving = hours.select(*STATION, (F.col("hour") + F.expr("INTERVAL '24' HOUR")).alias("hour"), (-F.col("total")).alias("total"), (-F.col("n")).alias("n"))
+    changes = hours.unionByName(leaving).groupBy(*STATION, "hour").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    order = Window.partitionBy(*STATION).orderBy("hour")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    one_hour = F.expr("INTERVAL '1' HOUR")
+    means = (
+        changes.withColumns({"_sum": F.sum("total").over(so_far), "_n": F.sum("n").over(so_far), "_next": F.lead("hour").over(order)})
+        .join(last, list(STATION))
+        .where("hour <= last")
+        .withColumn("_above", F.coalesce((F.col("_n") > 0) & (F.col("_sum") > F.col("_n") * F.lit(threshold).cast("decimal(18,6)")), F.lit(False)))
+        .withColumn("_episode", F.count(F.when(~F.col("_above"), 1)).over(so_far))
+        .where("_above")
+    )
+    return (
+        means.groupBy(*STATION, "_episode")
+        .agg(
+            F.min("hour").alias("start_hour"),
+            F.max(F.least(F.col("_next") - one_hour, "last")).alias("end_hour"),
+            F.max(F.col("_sum").cast("double") / F.col("_n")).alias("peak_pm10"),
+        )
+        .select(*STATION, "start_hour", "end_hour", F.expr("CAST(CAST(end_hour - start_hour AS INTERVAL HOUR) AS BIGINT) + 1").alias("episode_hours"), "peak_pm10")
+    )
+
+
+def station_calibration(readings: DataFrame) -> DataFrame:
+    """Each station's PM10 beside that of its region's other stations at the same hours.
+
+    An hour counts once, however many readings a station sent, and only if another station reported too.
+    ``ratio`` is far from 1 for a sensor that reads too high or too low; NULL if the others read 0.
+    """
+    hours = _hour_totals(readings).select(*STATION, "hour", (F.col("total").cast("double") / F.col("n")).alias("value"))
+    region = Window.partitionBy(REGION, "hour")
+    hours = hours.withColumns({"_sum": F.sum("value").over(region), "_n": F.count("*").over(region)}).where("_n > 1")
+    means = hours.groupBy(*STATION).agg(
+        F.count("*").alias("compared_hours"),
+        F.avg("value").alias("station_pm10"),
+        F.avg((F.col("_sum") - F.col("value")) / (F.col("_n") - 1)).alias("others_pm10"),
+    )
+    return means.withColumn("ratio", F.try_divide("station_pm10", "others_pm10"))
+
+
 def station_directory(typed: DataFrame) -> DataFrame:
     """Every station once, with its number of stored spellings and its first and last reading time."""
     spelled = (
