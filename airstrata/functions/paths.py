@@ -28,8 +28,9 @@ def date_of(key: Column) -> Column:
 
 
 def request_of(key: Column) -> Column:
-    """Number of the request whose reply an object holds; NULL without a 'request=' folder."""
-    return F.regexp_extract(key, r"(^|/)request=([0-9]+)/", 2).try_cast("bigint")
+    """Number of the request whose reply an object holds, from a 'request=' folder or an '_r<number>_' in its name; else NULL."""
+    number = r"(?:^|/)request=([0-9]+)/|_r([0-9]+)_[0-9]{8}_[0-9]{6}\.csv$"
+    return F.concat(F.regexp_extract(key, number, 1), F.regexp_extract(key, number, 2)).try_cast("bigint")
 
 
 def stamp_text(file_name: Column) -> Column:

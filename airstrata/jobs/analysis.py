@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.jobs.common import staged, table
-from airstrata.operators import analysis, mart, staging, stations
+from airstrata.operators import analysis, estimates, mart, staging, stations
 from airstrata.spec import STAGING_COLUMNS
 
+log = logging.getLogger(__name__)
+
 
 def region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six measure averages and a row count per region over all staged readings."""
@@ -70,6 +74,14 @@ def pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.pollution_episodes(table(spark, tables_dir, "station_history"))
 
 
+def fill_missing_pm10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged readings without PM10, each with an estimate; the error on known readings goes to the log."""
+    readings = staged(spark, tables_dir)
+    error = estimates.estimate_error(readings).first()
+    log.info("PM10 estimates: %s known readings held back, mean error %s, with the plain mean %s", *error)
+    return estimates.missing_pm10(readings)
+
+
 def station_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations beside the others of their region, to find sensors that read too high or too low."""
     return stations.station_calibration(table(spark, tables_dir, "station_history"))

@@ -27,6 +27,7 @@ from airstrata.functions.paths import (
     request_of,
     stamp_of_key,
 )
+from airstrata.sources.landing_files import write_files
 from airstrata.spec import FEED_FIELDS, FIELD_TO_COLUMN, MEASURE_FIELDS, READING_COLUMNS
 
 CSV_SUFFIX = ".csv"
@@ -306,14 +307,25 @@ def landing_lines(readings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def write_landing(readings: DataFrame, root: str) -> None:
-    """Append readings as CSV under ``date=<d>/region=<r>/collected=<yyyyMMdd_HHmmss>/request=<n>/``.
+    """Land each reply as one CSV file, ``date=<d>/region=<r>/aq_<r>_r<request>_<yyyyMMdd_HHmmss>.csv``.
 
     ``readings`` has the columns of :func:`landing_lines` and ``item_no``. A reply's readings keep
     their order. Files are UTF-8 with a byte-order mark and a header row; a missing value is an
-    empty field. Appending never overwrites earlier collections.
+    empty field. Either all files of a call appear or none; earlier files are never overwritten.
+    One task holds one reply at a time, whose size the API's page size bounds.
     """
-    lines = landing_lines(readings, keep=("item_no",)).sortWithinPartitions(*FOLDERS, "item_no").drop("item_no")
-    lines.write.mode("append").partitionBy(*FOLDERS).options(**CSV_OUTPUT).csv(root)
+    lines = landing_lines(readings, keep=("item_no",))
+    fields = [c for c in lines.columns if c not in (*FOLDERS, "item_no")]
+    line = F.to_csv(F.struct(*fields), {k: v for k, v in CSV_OUTPUT.items() if k not in ("header", "encoding")})
+    replies = lines.select(*FOLDERS, F.struct("item_no", line.alias("line")).alias("item")).groupBy(*FOLDERS)
+    body = F.array_join(F.transform(F.array_sort(F.collect_list("item")), lambda item: item["line"]), "\n")
+    region = F.coalesce("region", F.lit(""))
+    # Names that a folder cannot have are written as in a URL, which readers undo.
+    folder = F.when(region == "", NO_REGION).when(region.rlike(r"[^\p{L}\p{N} _-]"), F.replace(F.url_encode(region), F.lit("+"), F.lit("%20")))
+    name = F.concat_ws("_", F.lit("aq"), F.left(F.regexp_replace(region, r"[^\p{L}\p{N}]+", "-"), F.lit(40)), F.concat(F.lit("r"), F.coalesce("request", F.lit(0))), "collected")
+    path = F.concat(F.lit("date="), "date", F.lit("/region="), F.coalesce(folder, region), F.lit("/"), name, F.lit(CSV_SUFFIX))
+    files = replies.agg(F.concat(F.lit(",".join(fields) + "\n"), body, F.lit("\n")).alias("content"))
+    write_files(files.select(path.alias("path"), "content"), root)
 
 
 # Names only: the folders below a root may differ in depth, since landing areas outlive their layout.
@@ -355,7 +367,7 @@ def list_landing_root(spark: SparkSession, root: str, date: str | None = None) -
     """The CSV files under ``root`` by name, time and size; no file is opened.
 
     Columns: object_key (path from ``date=``), region, last_modified, size_bytes, path. With
-    ``date``, only that ``date=`` folder is listed.
+    ``date``, only that ``date=`` folder is listed; ``{a,b}`` names several.
     """
     return _file_objects(_files(spark, root, date)).drop("content")
 
@@ -391,10 +403,10 @@ def stream_landing_root(
     return _file_objects(reader.load(root))
 
 
-def landed_replies(spark: SparkSession, root: str) -> DataFrame:
+def landed_replies(spark: SparkSession, root: str, date: str | None = None) -> DataFrame:
     """Region, collection time and request number of each reply under a landing root, by name alone."""
     key = F.col("object_key")
-    return list_landing_root(spark, root).select(
+    return list_landing_root(spark, root, date).select(
         "region",
         F.to_timestamp_ntz(stamp_of_key(key), F.lit(STAMP_FORMAT)).alias("collected_at"),
         request_of(key).alias("fetch_id"),
