@@ -124,6 +124,17 @@ def test_language_model_base_and_order(spark):
     assert got[5].score < got[0].score < got[4].score < 0
 
 
+def test_language_model_scores_rare_and_frequent_words_alike(spark, monkeypatch):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdeé", k=rng.randrange(1, 6))) for _ in range(60)]
+    rows = spark.createDataFrame([(i, " ".join(rng.choices(words, k=50))) for i in range(40)], "doc_id long, text string")
+    scores = []
+    for limit in (200_000, 3):
+        monkeypatch.setattr(language_model, "FREQUENT_WORDS", limit)
+        scores.append({r.doc_id: (r.score, r.base_score, r.n_known) for r in language_model.score(rows, "doc_id < 30").collect()})
+    assert all(scores[0][i] == pytest.approx(scores[1][i], abs=1e-6) for i in range(40))
+
+
 def test_line_rules(spark):
     menu = "home news about contact imprint terms"
     rows = [(i, f"{menu}\n{' '.join(c * (i + 1) for c in 'abcdefghi')}", "a") for i in range(30)]
