@@ -8,9 +8,10 @@ windows mostly point to the same one (a run). Equal windows have equal seeds at
 1. Runs are sorted by the hash of their seed, then by their rank: the hash of all items that
    the run's windows cover. A run whose seed is unique cannot repeat and is dropped. A run that equals
    another run as a whole is settled.
-2. Only one run of each kind whose seed also occurs in other surroundings is left, or all of them in
-   the first document when only earlier documents count. Its windows are ranked one by one, each by
-   the pair of ranks of its two halves.
+2. Two different runs can only share a window if they also agree on half of a window's other items,
+   just before the seed or just after it. One run of each kind that does so with another kind is left,
+   or all of them in the first document when only earlier documents count. Its windows are ranked
+   one by one, each by the pair of ranks of its two halves.
 
 Ranks are 64-bit hashes. Every document and window is treated alike. Rows of a common
 passage would meet in one task, so keys that a sample of the documents shows to be frequent
@@ -24,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from airstrata.llm import text as tx
@@ -37,6 +38,8 @@ TAG_SHIFT = 46
 LAST = 2**63 - 1
 #: Keys with more than this share of a sample's rows are frequent: at most 1 / FREQUENT_SHARE keys.
 SAMPLED, FREQUENT_SHARE, LEAST_SEEN = 0.01, 0.002, 20
+#: The lowest bits of a run's seed tell what stands before and after it, so many bits for each side.
+SIDE_BITS = 14
 
 
 class Items(NamedTuple):
@@ -57,7 +60,7 @@ def word_items(piece: tx.Piece) -> Items:
 
 
 def runs(items: Items, length: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first window, number of windows, seed and rank of each run of windows with the same seed."""
+    """Row, first window, number of windows, seed with its sides and rank of each run of windows with the same seed."""
     count = len(items.sums) - length
     if count <= 0:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
@@ -79,7 +82,14 @@ def runs(items: Items, length: int, seed: int) -> tuple[np.ndarray, np.ndarray,
     first = np.flatnonzero(new)
     row = np.searchsorted(items.bounds, first, "right") - 1
     many = np.minimum(np.r_[first[1:], count], ends[row]) - first
-    return row, first - starts[row], many, grams[at[first]], tx.range_hash(items.sums, first, first + many + length - 1)
+    start, end, half = at[first], first + many + length - 1, (length - seed) // 2
+    rank = tx.range_hash(items.sums, first, end)
+    # A side that no window of the run covers in full can't be shared, so the rank stands for it.
+    before = np.where(start - half >= first, tx.range_hash(items.sums, np.maximum(start - half, 0), start + seed), rank)
+    after = np.where(start + seed + half <= end, tx.range_hash(items.sums, start, np.minimum(start + seed + half, end)), rank)
+    bits, rest = np.uint64(SIDE_BITS), np.uint64(64 - SIDE_BITS)
+    seeds = grams[start] >> (bits + bits) << (bits + bits) | before >> rest << bits | after >> rest
+    return row, first - starts[row], many, seeds, rank
 
 
 def _find_runs(cut: Callable[[tx.Piece], Items], length: int, seed: int):
@@ -138,26 +148,39 @@ def _or_known(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return rows.join(known, "rank", "left").withColumns({c: F.coalesce(c, f"_known.{c}") for c in names}).drop("_known")
 
 
+def bare_seed() -> Column:
+    """The seed of a run without its sides."""
+    return F.col("seed").bitwiseAND(F.lit(-1 << 2 * SIDE_BITS))
+
+
 def run_facts(found: DataFrame, seeds: list[int], ranks: list[int]) -> DataFrame:
-    """Runs with the lowest and highest rank of their seed, and the first and number of equal runs.
+    """Runs with the lowest and highest rank among those they may share a window with, and the first and number of equal runs.
 
-    `seeds` and `ranks` are the frequent ones, `seeds` with those of all `ranks`. Runs of a
+    Runs that are alone with their seed are left out. `seeds` and `ranks` are the frequent ones, `seeds` with those of all `ranks`. Runs of a
     frequent seed are dealt by their rank; those of a frequent rank stay where they are.
     """
-    start, by_seed, rank = F.struct("doc", "place"), F.col("seed"), F.col("rank")
+    start, by_seed, rank = F.struct("doc", "place"), bare_seed(), F.col("rank")
     deal = F.when(by_seed.isin(seeds), rank).otherwise(by_seed) if seeds else by_seed
     near, same = Window.partitionBy("deal"), Window.partitionBy("deal", "rank")
     runs = (found.where(~rank.isin(ranks)) if ranks else found).repartition(deal).withColumn("deal", deal)
     runs = runs.withColumns({"low": F.min("rank").over(near), "high": F.max("rank").over(near)})
-    runs = runs.withColumns({"first": F.min(start).over(same), "members": F.count("*").over(same)}).drop("deal")
+    runs = runs.withColumns({"first": F.min(start).over(same), "members": F.count("*").over(same)})
+    repeated = (F.col("low") != F.col("high")) | (F.col("members") > 1)
+    runs = runs.where(repeated | by_seed.isin(seeds) if seeds else repeated)
+    side = (1 << SIDE_BITS) - 1
+    runs = runs.withColumns({"before": F.shiftright("seed", SIDE_BITS).bitwiseAND(F.lit(side)), "after": F.col("seed").bitwiseAND(F.lit(side))})
+    for name in ("before", "after"):
+        alike = Window.partitionBy("deal", name)
+        runs = runs.withColumn(name, F.min("rank").over(alike) != F.max("rank").over(alike))
+    runs = runs.withColumn("high", F.when(F.col("before") | F.col("after"), F.col("high")).otherwise(F.col("low"))).drop("deal", "before", "after")
     # The broadcast tables have one row for each frequent rank and seed.
     if ranks:
         frequent_runs = found.where(rank.isin(ranks))
         facts = frequent_runs.groupBy("rank").agg(F.min(start).alias("first"), F.count("*").alias("members"))
         runs = _or_known(runs.unionByName(frequent_runs.withColumns({"low": rank, "high": rank}), allowMissingColumns=True), facts)
     if seeds:
-        ends = found.where(by_seed.isin(seeds)).groupBy("seed").agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
-        runs = runs.join(F.broadcast(ends), "seed", "left")
+        ends = found.where(by_seed.isin(seeds)).groupBy(by_seed.alias("_seed")).agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
+        runs = runs.join(F.broadcast(ends), by_seed == F.col("_seed"), "left")
         runs = runs.withColumns({"low": F.coalesce("least", "low"), "high": F.coalesce("most", "high")})
     return runs
 
@@ -190,7 +213,7 @@ def with_repeats(documents: DataFrame, cut: Callable[[tx.Piece], Items], length:
     )
     fields = "rank long, doc long, place long"
     find, run_fields = _find_runs(cut, length, seed), f"seed long, {fields}"
-    sampled = rows.sample(SAMPLED, 1).mapInArrow(find, run_fields)
+    sampled = rows.sample(SAMPLED, 1).mapInArrow(find, run_fields).withColumn("seed", bare_seed())
     ranks = frequent(sampled, "rank", "seed")
     seeds = {*(own for own, in frequent(sampled, "seed")), *(own for _, own in ranks)}
     found = run_facts(rows.mapInArrow(find, run_fields), sorted(seeds), [rank for rank, _ in ranks])
@@ -207,6 +230,8 @@ def with_repeats(documents: DataFrame, cut: Callable[[tx.Piece], Items], length:
     open_runs = lists.where("size(open) > 0").select("doc", "tag", "open")
     split = _find_windows(cut, length)
     common = frequent(rows.sample(SAMPLED, 1).join(open_runs, ["doc", "tag"]).mapInArrow(split, fields), "rank")
+    # Files whose last query was still being reported above go now, before the texts are shuffled.
+    release_shuffles(documents.sparkSession)
     windows = found_elsewhere(rows.join(open_runs, ["doc", "tag"]).mapInArrow(split, fields), [rank for rank, in common], earlier_only)
     single = windows.select("doc", tag, place).groupBy("doc", "tag").agg(F.collect_list("place").alias("single"))
     none = F.array().cast("array<long>")

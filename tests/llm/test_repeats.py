@@ -80,6 +80,21 @@ def test_different_texts_behind_one_header_stay(spark):
     assert got.where("n_removed > 0").count() == 0
 
 
+def test_runs_with_only_a_short_string_in_common_are_left_alone(spark):
+    rng = random.Random(5)
+
+    def own(size: int) -> str:
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+
+    phrases = [own(24) for _ in range(40)]
+    texts = [(i, 0, "".join(own(40) + phrase for phrase in phrases)) for i in range(8)]
+    found = spark.createDataFrame(texts, "doc long, tag long, text string").mapInArrow(
+        repeats._find_runs(repeats.byte_items, 50, 20), "seed long, rank long, doc long, place long"
+    )
+    assert found.groupBy(repeats.bare_seed()).count().where("count > 3").count() > 0
+    assert repeats.run_facts(found, [], []).where("low != high").count() == 0
+
+
 def test_near_duplicates(spark, rows):
     sets = {}
     for i, text, *_ in rows:
