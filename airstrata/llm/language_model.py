@@ -75,19 +75,20 @@ def _bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 class Mixer(NamedTuple):
-    """Bit counts by context and slot, mixing weights by gate, and the refinement table."""
+    """Counts of either bit by context and slot, mixing weights by gate, and the refinement table."""
 
     ones: np.ndarray
-    total: np.ndarray
+    zeros: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
 
     def _inputs(self, slots: np.ndarray, bit: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Stretched predictions (context x place) and gates; with `bit`, that occurrence is left out."""
         order = np.arange(len(ORDERS))[:, None]
-        ones, total = self.ones[order, slots].astype(np.float64), self.total[order, slots].astype(np.float64)
+        ones, zeros = self.ones[order, slots].astype(np.float64), self.zeros[order, slots].astype(np.float64)
         if bit is not None:
-            ones, total = ones - bit, total - 1
+            ones, zeros = ones - bit, zeros - (1 - bit.astype(np.float64))
+        total = ones + zeros
         level = np.searchsorted(KNOWN, total[-3::2], "right")
         inputs = _stretch((ones + 0.02) / (total + 0.04))
         return np.concatenate([inputs, np.ones((1, inputs.shape[1]))]), level[1] * (len(KNOWN) + 1) + level[0]
@@ -173,11 +174,10 @@ def _context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 n = count[start : start + 20_000][owner]
                 for k, s in enumerate(slots):
                     np.add.at(seen[k], 2 * s + bit, n)
-    ones = seen.ravel()[1::2]
-    total = ones + seen.ravel()[::2]
-    slot = np.flatnonzero(total)
+    zeros, ones = seen.ravel()[::2], seen.ravel()[1::2]
+    slot = np.flatnonzero(ones + zeros)
     for part in np.array_split(slot, max(1, len(slot) // 100_000)):
-        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(ones[part]), pa.array(total[part])], names=["slot", "ones", "total"])
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(ones[part]), pa.array(zeros[part])], names=["slot", "ones", "zeros"])
 
 
 def train(vocabulary: DataFrame, texts: int) -> Callable[[], Mixer]:
@@ -187,15 +187,16 @@ def train(vocabulary: DataFrame, texts: int) -> Callable[[], Mixer]:
     """
     some = vocabulary.where("n > 0").select("word", "n")
     ends = vocabulary.sparkSession.createDataFrame([(b"", texts)], "word binary, n long")
-    tables = some.union(ends).mapInArrow(_context_counts, "slot long, ones double, total double")
-    ones, total = np.zeros((2, len(ORDERS) * SLOTS), np.float32)
-    for b in tables.groupBy("slot").agg(F.sum("ones").cast("float").alias("ones"), F.sum("total").cast("float").alias("total")).toArrow().to_batches():
-        ones[b.column(0).to_numpy()], total[b.column(0).to_numpy()] = b.column(1).to_numpy(), b.column(2).to_numpy()
+    tables = some.union(ends).mapInArrow(_context_counts, "slot long, ones double, zeros double")
+    # Single precision rounds large counts; kept apart, neither bit's count falls below zero when one occurrence is left out.
+    ones, zeros = np.zeros((2, len(ORDERS) * SLOTS), np.float32)
+    for b in tables.groupBy("slot").agg(F.sum("ones").cast("float").alias("ones"), F.sum("zeros").cast("float").alias("zeros")).toArrow().to_batches():
+        ones[b.column(0).to_numpy()], zeros[b.column(0).to_numpy()] = b.column(1).to_numpy(), b.column(2).to_numpy()
     shape = (len(ORDERS), SLOTS)
     weights = np.full((GATES, len(ORDERS) + 1), 1 / len(ORDERS))
     weights[:, -1] = 0
     refined = np.tile(_squash(np.linspace(-12, 12, STEPS + 1)), GATES)
-    counts = vocabulary.sparkSession.sparkContext.broadcast((ones.reshape(shape), total.reshape(shape)))
+    counts = vocabulary.sparkSession.sparkContext.broadcast((ones.reshape(shape), zeros.reshape(shape)))
 
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Mixer(*counts.value, weights.copy(), refined)

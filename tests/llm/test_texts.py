@@ -135,6 +135,12 @@ def test_language_model_scores_rare_and_frequent_words_alike(spark, monkeypatch)
     assert all(scores[0][i] == pytest.approx(scores[1][i], abs=1e-6) for i in range(40))
 
 
+def test_language_model_learns_from_very_frequent_words(spark):
+    words = spark.createDataFrame([(b"a", 1), (b"b", 2**26)], "word binary, n long")
+    often, once, unseen = language_model.train(words, 1)().score([b"b", b"a", b"~~"])
+    assert unseen < once < often < 0
+
+
 def test_line_rules(spark):
     menu = "home news about contact imprint terms"
     rows = [(i, f"{menu}\n{' '.join(c * (i + 1) for c in 'abcdefghi')}", "a") for i in range(30)]
