@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airstrata.operators import analysis, mart, quality
 from airstrata.operators.corrections import corrected
-from airstrata.plans import load, runs
+from airstrata.plans import load, repairs, runs
 from airstrata.plans.collect import collect
 from airstrata.plans.store import LayerStore
 from airstrata.sources.landing import read_landing_root
@@ -129,7 +129,7 @@ def test_backfill_sets_bad_files_aside_and_loads_once(spark, tmp_path):
         assert [(r.avg_pm10, r.record_count) for r in runs.backfill(store, objects, R1).collect()] == [(30.0, 2)]
         assert store.counts() == {"raw": 3, "staging": 2, "mart": 1}
         assert sorted(r.reason for r in store.read_set_aside().collect()) == ["bad_stamp", "no_dataTime"]
-    changed = load.apply_corrections(store, R2).collect()
+    changed = repairs.apply_corrections(store, R2).collect()
     assert [(r.station_name, float(r.pm10_value)) for r in changed] == [("가동", 30.0)]
     assert _mart(store)["서울"].avg_pm10 == 40
     again = corrected(corrected(store.read_staging(), store.read_raw()).drop("corrected"), store.read_raw())
