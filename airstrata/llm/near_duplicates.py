@@ -11,8 +11,9 @@ member. Two members that are alike without being like the hub differ from it in
 shingles. So what a member has and its hub lacks is sketched in turn, and members of one
 hub that agree in a coordinate of that sketch form a new bucket with a hub of its own.
 This goes on until no new pair is found: pages of one template, for example, part
-at once into those that share something besides the template. Each pair is confirmed on
-the full sets, and confirmed links are joined into components.
+at once into those that share something besides the template. Where so few of a hub's members
+are left that one task can hold their sets, they are all compared with each other instead. Each
+pair is confirmed on the full sets, and confirmed links are joined into components.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ REST_SIZE, SHARED_RESTS = 32, 2
 BROADCAST_IDS = 2_000_000
 #: Comparisons with one hub that share one copy of its set.
 HUB_SHARE = 500
+#: Members of one hub are all compared with each other when there are no more of them, with no more shingles in all.
+FAMILY_MEMBERS, FAMILY_SHINGLES = 500, 500_000
 
 
 def shingle_sets(piece: tx.Piece, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,18 +142,60 @@ def _compare(percent: int):
             keys = tx.mix(keys + tx.mix(hub[:, None] + np.arange(REST_SIZE, dtype=np.uint64)[None, :] * np.uint64(0x9E3779B97F4A7C15)))[sizes > 0]
             ends = np.r_[0, np.cumsum((sizes > 0) * REST_SIZE)].astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, keys.view(np.int64).ravel())
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(alike, pa.bool_()), lists], names=["node", "hub", "alike", "keys"])
+            shingles = pa.array([len(x.as_buffer()) // 8 for x in b.column(2)], pa.int64())
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(alike, pa.bool_()), shingles, lists], names=["node", "hub", "alike", "shingles", "keys"])
 
     return run
 
 
-def _meetings(rows: DataFrame, shared: int) -> DataFrame:
-    """node, hub: members of buckets (key, node, component) with the buckets' hubs, where `shared` or more agree.
+def _family_links(percent: int):
+    """Links that join the members of one family (node, items) whose sets overlap enough, directly or over others."""
+
+    def run(family: pa.Table) -> pa.Table:
+        nodes = family.column("node").to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in family.column("items")]
+        sizes = np.array([len(x) for x in sets])
+        _, item, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        often = times > 1
+        row, item = np.repeat(np.arange(len(sets)), sizes)[often[item]], (np.cumsum(often) - 1)[item[often[item]]]
+        order = np.argsort(item, kind="stable")
+        row, item = row[order], item[order]
+        both = np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, int(often.sum()), 4096):
+            part = slice(*np.searchsorted(item, (start, start + 4096)))
+            has = np.zeros((len(sets), 4096), np.float32)
+            has[row[part], item[part] - start] = 1
+            both += has @ has.T
+        np.fill_diagonal(both, sizes)
+        alike = 100 * both.astype(np.int64) >= percent * (sizes[:, None] + sizes - both.astype(np.int64))
+        label, last = np.arange(len(sets)), None
+        while last is None or (label != last).any():
+            label, last = np.where(alike, label, len(sets)).min(1), label
+        return pa.table({"node": nodes, "hub": nodes[label]}).filter(pa.array(label != np.arange(len(sets))))
 
-    A bucket's hub is the member with most others in its buckets. Buckets of one component are left out.
-    """
+    return run
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    """The rows (key, node, component) of buckets with more than one component, with the bucket's number of `members`."""
     sizes = rows.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-    live = with_facts(rows, sizes.where("low < high").select("key", "members"), "key").where("members IS NOT NULL").checkpoint()
+    return with_facts(rows, sizes.where("low < high").select("key", "members"), "key").where("members IS NOT NULL").checkpoint()
+
+
+def _families(live: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """family, node: members of one hub who are few enough to be all compared; and the `live` rows of the others."""
+    members = live.groupBy("family", "node").agg(F.max("shingles").alias("shingles"))
+    sizes = members.groupBy("family").agg(F.count("*").alias("members"), F.sum("shingles").alias("total"))
+    small = sizes.where((F.col("members") <= FAMILY_MEMBERS) & (F.col("total") <= FAMILY_SHINGLES)).select("family", F.col("members").alias("relatives"), "members")
+    dealt = with_facts(live.withColumnRenamed("members", "met"), small, "family").checkpoint()
+    return dealt.where("relatives IS NOT NULL").select("family", "node").distinct().checkpoint(), dealt.where("relatives IS NULL").select("key", "node", "component", F.col("met").alias("members"))
+
+
+def _meetings(live: DataFrame, shared: int) -> DataFrame:
+    """node, hub: members of `live` buckets with the buckets' hubs, where `shared` or more agree.
+
+    A bucket's hub is the member with most others in its buckets.
+    """
     weights = live.groupBy("node").agg(F.sum("members").alias("weight"))
     hubs = live.join(weights, "node").groupBy("key").agg(F.count("*").alias("members"), F.max(F.struct("weight", "node", "component")).alias("hub"))
     hubs = hubs.select("key", "members", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
@@ -158,9 +203,10 @@ def _meetings(rows: DataFrame, shared: int) -> DataFrame:
     return met.groupBy("node", "hub").agg(F.count("*").alias("n")).where(F.col("n") >= shared).select("node", "hub")
 
 
-def _compared(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """node, hub, alike and keys for pairs of documents, by their full sets."""
-    wanted = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct().checkpoint()
+def _compared(texts: DataFrame, pairs: DataFrame, families: DataFrame | None, size: int, percent: int) -> DataFrame:
+    """node, hub, alike, shingles and keys for pairs of documents, by their full sets; for families, links alone."""
+    wanted = pairs.select(F.explode(F.array("node", "hub")).alias("node"))
+    wanted = (wanted.union(families.select("node")) if families else wanted).distinct().checkpoint()
     few = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
     sets = texts.join(few, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_sets(size), "node long, items binary")
     sets = sets.groupBy("node").agg(F.max("items").alias("items")).checkpoint()
@@ -169,7 +215,11 @@ def _compared(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> Da
     dealt = with_facts(pairs, hubs, "hub").withColumn("copy", F.pmod(F.xxhash64("node"), F.col("copies")))
     copied = hubs.join(sets.select(F.col("node").alias("hub"), F.col("items").alias("y")), "hub").select("hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"), "y")
     both = dealt.join(sets.select("node", F.col("items").alias("x")), "node").join(copied, ["hub", "copy"])
-    return both.select("node", "hub", "x", "y").mapInArrow(_compare(percent), "node long, hub long, alike boolean, keys array<long>")
+    compared = both.select("node", "hub", "x", "y").mapInArrow(_compare(percent), "node long, hub long, alike boolean, shingles long, keys array<long>")
+    if not families:
+        return compared
+    links = families.join(sets, "node").groupBy("family").applyInArrow(_family_links(percent), "node long, hub long")
+    return compared.unionByName(links.withColumn("alike", F.lit(True)), allowMissingColumns=True)
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -193,15 +243,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     rows = nodes.select("node", F.col("node").alias("component"), F.explode("bands").alias("key"))
     # Rounds hand over written tables: read anew, they bring along neither old plans nor what Spark inferred from them.
     folder = new_work_dir(spark, "near-duplicates")
-    shared, turn = SHARED_BANDS, 0
+    shared, turn, families = SHARED_BANDS, 0, None
     while True:
-        pairs = _meetings(rows, shared)
+        live = _live(rows)
+        if turn:
+            families, live = _families(live)
+        pairs = _meetings(live, shared)
         if turn:
             pairs = pairs.join(spark.read.parquet(f"{folder}/compared").select("node", "hub"), ["node", "hub"], "left_anti")
         pairs = pairs.checkpoint()
-        if turn and not pairs.take(1):
+        if turn and not pairs.take(1) and not families.take(1):
             break
-        _compared(texts, pairs, shingle_words, percent).write.parquet(f"{folder}/compared/turn={turn}")
+        _compared(texts, pairs, families, shingle_words, percent).write.parquet(f"{folder}/compared/turn={turn}")
         release_shuffles(spark)
         compared = spark.read.parquet(f"{folder}/compared")
         latest = compared.where(F.col("turn") == turn)
@@ -209,8 +262,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
             links = same.union(compared.where("alike").select(F.col("node").alias("a"), F.col("hub").alias("b")))
             components(links).write.parquet(f"{folder}/components/{turn}")
             found = spark.read.parquet(f"{folder}/components/{turn}")
-        rows = latest.select("node", F.explode("keys").alias("key")).join(found, "node", "left")
-        rows = rows.select("key", "node", F.coalesce("component", "node").alias("component"))
+        rows = latest.select("node", F.col("hub").alias("family"), "shingles", F.explode("keys").alias("key")).join(found, "node", "left")
+        rows = rows.select("key", "node", F.coalesce("component", "node").alias("component"), "family", "shingles")
         shared, turn = SHARED_RESTS, turn + 1
     return (
         described.select("doc_id", "n_shingles")

@@ -7,9 +7,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from airstrata.llm import repeats
+from airstrata.llm import near_duplicates as near_duplicates_module
 from airstrata.llm.near_duplicates import near_duplicates
 from airstrata.llm.repeated_bytes import without_earlier_strings
 from airstrata.llm.repeated_passages import without_repeated_passages
@@ -132,3 +135,35 @@ def test_near_copies_among_pages_of_one_template(spark):
     rows = spark.createDataFrame(pages, "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in near_duplicates(rows, shingle_words=3, percent=85).collect()}
     assert sum(found[i] == found[i + 1] == i for i in range(0, 400, 2)) >= 198
+
+
+def test_pages_that_share_paragraphs_are_compared_in_few_rounds(spark, monkeypatch):
+    # Made-up pages: one template, and half of the same paragraphs in each, no two pages with more than six in common.
+    rng = random.Random(11)
+    paragraphs = [" ".join(f"{k}w{i}" for i in range(30)) for k in range(16)]
+    template, chosen = " ".join(f"t{i}" for i in range(400)), []
+    while len(chosen) < 120:
+        new = set(rng.sample(range(16), 8))
+        chosen += [new] * all(len(new & other) <= 6 for other in chosen)
+    texts = [" ".join([template, *(paragraphs[k] for k in sorted(page))]) for page in chosen]
+    texts += [f"{text} end" for text in texts[:20]]
+    rounds = []
+    compared = near_duplicates_module._compared
+    monkeypatch.setattr(near_duplicates_module, "_compared", lambda *args: rounds.append(1) or compared(*args))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(rows, shingle_words=3, percent=85).collect()}
+    assert got == {i: i % 120 for i in range(140)}
+    assert len(rounds) <= 3
+
+
+def test_family_links_join_all_alike_sets():
+    rng = np.random.default_rng(3)
+    common = rng.integers(1, 2**63, 300, dtype=np.uint64)
+    sets = [np.unique(np.r_[rng.choice(common, rng.integers(1, 300), replace=False), rng.integers(1, 2**63, 5, dtype=np.uint64)]) for _ in range(80)]
+    family = pa.table({"node": range(100, 180), "items": pa.array([x.tobytes() for x in sets], pa.binary())})
+    found = {r["node"]: r["hub"] for r in near_duplicates_module._family_links(60)(family).to_pylist()}
+    alike = [[100 * len(np.intersect1d(x, y)) >= 60 * len(np.union1d(x, y)) for y in sets] for x in sets]
+    label = list(range(80))
+    for _ in sets:
+        label = [min(label[j] for j in range(80) if alike[i][j]) for i in range(80)]
+    assert [found.get(100 + i, 100 + i) for i in range(80)] == [100 + x for x in label]
