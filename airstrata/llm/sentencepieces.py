@@ -26,7 +26,9 @@ from airstrata.llm import text as tx
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 #: Encoded words are kept from one batch to the next until there are so many.
-KEPT_WORDS = 250_000
+KEPT_WORDS = 150_000
+#: Texts are encoded in pieces of about so many bytes: the more words are sorted together, the more letters they share.
+CODED_BYTES = 2 << 20
 #: What an unknown character costs below the worst piece, for unigram models.
 UNKNOWN_PENALTY = 10.0
 
@@ -48,10 +50,8 @@ class Pieces:
         if any(MARK in names[i].lstrip(MARK) for i in plain):
             raise ValueError("pieces that go across words are not supported")
         self.score = {names[i]: self.processor.get_score(i) for i in plain}
-        #: The length of the longest piece that ends in the same two letters, to try no longer ones.
-        self.longest: dict[str, int] = {}
-        for piece in self.packed:
-            self.longest[piece[-2:]] = max(len(piece), self.longest.get(piece[-2:], 1))
+        #: Every beginning of a piece, with the pieces that it ends in, longest first; filled in when first met.
+        self.endings: dict[str, tuple[str, ...] | None] = {piece[:n]: None for piece in self.packed for n in range(len(piece) + 1)}
         self.unigram = unigram
         self.unknown_score = min(self.score.values()) - UNKNOWN_PENALTY
         unknown = self.processor.unk_id()
@@ -66,7 +66,7 @@ class Pieces:
         self.data = np.frombuffer(b"".join(parts), np.uint8)
         self.known: dict[str, bytes] = {}
         self.merges = lru_cache(40_000)(self._merges)
-        self.stays = lru_cache(400_000)(self._stays)
+        self.stays = lru_cache(200_000)(self._stays)
 
     def _merges(self, piece: str) -> list[tuple[float, str, str]] | None:
         """How the letters of `piece` merge, best pair first: each step's score, and the
@@ -82,7 +82,11 @@ class Pieces:
         return [*steps, (-np.inf, "", "")]
 
     def _stays(self, left: str, right: str) -> bool:
-        """Whether the letters of both pieces, merged together best pair first, end as just these two."""
+        """Whether the letters of both pieces, merged together best pair first, end as just these two.
+
+        Nothing merges across the start of a word or with an unknown letter."""
+        if left not in self.score:
+            return self.merges(right) is not None
         ours, theirs = self.merges(left), self.merges(right)
         if not ours or not theirs:
             return False
@@ -99,38 +103,52 @@ class Pieces:
             else:
                 j += 1
 
+    def _after(self, tail: str, letter: str) -> str:
+        """The longest end of `tail` and `letter` that begins a piece: all pieces that end there lie in it."""
+        tail += letter
+        while tail not in self.endings:
+            tail = tail[1:]
+        if self.endings[tail] is None:
+            self.endings[tail] = tuple(tail[k:] for k in range(len(tail)) if tail[k:] in self.score)
+        return tail
+
     def _unigram_states(self, word: str, shared: int, states: list[tuple[float, str]]) -> None:
         """Append the state of every prefix longer than `shared`: its best score and its last piece."""
-        for end in range(shared + 1, len(word) + 1):
-            best = (states[end - 1][0] + self.unknown_score, word[end - 1])
-            for start in range(max(0, end - self.longest.get(word[max(0, end - 2) : end], 1)), end):
-                piece = word[start:end]
-                if piece in self.score:
-                    best = max(best, (states[start][0] + self.score[piece], piece))
-            states.append(best)
-
-    def _pair_states(self, word: str, shared: int, states: list[tuple[float, str]]) -> None:
-        """Append the state of every prefix longer than `shared`: 0 and its last piece."""
-        for end in range(shared + 1, len(word) + 1):
-            last = word[end - 1]
-            for start in range(max(0, end - self.longest.get(word[max(0, end - 2) : end], 1)), end):
-                piece = word[start:end]
-                if piece in self.score:
-                    before = states[start][1]
-                    if self.stays(before, piece) if before in self.score else self.merges(piece):
-                        last = piece
-                        break
-            states.append((0.0, last))
+        tail = ""
+        for end, letter in enumerate(word, 1):
+            tail = self._after(tail, letter)
+            if end > shared:
+                options = [(states[end - len(x)][0] + self.score[x], x) for x in self.endings[tail]]
+                states.append(max([(states[end - 1][0] + self.unknown_score, letter), *options]))
+
+    def _pair_states(self, word: str, shared: int, states: list[tuple[str, str]]) -> None:
+        """Append the state of every prefix longer than `shared`: the end of it that begins a piece, and its last piece."""
+        endings, stays = self.endings, self.stays
+        tail = states[shared][0]
+        for end in range(shared, len(word)):
+            last = word[end]
+            tail += last
+            if not endings.get(tail):
+                tail = self._after(tail[:-1], last)
+            for piece in endings[tail]:
+                if stays(states[end + 1 - len(piece)][1], piece):
+                    last = piece
+                    break
+            states.append((tail, last))
 
     def learn(self, words: set[str]) -> None:
         """Encode distinct marked words, sorted, into `known`."""
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        states: list[tuple[float, str]] = [(0.0, "")]
+        states: list = [(0.0, "") if self.unigram else ("", "")]
         extend = self._unigram_states if self.unigram else self._pair_states
         last = ""
         for word in sorted(words - self.known.keys()):
-            shared = len(os.path.commonprefix((last, word)))
+            shared = 0
+            for ours, theirs in zip(last, word):
+                if ours != theirs:
+                    break
+                shared += 1
             del states[shared + 1 :]
             extend(word, shared, states)
             parts, end = [], len(word)
@@ -138,7 +156,8 @@ class Pieces:
                 piece = states[end][1]
                 parts.append(self.packed.get(piece) or b"".join(self.packed_byte[x] for x in piece.encode()))
                 end -= len(piece)
-            self.known[word] = b"".join(reversed(parts))
+            parts.reverse()
+            self.known[word] = b"".join(parts)
             last = word
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -169,7 +188,7 @@ def encode(documents: DataFrame, model: bytes, name: str = "pieces") -> DataFram
         pieces = pieces_of(shared.value)
         for b in batches:
             column = b.column(b.schema.get_field_index("text"))
-            for part in tx.pieces(column):
+            for part in tx.pieces(column, CODED_BYTES):
                 rows = b.slice(part.first, part.rows())
                 text = column.slice(part.first, part.rows())
                 done = pieces.encode(text.fill_null("").to_pylist())

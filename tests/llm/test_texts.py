@@ -23,6 +23,15 @@ def test_pieces_equal_the_library(spark):
     assert sentencepieces.encode(rows.limit(0), model).collect() == []
 
 
+def test_only_pieces_that_end_at_a_letter_are_tried():
+    pieces = sentencepieces.Pieces(sentencepieces.read_model())
+    for word in ("▁theatre", "▁xqzjunction", "▁日本the", "ing" * 9):
+        tail = ""
+        for end, letter in enumerate(word, 1):
+            tail = pieces._after(tail, letter)
+            assert pieces.endings[tail] == tuple(word[k:end] for k in range(end) if word[k:end] in pieces.score)
+
+
 def test_unigram_states_find_the_best_sum():
     pieces = sentencepieces.Pieces(sentencepieces.read_model(), unigram=True)
     pieces.score = {"a": -1.0, "b": -1.0, "ab": -1.5, "aba": -4.0, "ba": -1.2}
