@@ -25,10 +25,12 @@ from airstrata.llm import text as tx
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
-#: Encoded words are kept from one batch to the next until there are so many.
-KEPT_WORDS = 150_000
+#: Encoded words are kept from one batch to the next until there are so many, and until the task ends.
+KEPT_WORDS = 100_000
 #: Texts are encoded in pieces of about so many bytes: the more words are sorted together, the more letters they share.
 CODED_BYTES = 2 << 20
+#: So many rows are decoded and handed on at once.
+DECODED_ROWS = 1000
 #: What an unknown character costs below the worst piece, for unigram models.
 UNKNOWN_PENALTY = 10.0
 
@@ -66,7 +68,7 @@ class Pieces:
         self.data = np.frombuffer(b"".join(parts), np.uint8)
         self.known: dict[str, bytes] = {}
         self.merges = lru_cache(40_000)(self._merges)
-        self.stays = lru_cache(200_000)(self._stays)
+        self.stays = lru_cache(150_000)(self._stays)
 
     def _merges(self, piece: str) -> list[tuple[float, str, str]] | None:
         """How the letters of `piece` merge, best pair first: each step's score, and the
@@ -160,6 +162,14 @@ class Pieces:
             self.known[word] = b"".join(parts)
             last = word
 
+    def forget(self) -> None:
+        """Free what was kept for further words; Spark's Python workers outlive their task."""
+        self.known.clear()
+        self.merges.cache_clear()
+        self.stays.cache_clear()
+        self.endings = dict.fromkeys(self.endings)
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The piece ids of each text, as 32-bit integers."""
         cut = [self.cut(x) for x in self.processor.normalize(texts)] if texts else []
@@ -174,7 +184,7 @@ class Pieces:
 
 @lru_cache(1)
 def pieces_of(model: bytes) -> Pieces:
-    """The model's pieces, kept with the words they have encoded for the worker's next task."""
+    """The model's pieces, kept for the worker's next task."""
     return Pieces(model)
 
 
@@ -195,6 +205,7 @@ def encode(documents: DataFrame, model: bytes, name: str = "pieces") -> DataFram
                 ends = np.cumsum([0, *(len(x) // 4 for x in done)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends, mask=np.r_[text.is_null().to_numpy(False), False]), np.frombuffer(b"".join(done), np.int32))
                 yield pa.RecordBatch.from_arrays([*rows.columns, ids], names=[*b.schema.names, name])
+        pieces.forget()
 
     return kept.mapInArrow(run, schema)
 
@@ -208,9 +219,12 @@ def decode(encoded: DataFrame, model: bytes, name: str = "pieces", text: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(shared.value)
         for b in batches:
-            ids = b.column(b.schema.get_field_index(name))
-            texts = [pieces.decode(x.values.to_numpy()) if x.is_valid else None for x in ids]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], names=[*b.schema.names, text])
+            for start in range(0, b.num_rows, DECODED_ROWS):
+                rows = b.slice(start, DECODED_ROWS)
+                ids = rows.column(b.schema.get_field_index(name))
+                texts = [pieces.decode(x.values.to_numpy()) if x.is_valid else None for x in ids]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=[*b.schema.names, text])
+        pieces.forget()
 
     return kept.mapInArrow(run, schema)
 

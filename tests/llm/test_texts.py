@@ -32,6 +32,14 @@ def test_only_pieces_that_end_at_a_letter_are_tried():
             assert pieces.endings[tail] == tuple(word[k:end] for k in range(end) if word[k:end] in pieces.score)
 
 
+def test_forgotten_words_are_encoded_again():
+    pieces = sentencepieces.Pieces(sentencepieces.read_model())
+    first = pieces.encode(["the theatre, there", "日本"])
+    pieces.forget()
+    assert not pieces.known and not pieces.stays.cache_info().currsize and not any(pieces.endings.values())
+    assert pieces.encode(["the theatre, there", "日本"]) == first
+
+
 def test_unigram_states_find_the_best_sum():
     pieces = sentencepieces.Pieces(sentencepieces.read_model(), unigram=True)
     pieces.score = {"a": -1.0, "b": -1.0, "ab": -1.5, "aba": -4.0, "ba": -1.2}
