@@ -39,6 +39,8 @@ REST_SIZE, SHARED_RESTS = 32, 2
 BROADCAST_IDS = 2_000_000
 #: Comparisons with one hub that share one copy of its set.
 HUB_SHARE = 500
+#: So many pairs are worked on at once, as each brings two whole sets.
+COMPARED_ROWS = 1000
 #: Members of one hub are all compared with each other when there are no more of them, with no more shingles in all.
 FAMILY_MEMBERS, FAMILY_SHINGLES = 500, 500_000
 
@@ -127,7 +129,7 @@ def _compare(percent: int):
     """Whether a node's and its hub's sets overlap enough, and keys of what the node has besides."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (b.slice(start, COMPARED_ROWS) for b in batches for start in range(0, b.num_rows, COMPARED_ROWS)):
             alike, rests = [], []
             for x, y in zip(b.column(2), b.column(3)):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
