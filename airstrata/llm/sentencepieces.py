@@ -13,7 +13,6 @@ intact beside the piece before it, so the states are found in the same single pa
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,8 +24,12 @@ from airstrata.llm import text as tx
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
-#: Encoded words are kept from one batch to the next until there are so many, and until the task ends.
-KEPT_WORDS = 100_000
+#: Encoded words are kept until the task ends; once there are so many, only those that the latest texts use are.
+KEPT_WORDS = 250_000
+#: So many steps from one letter to the next are kept.
+KEPT_STEPS = 150_000
+#: States of so many letters are shared between words at most; few words have more in common.
+SHARED_LETTERS = 64
 #: Texts are encoded in pieces of about so many bytes: the more words are sorted together, the more letters they share.
 CODED_BYTES = 2 << 20
 #: So many rows are decoded and handed on at once.
@@ -35,8 +38,23 @@ DECODED_ROWS = 1000
 UNKNOWN_PENALTY = 10.0
 
 
+def shared_letters(words: list[str]) -> list[int]:
+    """How many of its first letters each word shares with the word before it, up to SHARED_LETTERS."""
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    size = np.fromiter(map(len, words), np.int64, len(words))
+    start = np.cumsum(size) - size
+    shared = np.zeros(len(words), np.int64)
+    room = np.r_[0, np.minimum(size[1:], size[:-1])][: len(words)]
+    same = np.flatnonzero(room)
+    for n in range(1, SHARED_LETTERS + 1):
+        same = same[letters[start[same] + n - 1] == letters[start[same - 1] + n - 1]]
+        shared[same] = n
+        same = same[room[same] > n]
+    return shared.tolist()
+
+
 class Pieces:
-    """The pieces of a serialised SentencePiece model, ready to encode and decode.
+    """The pieces of a serialised SentencePiece model, ready to encode.
 
     `unigram` says how the model segments; byte-pair is the default.
     """
@@ -59,14 +77,10 @@ class Pieces:
         unknown = self.processor.unk_id()
         byte = {int(names[i][3:5], 16): i for i in ids if self.processor.is_byte(i)}
         self.packed_byte = [byte.get(x, unknown).to_bytes(4, "little") for x in range(256)]
-        line = "" if any("\n" in x for x in self.packed) else "\n"
-        self.cut = re.compile(f"{MARK}*[^{MARK}{line}]+|{MARK}+" + (f"|{line}" if line else "")).findall
-        parts = [b"" if self.processor.is_control(i) else bytes([int(names[i][3:5], 16)]) if self.processor.is_byte(i) else names[i].replace(MARK, " ").encode() for i in ids]
-        parts[unknown] = " ⁇ ".encode()
-        self.ends = np.cumsum([len(x) for x in parts])
-        self.starts = self.ends - [len(x) for x in parts]
-        self.data = np.frombuffer(b"".join(parts), np.uint8)
+        self.lines = not any("\n" in x for x in self.packed)
         self.known: dict[str, bytes] = {}
+        #: By a beginning of a piece and the next letter: what `_step` found there.
+        self.steps: dict[str, tuple[str, list[tuple[str, int, bytes]]]] = {}
         self.merges = lru_cache(40_000)(self._merges)
         self.stays = lru_cache(150_000)(self._stays)
 
@@ -114,6 +128,18 @@ class Pieces:
             self.endings[tail] = tuple(tail[k:] for k in range(len(tail)) if tail[k:] in self.score)
         return tail
 
+    def _code(self, piece: str) -> bytes:
+        """The id of a piece, or those of an unknown letter's bytes."""
+        return self.packed.get(piece) or b"".join(self.packed_byte[x] for x in piece.encode())
+
+    def _step(self, letters: str) -> tuple[str, list[tuple[str, int, bytes]]]:
+        """The longest end of `letters` that begins a piece, and the pieces that end there with their lengths and ids."""
+        if len(self.steps) > KEPT_STEPS:
+            self.steps.clear()
+        tail = self._after(letters[:-1], letters[-1])
+        self.steps[letters] = tail, [(x, len(x), self.packed[x]) for x in self.endings[tail]]
+        return self.steps[letters]
+
     def _unigram_states(self, word: str, shared: int, states: list[tuple[float, str]]) -> None:
         """Append the state of every prefix longer than `shared`: its best score and its last piece."""
         tail = ""
@@ -123,58 +149,113 @@ class Pieces:
                 options = [(states[end - len(x)][0] + self.score[x], x) for x in self.endings[tail]]
                 states.append(max([(states[end - 1][0] + self.unknown_score, letter), *options]))
 
-    def _pair_states(self, word: str, shared: int, states: list[tuple[str, str]]) -> None:
-        """Append the state of every prefix longer than `shared`: the end of it that begins a piece, and its last piece."""
-        endings, stays = self.endings, self.stays
+    def _unigram_ids(self, word: str, shared: int, states: list[tuple[float, str]]) -> bytes:
+        """The ids of `word`, read backwards from the last pieces of its prefixes."""
+        self._unigram_states(word, shared, states)
+        parts, end = [], len(word)
+        while end:
+            parts.append(self._code(states[end][1]))
+            end -= len(states[end][1])
+        return b"".join(reversed(parts))
+
+    def _pair_ids(self, word: str, shared: int, states: list[tuple]) -> bytes:
+        """The ids of `word`.
+
+        Appends the state of every prefix longer than `shared`: the end of it that begins a piece,
+        its last piece with its id, and the state before that piece."""
+        known, stays = self.steps.get, self.stays
         tail = states[shared][0]
         for end in range(shared, len(word)):
-            last = word[end]
-            tail += last
-            if not endings.get(tail):
-                tail = self._after(tail[:-1], last)
-            for piece in endings[tail]:
-                if stays(states[end + 1 - len(piece)][1], piece):
-                    last = piece
+            tail += word[end]
+            tail, pieces = known(tail) or self._step(tail)
+            for piece, size, code in pieces:
+                before = states[end + 1 - size]
+                if stays(before[1], piece):
+                    states.append((tail, piece, code, before))
                     break
-            states.append((tail, last))
+            else:
+                states.append((tail, word[end], self._code(word[end]), states[end]))
+        parts, state = [], states[-1]
+        while state[3]:
+            parts.append(state[2])
+            state = state[3]
+        parts.reverse()
+        return b"".join(parts)
 
     def learn(self, words: set[str]) -> None:
         """Encode distinct marked words, sorted, into `known`."""
+        fresh = sorted(words - self.known.keys())
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        states: list = [(0.0, "") if self.unigram else ("", "")]
-        extend = self._unigram_states if self.unigram else self._pair_states
-        last = ""
-        for word in sorted(words - self.known.keys()):
-            shared = 0
-            for ours, theirs in zip(last, word):
-                if ours != theirs:
-                    break
-                shared += 1
+            self.known = {word: self.known[word] for word in words & self.known.keys()}
+        states: list = [(0.0, "") if self.unigram else ("", "", b"", None)]
+        ids = self._unigram_ids if self.unigram else self._pair_ids
+        for word, shared in zip(fresh, shared_letters(fresh)):
             del states[shared + 1 :]
-            extend(word, shared, states)
-            parts, end = [], len(word)
-            while end:
-                piece = states[end][1]
-                parts.append(self.packed.get(piece) or b"".join(self.packed_byte[x] for x in piece.encode()))
-                end -= len(piece)
-            parts.reverse()
-            self.known[word] = b"".join(parts)
-            last = word
+            self.known[word] = ids(word, shared, states)
 
     def forget(self) -> None:
         """Free what was kept for further words; Spark's Python workers outlive their task."""
         self.known.clear()
         self.merges.cache_clear()
         self.stays.cache_clear()
+        self.steps.clear()
         self.endings = dict.fromkeys(self.endings)
-        pa.default_memory_pool().release_unused()
+        tx.release_memory()
+
+    def _cut(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The marked words of all texts in order, and how many of them come before the end of each text.
+
+        A word starts where its marks do. Line ends stand alone, unless pieces have some inside."""
+        parts = [x.encode() for x in texts]
+        ends = np.cumsum([len(x) for x in parts])
+        whole = b"".join(parts)
+        data = np.frombuffer(whole, np.uint8)
+        mark = np.zeros(len(data) + 3, bool)
+        mark[3:-2] = (data[:-2] == MARK.encode()[0]) & (data[1:-1] == MARK.encode()[1]) & (data[2:] == MARK.encode()[2])
+        starts = np.r_[mark[3:] & ~mark[:-3], True]
+        if self.lines:
+            line = data == ord("\n")
+            starts[:-1] |= line
+            starts[1:] |= line
+        starts[0] = True
+        starts[ends] = True
+        bounds = np.flatnonzero(starts)
+        words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(whole)])
+        return words.dictionary_encode(), np.searchsorted(bounds, ends)
+
+    def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of all texts in order, and where each text's ids end."""
+        if not any(texts):
+            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+        words, ends = self._cut(self.processor.normalize(texts))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(set(distinct))
+        codes = [self.known[x] for x in distinct]
+        last = np.cumsum([len(x) // 4 for x in codes])
+        first = np.r_[0, last][:-1]
+        word = words.indices.to_numpy()
+        where, _ = tx.spans(first[word], last[word])
+        return np.frombuffer(b"".join(codes), np.int32)[where], np.r_[0, np.cumsum((last - first)[word])][ends]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The piece ids of each text, as 32-bit integers."""
-        cut = [self.cut(x) for x in self.processor.normalize(texts)] if texts else []
-        self.learn(set().union(*cut))
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        ids, ends = self.ids(texts)
+        return [ids[a:z].tobytes() for a, z in zip(np.r_[0, ends], ends)]
+
+
+class Spellings:
+    """What the piece ids of a serialised SentencePiece model stand for."""
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        processor = SentencePieceProcessor(model_proto=model)
+        names = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
+        parts = [b"" if processor.is_control(i) else bytes([int(x[3:5], 16)]) if processor.is_byte(i) else x.replace(MARK, " ").encode() for i, x in enumerate(names)]
+        parts[processor.unk_id()] = " ⁇ ".encode()
+        self.ends = np.cumsum([len(x) for x in parts])
+        self.starts = self.ends - [len(x) for x in parts]
+        self.data = np.frombuffer(b"".join(parts), np.uint8)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids stand for, without the blank that marks its first word."""
@@ -188,6 +269,12 @@ def pieces_of(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+@lru_cache(1)
+def spellings_of(model: bytes) -> Spellings:
+    """The pieces' spellings, kept for the worker's next task."""
+    return Spellings(model)
+
+
 def encode(documents: DataFrame, model: bytes, name: str = "pieces") -> DataFrame:
     """The documents with their piece ids (array of int) in column `name`; a null text gives null."""
     kept = documents.drop(name)
@@ -201,9 +288,8 @@ def encode(documents: DataFrame, model: bytes, name: str = "pieces") -> DataFram
             for part in tx.pieces(column, CODED_BYTES):
                 rows = b.slice(part.first, part.rows())
                 text = column.slice(part.first, part.rows())
-                done = pieces.encode(text.fill_null("").to_pylist())
-                ends = np.cumsum([0, *(len(x) // 4 for x in done)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends, mask=np.r_[text.is_null().to_numpy(False), False]), np.frombuffer(b"".join(done), np.int32))
+                done, ends = pieces.ids(text.fill_null("").to_pylist())
+                ids = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32), mask=np.r_[text.is_null().to_numpy(False), False]), done)
                 yield pa.RecordBatch.from_arrays([*rows.columns, ids], names=[*b.schema.names, name])
         pieces.forget()
 
@@ -217,14 +303,14 @@ def decode(encoded: DataFrame, model: bytes, name: str = "pieces", text: str = "
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pieces_of(shared.value)
+        spellings = spellings_of(shared.value)
         for b in batches:
             for start in range(0, b.num_rows, DECODED_ROWS):
                 rows = b.slice(start, DECODED_ROWS)
                 ids = rows.column(b.schema.get_field_index(name))
-                texts = [pieces.decode(x.values.to_numpy()) if x.is_valid else None for x in ids]
+                texts = [spellings.decode(x.values.to_numpy()) if x.is_valid else None for x in ids]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=[*b.schema.names, text])
-        pieces.forget()
+        tx.release_memory()
 
     return kept.mapInArrow(run, schema)
 

@@ -7,6 +7,7 @@ every n-gram or word costs a few vector operations instead of a Python string.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -137,3 +138,11 @@ def joined_words(piece: Piece, found: Words, keep: np.ndarray) -> pa.Array:
     sizes = np.bincount(row, size, piece.rows()).astype(np.int64)
     offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
     return pa.StringArray.from_buffers(piece.rows(), pa.py_buffer(offsets), pa.py_buffer(out))
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark's Python workers outlive their tasks, so call it when one ends."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)

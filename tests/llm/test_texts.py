@@ -40,6 +40,21 @@ def test_forgotten_words_are_encoded_again():
     assert pieces.encode(["the theatre, there", "日本"]) == first
 
 
+def test_words_still_in_use_stay_encoded(monkeypatch):
+    monkeypatch.setattr(sentencepieces, "KEPT_WORDS", 3)
+    pieces = sentencepieces.Pieces(sentencepieces.read_model())
+    pieces.learn({"▁the", "▁theatre", "▁there", "▁a"})
+    kept = pieces.known["▁theatre"]
+    pieces.learn({"▁theatre", "▁it"})
+    assert pieces.known.keys() == {"▁theatre", "▁it"} and pieces.known["▁theatre"] is kept
+
+
+def test_shared_letters():
+    words = sorted(["", "a", "ab", "abc", "abd", "b", "日本", "日本の", "x" * 70, "x" * 71])
+    assert sentencepieces.shared_letters(words) == [0, 0, 1, 2, 2, 0, 0, 64, 0, 2]
+    assert sentencepieces.shared_letters([]) == []
+
+
 def test_unigram_states_find_the_best_sum():
     pieces = sentencepieces.Pieces(sentencepieces.read_model(), unigram=True)
     pieces.score = {"a": -1.0, "b": -1.0, "ab": -1.5, "aba": -4.0, "ba": -1.2}
