@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from airstrata.llm import text as tx
 from airstrata.llm.graph import components, release_shuffles, with_facts
-from airstrata.session import checkpoint_root, new_work_dir
+from airstrata.session import arrow_batches, checkpoint_root, new_work_dir
 
 BANDS, BAND_ROWS = 24, 4
 #: Bands that a document and its hub must share; at a similarity of 0.8, fewer are shared once in 600 times.
@@ -39,7 +39,7 @@ REST_SIZE, SHARED_RESTS = 32, 2
 BROADCAST_IDS = 2_000_000
 #: Comparisons with one hub that share one copy of its set.
 HUB_SHARE = 500
-#: So many pairs are worked on at once, as each brings two whole sets.
+#: So many texts, or pairs with two whole sets each, are handed over and worked on at once.
 COMPARED_ROWS = 1000
 #: Members of one hub are all compared with each other when there are no more of them, with no more shingles in all.
 FAMILY_MEMBERS, FAMILY_SHINGLES = 500, 500_000
@@ -109,6 +109,7 @@ def _describe(size: int):
                     [b.column(0).slice(piece.first, n), pa.array(count), pa.array(total.view(np.int64)), bands],
                     names=["doc_id", "n_shingles", "set_id", "bands"],
                 )
+        tx.release_memory()
 
     return run
 
@@ -121,6 +122,7 @@ def _sets(size: int):
                 ends = np.cumsum(np.bincount(row, minlength=piece.rows()))
                 blobs = [items[a:z].tobytes() for a, z in zip(np.r_[0, ends], ends)]
                 yield pa.RecordBatch.from_arrays([b.column(0).slice(piece.first, piece.rows()), pa.array(blobs, pa.binary())], names=["node", "items"])
+        tx.release_memory()
 
     return run
 
@@ -129,7 +131,7 @@ def _compare(percent: int):
     """Whether a node's and its hub's sets overlap enough, and keys of what the node has besides."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in (b.slice(start, COMPARED_ROWS) for b in batches for start in range(0, b.num_rows, COMPARED_ROWS)):
+        for b in batches:
             alike, rests = [], []
             for x, y in zip(b.column(2), b.column(3)):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
@@ -146,6 +148,7 @@ def _compare(percent: int):
             lists = pa.ListArray.from_arrays(ends, keys.view(np.int64).ravel())
             shingles = pa.array([len(x.as_buffer()) // 8 for x in b.column(2)], pa.int64())
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(alike, pa.bool_()), shingles, lists], names=["node", "hub", "alike", "shingles", "keys"])
+        tx.release_memory()
 
     return run
 
@@ -235,7 +238,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     spark = documents.sparkSession
     checkpoint_root(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = texts.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, set_id long, bands array<long>").checkpoint()
+    with arrow_batches(spark, COMPARED_ROWS):
+        described = texts.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, set_id long, bands array<long>").checkpoint()
     full = described.where("n_shingles > 0 and doc_id is not null")
     classes = full.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.count("*").alias("members"))
     nodes = full.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi").groupBy(F.col("doc_id").alias("node")).agg(
@@ -256,7 +260,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         pairs = pairs.checkpoint()
         if turn and not pairs.take(1) and not families.take(1):
             break
-        _compared(texts, pairs, families, shingle_words, percent).write.parquet(f"{folder}/compared/turn={turn}")
+        with arrow_batches(spark, COMPARED_ROWS):
+            _compared(texts, pairs, families, shingle_words, percent).write.parquet(f"{folder}/compared/turn={turn}")
         release_shuffles(spark)
         compared = spark.read.parquet(f"{folder}/compared")
         latest = compared.where(F.col("turn") == turn)

@@ -116,6 +116,27 @@ def test_near_duplicates(spark, rows):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_hand_over_few_texts_at_once(spark, monkeypatch):
+    describe, limit = near_duplicates_module._describe, near_duplicates_module.COMPARED_ROWS
+
+    def checked(size):
+        run = describe(size)
+
+        def each(batches):
+            for b in batches:
+                assert b.num_rows <= limit
+                yield from run(iter([b]))
+
+        return each
+
+    monkeypatch.setattr(near_duplicates_module, "_describe", checked)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    rows = spark.range(0, 2 * limit + 1, 1, 1).selectExpr("id as doc_id", "concat('made up text ', id) as text")
+    assert near_duplicates(rows).where("kept").count() == 2 * limit + 1
+    assert spark.conf.get(name) == before
+
+
 @pytest.mark.parametrize("operator", [without_repeated_passages, without_earlier_strings, near_duplicates])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
