@@ -120,6 +120,7 @@ def _seeds(hashes: np.ndarray, w: tx.Words, grams: np.ndarray) -> tuple[np.ndarr
 
 
 def _frequencies(shared):
+    @tx.tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = np.unique(shared.value.gram)
         total = np.zeros(len(grams), np.int64)
@@ -136,6 +137,7 @@ def _frequencies(shared):
 
 
 def _search(shared, seeds, least: float):
+    @tx.tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: Items = shared.value
         gram, item, place = (x[seeds.value] for x in (block.gram, block.item, block.place))

@@ -87,6 +87,7 @@ def sketches(row: np.ndarray, items: np.ndarray, rows: int, size: int) -> np.nda
 
 
 def _describe(size: int):
+    @tx.tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for piece in tx.pieces(b.column(1)):
@@ -109,12 +110,12 @@ def _describe(size: int):
                     [b.column(0).slice(piece.first, n), pa.array(count), pa.array(total.view(np.int64)), bands],
                     names=["doc_id", "n_shingles", "set_id", "bands"],
                 )
-        tx.release_memory()
 
     return run
 
 
 def _sets(size: int):
+    @tx.tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for piece in tx.pieces(b.column(1)):
@@ -122,7 +123,6 @@ def _sets(size: int):
                 ends = np.cumsum(np.bincount(row, minlength=piece.rows()))
                 blobs = [items[a:z].tobytes() for a, z in zip(np.r_[0, ends], ends)]
                 yield pa.RecordBatch.from_arrays([b.column(0).slice(piece.first, piece.rows()), pa.array(blobs, pa.binary())], names=["node", "items"])
-        tx.release_memory()
 
     return run
 
@@ -130,6 +130,7 @@ def _sets(size: int):
 def _compare(percent: int):
     """Whether a node's and its hub's sets overlap enough, and keys of what the node has besides."""
 
+    @tx.tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             alike, rests = [], []
@@ -148,7 +149,6 @@ def _compare(percent: int):
             lists = pa.ListArray.from_arrays(ends, keys.view(np.int64).ravel())
             shingles = pa.array([len(x.as_buffer()) // 8 for x in b.column(2)], pa.int64())
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(alike, pa.bool_()), shingles, lists], names=["node", "hub", "alike", "shingles", "keys"])
-        tx.release_memory()
 
     return run
 

@@ -194,13 +194,12 @@ class Pieces:
             self.known[word] = ids(word, shared, states)
 
     def forget(self) -> None:
-        """Free what was kept for further words; Spark's Python workers outlive their task."""
+        """Drop what was kept for further words."""
         self.known.clear()
         self.merges.cache_clear()
         self.stays.cache_clear()
         self.steps.clear()
         self.endings = dict.fromkeys(self.endings)
-        tx.release_memory()
 
     def _cut(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The marked words of all texts in order, and how many of them come before the end of each text.
@@ -281,6 +280,7 @@ def encode(documents: DataFrame, model: bytes, name: str = "pieces") -> DataFram
     schema = kept.selectExpr("*", f"cast(null as array<int>) as `{name}`").schema
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
+    @tx.tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(shared.value)
         for b in batches:
@@ -302,6 +302,7 @@ def decode(encoded: DataFrame, model: bytes, name: str = "pieces", text: str = "
     schema = kept.selectExpr("*", f"cast(null as string) as `{text}`").schema
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
+    @tx.tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spellings = spellings_of(shared.value)
         for b in batches:
@@ -310,7 +311,6 @@ def decode(encoded: DataFrame, model: bytes, name: str = "pieces", text: str = "
                 ids = rows.column(b.schema.get_field_index(name))
                 texts = [spellings.decode(x.values.to_numpy()) if x.is_valid else None for x in ids]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=[*b.schema.names, text])
-        tx.release_memory()
 
     return kept.mapInArrow(run, schema)
 

@@ -8,7 +8,8 @@ every n-gram or word costs a few vector operations instead of a Python string.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -141,8 +142,22 @@ def joined_words(piece: Piece, found: Words, keep: np.ndarray) -> pa.Array:
 
 
 def release_memory() -> None:
-    """Give freed memory back to the system. Spark's Python workers outlive their tasks, so call it when one ends."""
+    """Give freed memory back to the system, that of the tables of powers too."""
+    _powers.update({base: np.ones(1, np.uint64) for base in _powers})
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
     if trim:
         trim(0)
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """`run`, after which memory goes back to the system: Spark's Python workers outlive their tasks.
+
+    By then everything that `run` held is free, its last batch and its own tables included."""
+
+    @wraps(run)
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        release_memory()
+
+    return whole

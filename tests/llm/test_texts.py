@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from airstrata.llm import decontaminate, language_model, line_rules, pseudonyms, quality, sentencepieces, url_rules
+from airstrata.llm import text as tx
 
 
 def test_pieces_equal_the_library(spark):
@@ -130,6 +133,13 @@ def test_contamination_finds_copies_and_edits(spark):
     assert decontaminate.contaminated(documents, benchmark.limit(0)).collect() == []
 
 
+def test_a_finished_search_holds_no_tables():
+    items = SimpleNamespace(value=decontaminate.items_of([1], ["one two three four five six"]))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["zero one two three four five six"]})
+    assert sum(b.num_rows for b in decontaminate._frequencies(items)(iter([batch])))
+    assert all(len(table) == 1 for table in tx._powers.values())
+
+
 def test_contamination_finds_items_copied_often(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
