@@ -166,6 +166,28 @@ def test_language_model_base_and_order(spark):
     assert got[5].score < got[0].score < got[4].score < 0
 
 
+def test_language_model_contexts_reach_into_the_words_before():
+    texts = ["A be  sea\tdeep", "", " x", "i o u a e end", "é longer words"]
+    tokens, _, row = language_model._tokens(next(tx.pieces(pa.array(texts))))
+    places, owner = language_model._heads(tokens)
+    expected = []
+    for i, text in enumerate(texts):
+        so_far = bytes(5)
+        for word in [*text.lower().split(), ""]:
+            for done, byte in enumerate(word.encode() + b"\0"):
+                if done < language_model.HEAD:
+                    expected.append((i, int.from_bytes(so_far[-5:], "big") | byte << 40 | done << 48))
+                so_far += bytes([byte])
+    assert sorted(zip(row[owner].tolist(), places.tolist())) == sorted(expected)
+
+
+def test_language_model_knows_which_word_follows(spark):
+    # Made-up texts: "fox" only ever follows "red", "cat" only "blue".
+    rows = [(i, ("red fox " if i % 2 else "blue cat ") + "abcdefgh"[i % 8]) for i in range(80)] + [(100, "red fox"), (101, "red cat"), (102, "blue cat"), (103, "blue fox")]
+    got = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id < 100").collect()}
+    assert got[100] > got[101] and got[102] > got[103]
+
+
 def test_language_model_scores_rare_and_frequent_words_alike(spark, monkeypatch):
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdeé", k=rng.randrange(1, 6))) for _ in range(60)]
